@@ -25,7 +25,9 @@ from salesmart.functions import (
 )
 from salesmart.operators import analytics, cleaning, dimensions, graph, marts, models, quality, reports, sketches
 from salesmart.operators.cleaning import customer_sheet
+from salesmart.plans import merges, reconcile, refresh
 from salesmart.sources.raw import RAW_TABLES, read_raw
+from salesmart.sources.tables import Lakehouse, read_table, write_table
 
 
 # ---------------------------------------------------------------- shared layers
@@ -356,3 +358,158 @@ def load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def duplicate_dimension_ids(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.duplicate_dimension_ids(clean_products(spark, source_dir), clean_customers(spark, source_dir))
+
+
+# ---------------------------------------------------------------- stored layers
+
+
+def _house(spark: SparkSession) -> Lakehouse:
+    return Lakehouse.for_session(spark)
+
+
+def _raw_as_loaded(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """Raw tables exactly as landed, stored headers and all."""
+    return {name: spark.read.parquet(f"{source_dir}/{table}.parquet") for name, table in RAW_TABLES.items()}
+
+
+def bronze_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store each raw source unchanged as a bronze table; report stored rows and columns."""
+    return refresh.bronze_ingest(spark, _house(spark), _raw_as_loaded(spark, source_dir))
+
+
+def silver_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store bronze, then build and store the three silver tables from it; report stored rows."""
+    house = _house(spark)
+    refresh.bronze_ingest(spark, house, _raw_as_loaded(spark, source_dir))
+    return refresh.silver_refresh(spark, house)
+
+
+def gold_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store bronze and silver, then build and store gold from stored silver; return the stored aggregate."""
+    house = _house(spark)
+    refresh.bronze_ingest(spark, house, _raw_as_loaded(spark, source_dir))
+    refresh.silver_refresh(spark, house)
+    return refresh.gold_refresh(spark, house)
+
+
+def full_refresh_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bronze, silver, gold and the stored reports in one run; returns the stored gold aggregate."""
+    return refresh.full_refresh(spark, _house(spark), _raw_as_loaded(spark, source_dir))
+
+
+def _stored_aggregate(spark: SparkSession, source_dir: str) -> str:
+    house = _house(spark)
+    write_table(spark, house, "gold", "aggregated_profit", _aggregate(spark, source_dir), partition_by=["order_year"])
+    return house.name("gold", "aggregated_profit")
+
+
+def profit_reports_sql(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the gold aggregate, then answer the four reports in SQL over the stored table."""
+    return reports.profit_reports_sql(spark, _stored_aggregate(spark, source_dir))
+
+
+def preview_profit_reports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First ten rows of each SQL report in its key order."""
+    return reports.preview_reports(profit_reports_sql(spark, source_dir))
+
+
+def profit_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Profit totals per stage from silver lines to each report; fails when a law does not hold."""
+    s = _silver(spark, source_dir)
+    enriched = marts.enriched_orders(s["orders"], s["customers"], s["products"])
+    orphans = analytics.orphan_order_lines(s["orders"], s["customers"], s["products"])
+    tagged = reports.profit_reports_sql(spark, _stored_aggregate(spark, source_dir))
+    return reconcile.profit_reconciliation(s["orders"], enriched, marts.aggregated_profit(enriched), tagged, orphans)
+
+
+def rejected_rows_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store every raw row the cleaners reject, with its reason; return the stored table."""
+    return refresh.quarantine(spark, _house(spark), _raw(spark, source_dir))
+
+
+def data_quality_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store and return the per-check quality counts of this run."""
+    return refresh.quality_summary(spark, _house(spark), _raw(spark, source_dir))
+
+
+# ---------------------------------------------------------------- merges
+
+
+def _load_batches(df: DataFrame, grain: str) -> list[DataFrame]:
+    """Split rows into batches of whole source files, grouped by the load ``grain`` of their files
+    (``file``, ``month``, ``quarter`` or ``year``); the list of batch labels is small metadata."""
+    label = {
+        "file": F.col("source_file"),
+        "month": F.date_format("ingested_at", "yyyy-MM"),
+        "quarter": F.concat(F.year("ingested_at").cast("string"), F.lit("Q"), F.quarter("ingested_at").cast("string")),
+        "year": F.year("ingested_at").cast("string"),
+    }[grain]
+    tagged = df.withColumn("_batch", label)
+    names = sorted(r[0] for r in tagged.select("_batch").distinct().collect())
+    return [tagged.filter(F.col("_batch") == n).drop("_batch") for n in names]
+
+
+def order_lines_upsert(spark: SparkSession, source_dir: str, grain: str = "year") -> DataFrame:
+    """Merge order files into the stored silver order table, newest batch first, then replay the
+    oldest batch; the result equals the silver order lines whatever the order."""
+    house = _house(spark)
+    batches = _load_batches(clean_orders(spark, source_dir), grain)
+    ordered = list(reversed(batches))
+    merges.reset_table(spark, house, "silver", "orders")
+    for b in ordered + ordered[-1:]:
+        merges.merge_order_lines(spark, house, b)
+    return read_table(spark, house, "silver", "orders", refresh.SILVER_ORDER_COLUMNS)
+
+
+def _dimension_upsert(spark: SparkSession, source_dir: str, dataset: str, key: str, grain: str) -> DataFrame:
+    house = _house(spark)
+    batches = _load_batches(_clean(spark, source_dir, dataset), grain)
+    ordered = list(reversed(batches))
+    merges.reset_table(spark, house, "silver", dataset)
+    for b in ordered + ordered[-1:]:
+        merges.merge_dimension(spark, house, dataset, b, key)
+    return read_table(spark, house, "silver", dataset, refresh.SILVER_TABLES[dataset])
+
+
+def product_dimension_upsert(spark: SparkSession, source_dir: str, grain: str = "year") -> DataFrame:
+    """Merge product exports into the stored product dimension, latest load of each id winning."""
+    return _dimension_upsert(spark, source_dir, "products", "product_id", grain)
+
+
+def customer_dimension_upsert(spark: SparkSession, source_dir: str, grain: str = "year") -> DataFrame:
+    """Merge customer workbooks into the stored customer dimension, latest load of each id winning."""
+    return _dimension_upsert(spark, source_dir, "customers", "customer_id", grain)
+
+
+HISTORY_COLUMNS = [
+    "customer_id", "customer_name", "email", "phone", "address", "segment", "country", "city", "state",
+    "postal_code", "region", "valid_from", "valid_to", "is_current",
+]
+
+
+def customer_history_scd2(spark: SparkSession, source_dir: str, grain: str = "year") -> DataFrame:
+    """Customer attribute history, built incrementally as workbooks arrive (in load order)."""
+    house = _house(spark)
+    merges.reset_table(spark, house, "silver", "customer_loads")
+    merges.reset_table(spark, house, "silver", "customer_history")
+    for b in _load_batches(clean_customers(spark, source_dir), grain):
+        merges.add_customer_workbooks(spark, house, b)
+    return read_table(spark, house, "silver", "customer_history", HISTORY_COLUMNS)
+
+
+def gold_incremental_refresh(spark: SparkSession, source_dir: str, grain: str = "quarter", cutoff: str = "2023-01-01") -> DataFrame:
+    """Load order files before ``cutoff`` as one batch, then each later group of files as a batch,
+    rewriting only the gold aggregate years each batch touches; returns the stored aggregate."""
+    house = _house(spark)
+    s = _silver(spark, source_dir)
+    write_table(spark, house, "silver", "products", s["products"])
+    write_table(spark, house, "silver", "customers", s["customers"])
+    merges.reset_table(spark, house, "silver", "orders")
+    merges.reset_table(spark, house, "gold", "aggregated_profit")
+    lines = clean_orders(spark, source_dir)
+    early = lines.filter(F.col("ingested_at") < F.lit(cutoff).cast("timestamp"))
+    later = lines.filter(F.col("ingested_at") >= F.lit(cutoff).cast("timestamp"))
+    merges.apply_order_batch(spark, house, early)
+    for b in _load_batches(later, grain):
+        merges.apply_order_batch(spark, house, b)
+    return refresh.read_aggregate(spark, house)

@@ -24,21 +24,22 @@ def _null_last_key(columns: list[str]) -> list[Column]:
     return fields
 
 
-def latest_per_key(df: DataFrame, key: str, order_by: str = "ingested_at") -> DataFrame:
+def latest_per_key(df: DataFrame, key: str | list[str], order_by: str = "ingested_at") -> DataFrame:
     """One row per ``key``: rows with the latest ``order_by`` win; among those, the smallest row
     comparing columns in output order (binary text, numeric order), NULLs last.
 
     Rows with a NULL ``order_by`` lose to any row with a value.
     """
-    columns = [c for c in df.columns if c != key]
+    keys = [key] if isinstance(key, str) else list(key)
+    columns = [c for c in df.columns if c not in keys]
     pick = F.struct(
         F.col(order_by).isNull().alias("t_null"),
         (F.lit(0) - F.unix_micros(F.col(order_by))).alias("t_desc"),
         *_null_last_key(columns),
     )
-    chosen = df.groupBy(key).agg(F.min(pick).alias(_PICK))
+    chosen = df.groupBy(*keys).agg(F.min(pick).alias(_PICK))
     return chosen.select(
-        *[F.col(f"{_PICK}.v{columns.index(c)}").alias(c) if c != key else F.col(key) for c in df.columns]
+        *[F.col(c) if c in keys else F.col(f"{_PICK}.v{columns.index(c)}").alias(c) for c in df.columns]
     )
 
 
