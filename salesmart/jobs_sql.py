@@ -138,6 +138,10 @@ _GOLD = ",\n".join(
 )
 
 
+# Every CTE up to the enriched gold fact, for statements built on top of it.
+GOLD_CTES = _GOLD
+
+
 def _with(*ctes: str) -> str:
     return "WITH " + ",\n".join(ctes) + "\n"
 
@@ -426,3 +430,151 @@ EXPECTED_SQL = {
     "load_audit": LOAD_AUDIT_SQL,
     "duplicate_dimension_ids": DUPLICATE_DIMENSION_IDS_SQL,
 }
+
+
+# ---------------------------------------------------------------- stored layers and reports
+
+BRONZE_INGEST_SQL = """
+SELECT 'products' AS dataset, count(*) AS rows, CAST((SELECT count(*) FROM (DESCRIBE products_raw)) AS INTEGER) AS columns FROM products_raw
+UNION ALL SELECT 'customers', count(*), CAST((SELECT count(*) FROM (DESCRIBE customers_raw)) AS INTEGER) FROM customers_raw
+UNION ALL SELECT 'orders', count(*), CAST((SELECT count(*) FROM (DESCRIBE order_lines_raw)) AS INTEGER) FROM order_lines_raw"""
+
+SILVER_REFRESH_SQL = _with(
+    CLEAN_PRODUCTS_CTE, CLEAN_CUSTOMERS_CTE, CLEAN_ORDERS_CTE, PRODUCT_DIM_CTE, CUSTOMER_DIM_CTE, SILVER_ORDERS_CTE
+) + """
+SELECT 'products' AS dataset, (SELECT count(*) FROM product_dim) AS rows
+UNION ALL SELECT 'customers', (SELECT count(*) FROM customer_dim)
+UNION ALL SELECT 'orders', (SELECT count(*) FROM silver_orders)"""
+
+GOLD_REFRESH_SQL = AGGREGATED_PROFIT_SQL
+FULL_REFRESH_RUN_SQL = AGGREGATED_PROFIT_SQL
+ORDER_LINES_UPSERT_SQL = SILVER_ORDERS_SQL
+PRODUCT_DIMENSION_UPSERT_SQL = PRODUCT_DIMENSION_SQL
+CUSTOMER_DIMENSION_UPSERT_SQL = CUSTOMER_DIMENSION_SQL
+GOLD_INCREMENTAL_REFRESH_SQL = AGGREGATED_PROFIT_SQL
+
+_REPORTS_CTE = f"""reports AS (
+  SELECT 'year' AS report, order_year, CAST(NULL AS VARCHAR) AS category, CAST(NULL AS VARCHAR) AS customer_name,
+         {_money('sum(' + _cents('total_profit') + ')')} AS profit FROM agg GROUP BY order_year
+  UNION ALL SELECT 'year_category', order_year, category, NULL, {_money('sum(' + _cents('total_profit') + ')')} FROM agg GROUP BY order_year, category
+  UNION ALL SELECT 'customer', NULL, NULL, customer_name, {_money('sum(' + _cents('total_profit') + ')')} FROM agg GROUP BY customer_name
+  UNION ALL SELECT 'customer_year', order_year, NULL, customer_name, {_money('sum(' + _cents('total_profit') + ')')} FROM agg GROUP BY customer_name, order_year
+)"""
+
+PROFIT_REPORTS_SQL_SQL = "WITH " + _GOLD + ",\n" + AGGREGATE_CTE + ",\n" + _REPORTS_CTE + "\nSELECT * FROM reports"
+
+PREVIEW_PROFIT_REPORTS_SQL = "WITH " + _GOLD + ",\n" + AGGREGATE_CTE + ",\n" + _REPORTS_CTE + """
+SELECT report, CAST(position AS INTEGER) AS position, order_year, category, customer_name, profit FROM (
+  SELECT *, row_number() OVER (PARTITION BY report ORDER BY
+    CASE WHEN report IN ('customer', 'customer_year') THEN customer_name END ASC NULLS FIRST,
+    order_year ASC NULLS FIRST, category ASC NULLS FIRST) AS position
+  FROM reports) WHERE position <= 10"""
+
+PROFIT_RECONCILIATION_SQL = "WITH " + _GOLD + ",\n" + AGGREGATE_CTE + ",\n" + _REPORTS_CTE + f"""
+SELECT 'silver' AS stage, count(*) AS lines, {_money('sum(' + _cents(_round2('profit')) + ')')} AS total_profit FROM silver_orders
+UNION ALL SELECT 'enriched', count(*), {_money('sum(' + _cents('rounded_profit') + ')')} FROM enriched
+UNION ALL SELECT 'aggregated', NULL, {_money('sum(' + _cents('total_profit') + ')')} FROM agg
+UNION ALL SELECT report, NULL, {_money('sum(' + _cents('profit') + ')')} FROM reports GROUP BY report"""
+
+REJECTED_ROWS_QUARANTINE_SQL = """
+SELECT 'products' AS dataset, product_id AS row_key,
+  CASE WHEN NOT coalesce(trim(product_id, ' ') <> '', false) THEN 'missing_id' ELSE 'missing_field' END AS reason, source_file
+FROM products_raw
+WHERE NOT coalesce(trim(product_id, ' ') <> '', false) OR category IS NULL OR sub_category IS NULL OR product_name IS NULL
+UNION ALL
+SELECT 'customers', customer_id,
+  CASE WHEN sheet IS DISTINCT FROM 'Worksheet' THEN 'other_sheet'
+       WHEN NOT coalesce(trim(customer_id, ' ') <> '', false) THEN 'missing_id' ELSE 'missing_field' END, source_file
+FROM customers_raw
+WHERE sheet IS DISTINCT FROM 'Worksheet' OR NOT coalesce(trim(customer_id, ' ') <> '', false) OR customer_name IS NULL
+UNION ALL
+SELECT 'orders', CAST(row_id AS VARCHAR), 'missing_id', source_file FROM order_lines_raw
+WHERE NOT (coalesce(trim(order_id, ' ') <> '', false) AND coalesce(trim(customer_id, ' ') <> '', false)
+           AND coalesce(trim(product_id, ' ') <> '', false))"""
+
+_KEEP_P = f"({_PRESENT.format(c='product_id')} AND category IS NOT NULL AND sub_category IS NOT NULL AND product_name IS NOT NULL)"
+_KEEP_C = f"(sheet = 'Worksheet' AND {_PRESENT.format(c='customer_id')} AND customer_name IS NOT NULL)"
+_KEEP_O = f"({_PRESENT.format(c='order_id')} AND {_PRESENT.format(c='customer_id')} AND {_PRESENT.format(c='product_id')})"
+_AMOUNT_OK = "(regexp_full_match({c}, '\\s*[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?\\s*') AND isfinite(TRY_CAST(trim({c}, " + _WS + ") AS DOUBLE)))"
+
+DATA_QUALITY_SUMMARY_SQL = _with(CLEAN_ORDERS_CTE, SILVER_ORDERS_CTE) + f"""
+SELECT 'products' AS dataset, 'missing_id' AS "check", count(*) FILTER (WHERE NOT {_PRESENT.format(c='product_id')}) AS rows FROM products_raw
+UNION ALL SELECT 'products', 'missing_field', count(*) FILTER (WHERE {_PRESENT.format(c='product_id')} AND NOT {_KEEP_P}) FROM products_raw
+UNION ALL SELECT 'products', 'price_defaulted', count(*) FILTER (WHERE {_KEEP_P} AND price_per_product IS NOT NULL
+  AND NOT coalesce(regexp_full_match(price_per_product, '[0-9]+(\\.[0-9]+)?') AND isfinite(TRY_CAST(price_per_product AS DOUBLE)), false)) FROM products_raw
+UNION ALL SELECT 'customers', 'other_sheet', count(*) FILTER (WHERE sheet IS DISTINCT FROM 'Worksheet') FROM customers_raw
+UNION ALL SELECT 'customers', 'missing_id', count(*) FILTER (WHERE sheet = 'Worksheet' AND NOT {_PRESENT.format(c='customer_id')}) FROM customers_raw
+UNION ALL SELECT 'customers', 'missing_field', count(*) FILTER (WHERE sheet = 'Worksheet' AND {_PRESENT.format(c='customer_id')} AND customer_name IS NULL) FROM customers_raw
+UNION ALL SELECT 'customers', 'phone_nulled', count(*) FILTER (WHERE {_KEEP_C} AND phone IS NOT NULL AND ({_phone(_PHONE_DIGITS)}) IS NULL) FROM customers_raw
+UNION ALL SELECT 'customers', 'postal_nulled', count(*) FILTER (WHERE {_KEEP_C} AND postal_code IS NOT NULL AND ({_int_part('postal_code')}) IS NULL) FROM customers_raw
+UNION ALL SELECT 'orders', 'missing_id', count(*) FILTER (WHERE NOT {_KEEP_O}) FROM order_lines_raw
+UNION ALL SELECT 'orders', 'order_date_nulled', count(*) FILTER (WHERE {_KEEP_O} AND order_date IS NOT NULL AND ({_date('order_date')}) IS NULL) FROM order_lines_raw
+UNION ALL SELECT 'orders', 'ship_date_nulled', count(*) FILTER (WHERE {_KEEP_O} AND ship_date IS NOT NULL AND ({_date('ship_date')}) IS NULL) FROM order_lines_raw
+UNION ALL SELECT 'orders', 'price_defaulted', count(*) FILTER (WHERE {_KEEP_O} AND price IS NOT NULL AND NOT coalesce({_AMOUNT_OK.format(c='price')}, false)) FROM order_lines_raw
+UNION ALL SELECT 'orders', 'profit_defaulted', count(*) FILTER (WHERE {_KEEP_O} AND profit IS NOT NULL AND NOT coalesce({_AMOUNT_OK.format(c='profit')}, false)) FROM order_lines_raw
+UNION ALL SELECT 'orders', 'quantity_defaulted', count(*) FILTER (WHERE {_KEEP_O} AND quantity IS NOT NULL AND ({_int_part('quantity')}) IS NULL) FROM order_lines_raw
+UNION ALL SELECT 'orders', 'discount_reset', count(*) FILTER (WHERE {_KEEP_O} AND discount IS NOT NULL AND (isnan(discount) OR discount < 0 OR discount > 1)) FROM order_lines_raw
+UNION ALL SELECT 'orders', 'superseded', (SELECT count(*) FROM clean_orders) - (SELECT count(*) FROM silver_orders)"""
+
+CUSTOMER_HISTORY_SCD2_SQL = _with(CLEAN_CUSTOMERS_CTE) + """
+, loads AS (
+  SELECT * FROM clean_customers
+  QUALIFY row_number() OVER (PARTITION BY customer_id, ingested_at ORDER BY
+    customer_name NULLS LAST, email NULLS LAST, phone NULLS LAST, address NULLS LAST, segment NULLS LAST,
+    country NULLS LAST, city NULLS LAST, state NULLS LAST, postal_code NULLS LAST, region NULLS LAST,
+    source_file NULLS LAST) = 1),
+marked AS (
+  SELECT *, lag((customer_name, email, phone, address, segment, country, city, state, postal_code, region))
+    OVER (PARTITION BY customer_id ORDER BY ingested_at) AS prev
+  FROM loads),
+starts AS (
+  SELECT * FROM marked
+  WHERE prev IS NULL OR prev IS DISTINCT FROM (customer_name, email, phone, address, segment, country, city, state, postal_code, region))
+SELECT customer_id, customer_name, email, phone, address, segment, country, city, state, postal_code, region,
+  ingested_at AS valid_from, lead(ingested_at) OVER (PARTITION BY customer_id ORDER BY ingested_at) AS valid_to,
+  lead(ingested_at) OVER (PARTITION BY customer_id ORDER BY ingested_at) IS NULL AS is_current
+FROM starts""".replace("\n, loads AS", ", loads AS", 1)
+
+EXPECTED_SQL.update(
+    {
+        "bronze_ingest": BRONZE_INGEST_SQL,
+        "silver_refresh": SILVER_REFRESH_SQL,
+        "gold_refresh": GOLD_REFRESH_SQL,
+        "full_refresh_run": FULL_REFRESH_RUN_SQL,
+        "profit_reports_sql": PROFIT_REPORTS_SQL_SQL,
+        "preview_profit_reports": PREVIEW_PROFIT_REPORTS_SQL,
+        "profit_reconciliation": PROFIT_RECONCILIATION_SQL,
+        "rejected_rows_quarantine": REJECTED_ROWS_QUARANTINE_SQL,
+        "data_quality_summary": DATA_QUALITY_SUMMARY_SQL,
+        "order_lines_upsert": ORDER_LINES_UPSERT_SQL,
+        "product_dimension_upsert": PRODUCT_DIMENSION_UPSERT_SQL,
+        "customer_dimension_upsert": CUSTOMER_DIMENSION_UPSERT_SQL,
+        "customer_history_scd2": CUSTOMER_HISTORY_SCD2_SQL,
+        "gold_incremental_refresh": GOLD_INCREMENTAL_REFRESH_SQL,
+    }
+)
+
+NORMALIZE_COLUMN_NAMES_SQL = """
+SELECT table_name, CAST(row_number() OVER (PARTITION BY table_name ORDER BY column_index) AS INTEGER) AS position,
+  column_name AS original_name, lower(replace(replace(trim(column_name, ' '), ' ', '_'), '-', '_')) AS normalized_name
+FROM duckdb_columns() WHERE table_name IN ('products_raw', 'customers_raw', 'order_lines_raw')"""
+
+CUSTOMER_IDENTITY_LINKS_SQL = _with(CLEAN_CUSTOMERS_CTE, CUSTOMER_DIM_CTE) + """
+, edges AS (
+  SELECT a.customer_id AS src, b.customer_id AS dst FROM customer_dim a JOIN customer_dim b
+    ON a.customer_id <> b.customer_id AND ((a.email = b.email AND a.email <> '') OR a.phone = b.phone)),
+reach AS (
+  WITH RECURSIVE r(id, other) AS (
+    SELECT customer_id, customer_id FROM customer_dim
+    UNION SELECT r.id, e.dst FROM r JOIN edges e ON r.other = e.src)
+  SELECT id, min(other) AS person_id FROM r GROUP BY id)
+SELECT id AS customer_id, person_id, count(*) OVER (PARTITION BY person_id) AS group_size FROM reach""".replace(
+    "\n, edges AS", ", edges AS", 1
+)
+
+EXPECTED_SQL.update(
+    {
+        "normalize_column_names": NORMALIZE_COLUMN_NAMES_SQL,
+        "customer_identity_links": CUSTOMER_IDENTITY_LINKS_SQL,
+    }
+)
