@@ -18,43 +18,56 @@ AMOUNT_PATTERN = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
 INTEGER_PART_PATTERN = r"^\s*([+-]?[0-9]+)(\.[0-9]+)?\s*\z"
 
 
-def _finite(x: Column) -> Column:
-    return x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
+_INF = float("inf")
+
+
+def _finite_or_null(x: Column) -> Column:
+    """``x`` when finite, else NULL. NaN sorts above infinity in Spark, so one comparison covers both;
+    ``x`` is evaluated once because it sits in the always-evaluated condition."""
+    return F.when(F.abs(x) < F.lit(_INF), x)
 
 
 def _as_text(c: Column) -> Column:
     return c.cast("string")
 
 
+def _parsed_list_price(c: Column) -> Column:
+    t = _as_text(c)
+    return _finite_or_null(F.when(t.rlike(LIST_PRICE_PATTERN), t.try_cast("double")))
+
+
 def list_price_valid(c: Column) -> Column:
     """True when the whole untrimmed text is a plain unsigned decimal with a finite value."""
-    t = _as_text(c)
-    return F.coalesce(t.rlike(LIST_PRICE_PATTERN) & _finite(t.try_cast("double")), F.lit(False))
+    return _parsed_list_price(c).isNotNull()
 
 
 def list_price_or_zero(c: Column) -> Column:
     """Plain unsigned decimal text gives its value; everything else (NULL included) gives 0.0."""
-    return F.when(list_price_valid(c), _as_text(c).try_cast("double")).otherwise(F.lit(0.0))
+    return F.coalesce(_parsed_list_price(c), F.lit(0.0))
+
 
+# Outer white space around amounts: space, tab, line feed, carriage return, form feed, vertical tab.
+AMOUNT_SPACE = " \t\n\r\f\u000b"
 
-def _amount_value(c: Column) -> Column:
-    return F.trim(_as_text(c), F.lit(" \t\n\r\f\u000b")).try_cast("double")
+
+def _parsed_amount(c: Column) -> Column:
+    t = _as_text(c)
+    return _finite_or_null(F.when(t.rlike(AMOUNT_PATTERN), F.trim(t, F.lit(AMOUNT_SPACE)).try_cast("double")))
 
 
 def amount_valid(c: Column) -> Column:
     """True when the text, without outer white space, is a signed decimal (optional exponent) with a finite value."""
-    return F.coalesce(_as_text(c).rlike(AMOUNT_PATTERN) & _finite(_amount_value(c)), F.lit(False))
+    return _parsed_amount(c).isNotNull()
 
 
 def amount_or_zero(c: Column) -> Column:
     """Signed decimal text with optional exponent gives its finite value; anything else gives 0.0."""
-    return F.when(amount_valid(c), _amount_value(c)).otherwise(F.lit(0.0))
+    return F.coalesce(_parsed_amount(c), F.lit(0.0))
 
 
 def integer_part_or_null(c: Column) -> Column:
     """Integer part of integer or plain decimal text, truncated toward zero, when it fits in 32 bits."""
-    part = F.regexp_extract(_as_text(c), INTEGER_PART_PATTERN, 1)
-    return F.when(part != "", part.try_cast("int"))
+    return F.regexp_extract(_as_text(c), INTEGER_PART_PATTERN, 1).try_cast("int")
 
 
 def postal_code_or_null(c: Column) -> Column:

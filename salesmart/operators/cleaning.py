@@ -72,16 +72,16 @@ def _phone_rule(df: DataFrame, name: str) -> Column:
 def clean_products(df: DataFrame) -> DataFrame:
     """Trim text, validate list prices, drop rows lacking an id, category, sub-category or name."""
     require_columns(df, PRODUCT_COLUMNS, "products")
-    cleaned = df.withColumns(
+    keep = present(F.col("product_id"))
+    for c in ["category", "sub_category", "product_name"]:
+        keep = keep & F.col(c).isNotNull()
+    cleaned = df.filter(keep).withColumns(
         {
             **{c: trim_spaces(F.col(c)) for c in ["product_id", "category", "sub_category", "product_name", "state"]},
             "price_per_product": list_price_or_zero(F.col("price_per_product")),
         }
     )
-    keep = present(F.col("product_id"))
-    for c in ["category", "sub_category", "product_name"]:
-        keep = keep & F.col(c).isNotNull()
-    return cleaned.filter(keep).select(*PRODUCT_COLUMNS, *_passthrough(df, PRODUCT_COLUMNS))
+    return cleaned.select(*PRODUCT_COLUMNS, *_passthrough(df, PRODUCT_COLUMNS))
 
 
 def customer_sheet(df: DataFrame, sheet: str = CUSTOMER_SHEET) -> DataFrame:
