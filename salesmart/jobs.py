@@ -26,7 +26,7 @@ from salesmart.functions import (
 from salesmart.operators import analytics, cleaning, dimensions, graph, marts, models, quality, reports, sketches
 from salesmart.operators.cleaning import customer_sheet
 from salesmart.plans import merges, reconcile, refresh
-from salesmart.sources.raw import RAW_TABLES, read_raw
+from salesmart.sources.raw import RAW_TABLES, read_landed, read_raw
 from salesmart.sources.tables import Lakehouse, read_table, write_table
 
 
@@ -342,9 +342,7 @@ def _raw(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
 
 
 def normalize_column_names(spark: SparkSession, source_dir: str) -> DataFrame:
-    tables = {
-        table: spark.read.parquet(f"{source_dir}/{table}.parquet") for table in RAW_TABLES.values()
-    }
+    tables = {table: read_landed(spark, source_dir, name) for name, table in RAW_TABLES.items()}
     return quality.header_report(spark, tables)
 
 
@@ -369,7 +367,7 @@ def _house(spark: SparkSession) -> Lakehouse:
 
 def _raw_as_loaded(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     """Raw tables exactly as landed, stored headers and all."""
-    return {name: spark.read.parquet(f"{source_dir}/{table}.parquet") for name, table in RAW_TABLES.items()}
+    return {name: read_landed(spark, source_dir, name) for name in RAW_TABLES}
 
 
 def bronze_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -513,3 +511,18 @@ def gold_incremental_refresh(spark: SparkSession, source_dir: str, grain: str =
     for b in _load_batches(later, grain):
         merges.apply_order_batch(spark, house, b)
     return refresh.read_aggregate(spark, house)
+
+
+# ---------------------------------------------------------------- further analytics
+
+
+def profit_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines and exact profit per customer state and order year."""
+    s = _silver(spark, source_dir)
+    enriched = marts.enriched_orders(s["orders"], s["customers"], s["products"])
+    return analytics.profit_by_state(enriched, s["customers"])
+
+
+def product_price_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each product's list price per export load with the change from the previous load."""
+    return analytics.product_price_history(clean_products(spark, source_dir))

@@ -578,3 +578,20 @@ EXPECTED_SQL.update(
         "customer_identity_links": CUSTOMER_IDENTITY_LINKS_SQL,
     }
 )
+
+PROFIT_BY_STATE_SQL = _gold(f"""
+SELECT c.state, CAST(year(e.order_date) AS INTEGER) AS order_year, count(*) AS lines,
+  {_money('sum(' + _cents('e.rounded_profit') + ')')} AS total_profit
+FROM enriched e JOIN customer_dim c USING (customer_id) GROUP BY 1, 2""")
+
+PRODUCT_PRICE_HISTORY_SQL = _with(CLEAN_PRODUCTS_CTE) + """
+, loads AS (
+  SELECT * FROM clean_products
+  QUALIFY row_number() OVER (PARTITION BY product_id, ingested_at ORDER BY category NULLS LAST, sub_category NULLS LAST,
+    product_name NULLS LAST, state NULLS LAST, price_per_product NULLS LAST, source_file NULLS LAST) = 1)
+SELECT product_id, ingested_at, source_file, price_per_product,
+  lag(price_per_product) OVER (PARTITION BY product_id ORDER BY ingested_at) AS previous_price,
+  price_per_product - lag(price_per_product) OVER (PARTITION BY product_id ORDER BY ingested_at) AS price_change
+FROM loads""".replace("\n, loads AS", ", loads AS", 1)
+
+EXPECTED_SQL.update({"profit_by_state": PROFIT_BY_STATE_SQL, "product_price_history": PRODUCT_PRICE_HISTORY_SQL})

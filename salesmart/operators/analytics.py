@@ -342,3 +342,34 @@ def orphan_order_lines(orders: DataFrame, customers: DataFrame, products: DataFr
         )
     )
     return flagged.filter(F.col("missing_customer") | F.col("missing_product"))
+
+
+def profit_by_state(enriched: DataFrame, customers: DataFrame) -> DataFrame:
+    """Lines and exact profit per customer state (as cleaned) and order year."""
+    states = customers.select("customer_id", "state")
+    return (
+        with_order_year(enriched.select("customer_id", "order_date", "rounded_profit").join(states, "customer_id"))
+        .groupBy("state", "order_year")
+        .agg(F.count(F.lit(1)).alias("lines"), money_sum(F.col("rounded_profit")).alias("total_profit"))
+    )
+
+
+def product_price_history(clean_products_df: DataFrame) -> DataFrame:
+    """Each product's list price per export load, with the previous load's price and the change.
+
+    A load is first reduced to one row per product (the smallest cleaned row), so the window runs
+    over one product's loads, never over lines.
+    """
+    from salesmart.operators.dimensions import latest_per_key
+
+    per_load = latest_per_key(clean_products_df, ["product_id", "ingested_at"])
+    w = Window.partitionBy("product_id").orderBy("ingested_at")
+    prev = F.lag("price_per_product").over(w)
+    return per_load.select(
+        "product_id",
+        "ingested_at",
+        "source_file",
+        "price_per_product",
+        prev.alias("previous_price"),
+        (F.col("price_per_product") - prev).alias("price_change"),
+    )

@@ -139,10 +139,32 @@ def full_refresh(spark: SparkSession, house: Lakehouse, raw: dict[str, DataFrame
 # ---------------------------------------------------------------- quality tables
 
 
+class QuarantineMismatch(AssertionError):
+    """Quarantined rows plus cleaned rows do not add up to the raw rows."""
+
+
 def quarantine(spark: SparkSession, house: Lakehouse, raw: dict[str, DataFrame]) -> DataFrame:
-    """Store every raw row the cleaners reject, with its reason, and return the stored table."""
+    """Store every raw row the cleaners reject, with its reason, and return the stored table.
+
+    Fails when, for a dataset, stored quarantined rows plus the cleaner's rows differ from the
+    raw rows; only three per-dataset counts reach the driver for that check.
+    """
     write_table(spark, house, "silver", "quarantine", quality.rejected_rows(raw))
-    return read_table(spark, house, "silver", "quarantine")
+    stored = read_table(spark, house, "silver", "quarantine")
+    cleaners = {"products": clean_products, "customers": clean_customers, "orders": clean_orders}
+    parts = []
+    for name in DATASETS:
+        q = stored.filter(F.col("dataset") == name).agg(F.count(F.lit(1)).alias("n"))
+        c = cleaners[name](raw[name]).agg(F.count(F.lit(1)).alias("n"))
+        r = raw[name].agg(F.count(F.lit(1)).alias("n"))
+        parts.append(q.crossJoin(c.withColumnRenamed("n", "c")).crossJoin(r.withColumnRenamed("n", "r")).select(
+            F.lit(name).alias("dataset"), "n", "c", "r"
+        ))
+    counts = parts[0].unionByName(parts[1]).unionByName(parts[2]).collect()
+    bad = [(row["dataset"], row["n"], row["c"], row["r"]) for row in counts if row["n"] + row["c"] != row["r"]]
+    if bad:
+        raise QuarantineMismatch(f"quarantined + cleaned != raw for (dataset, quarantined, cleaned, raw): {bad}")
+    return stored
 
 
 def quality_summary(spark: SparkSession, house: Lakehouse, raw: dict[str, DataFrame]) -> DataFrame:

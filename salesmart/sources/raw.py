@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.functions.headers import with_normalized_headers
@@ -33,10 +34,20 @@ def spread(df: DataFrame, key: str) -> DataFrame:
     return df.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), key)
 
 
+def read_landed(spark: SparkSession, source_dir: str, dataset: str) -> DataFrame:
+    """One landed raw table exactly as stored; a missing table fails naming dataset and path."""
+    path = f"{source_dir}/{RAW_TABLES[dataset]}.parquet"
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            raise FileNotFoundError(f"source {dataset!r} not found at {path}") from e
+        raise
+
+
 def read_raw(spark: SparkSession, source_dir: str, dataset: str) -> DataFrame:
     """One landed raw table under normalized headers, spread across cores when it is small."""
-    table = RAW_TABLES[dataset]
-    df = with_normalized_headers(spark.read.parquet(f"{source_dir}/{table}.parquet"), table)
+    df = with_normalized_headers(read_landed(spark, source_dir, dataset), RAW_TABLES[dataset])
     return spread(df, RAW_KEYS[dataset])
 
 

@@ -150,3 +150,24 @@ def test_bronze_ingest_keeps_raw_rows(spark):
     for name, df in raw_tables.items():
         assert summary[name] == (df.count(), len(df.columns))
         assert same(read_table(spark, house, "bronze", name), df)
+
+
+def test_missing_landed_table_names_dataset(spark, tmp_path):
+    from salesmart import jobs
+
+    with pytest.raises(FileNotFoundError, match=r"source '(products|customers|orders)' not found at .*_raw\.parquet"):
+        jobs.full_refresh_run(spark, str(tmp_path))
+
+
+def test_malformed_json_names_the_file(spark, tmp_path):
+    (tmp_path / "orders_2024-01-02.json").write_text('[{"row_id": 1, "order_id": "O1"},\n {"row_id": 2,')
+    with pytest.raises(Exception) as info:
+        files.read_order_json(spark, str(tmp_path)).collect()
+    assert "orders_2024-01-02.json" in str(info.value)
+
+
+def test_quarantine_reconciles(spark):
+    house = fresh_house(spark)
+    stored = refresh.quarantine(spark, house, raw(spark))
+    reasons = sorted((r["dataset"], r["reason"]) for r in stored.collect())
+    assert ("customers", "other_sheet") in reasons and ("orders", "missing_id") in reasons
