@@ -19,13 +19,23 @@ def normalize_email(c: Column) -> Column:
     return F.lower(F.trim(c))
 
 
+def strip_non_letters(c: Column) -> Column:
+    """Delete every character that is not an ASCII letter or white space (digits, punctuation,
+    apostrophes, hyphens and accented letters go)."""
+    return F.regexp_replace(c, f"[^A-Za-z{NAME_WHITESPACE}]", "")
+
+
+def collapse_whitespace(c: Column) -> Column:
+    """Turn each run of white space into one space."""
+    return F.regexp_replace(c, f"[{NAME_WHITESPACE}]+", " ")
+
+
 def clean_name(c: Column) -> Column:
     """Keep ASCII letters and white space, collapse each white-space run to one space, trim.
 
     ``Jo9 O'Lin`` gives ``Jo OLin``; spaces only give the empty text; NULL stays NULL.
     """
-    letters = F.regexp_replace(c, f"[^A-Za-z{NAME_WHITESPACE}]", "")
-    return F.trim(F.regexp_replace(letters, f"[{NAME_WHITESPACE}]+", " "))
+    return F.trim(collapse_whitespace(strip_non_letters(c)))
 
 
 def phone_digits(c: Column) -> Column:

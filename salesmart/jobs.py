@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.functions.text import collapse_whitespace, strip_non_letters
 from salesmart.functions import (
     amount_or_zero,
     clean_name,
@@ -526,3 +527,60 @@ def profit_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
 def product_price_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each product's list price per export load with the change from the previous load."""
     return analytics.product_price_history(clean_products(spark, source_dir))
+
+
+# ---------------------------------------------------------------- single steps of the layers
+
+
+def strip_non_letters_step(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer names with every character but ASCII letters and white space deleted."""
+    return _customer_rows(spark, source_dir).select(
+        trim_spaces(F.col("customer_id")).alias("customer_id"),
+        "customer_name",
+        strip_non_letters(F.col("customer_name")).alias("letters_only"),
+    )
+
+
+def collapse_whitespace_step(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer names with each white-space run turned into one space."""
+    return _customer_rows(spark, source_dir).select(
+        trim_spaces(F.col("customer_id")).alias("customer_id"),
+        "customer_name",
+        collapse_whitespace(F.col("customer_name")).alias("collapsed"),
+    )
+
+
+def order_years(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Calendar year of each gold line's order date (NULL for undated lines)."""
+    return marts.with_order_year(_enriched(spark, source_dir)).select("row_id", "order_date", "order_year")
+
+
+def stored_aggregate_by_name(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the gold aggregate, then read it back through the catalog by its name."""
+    return spark.table(_stored_aggregate(spark, source_dir)).select(*refresh.AGGREGATE_COLUMNS)
+
+
+def _sql_report(spark: SparkSession, source_dir: str, report: str) -> DataFrame:
+    r = reports.REPORT_BY_NAME[report]
+    df = reports.sql_report(spark, _stored_aggregate(spark, source_dir), report)
+    return df.withColumnRenamed("profit", r.measure)
+
+
+def sql_profit_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Profit per order year, as SQL over the stored gold aggregate."""
+    return _sql_report(spark, source_dir, "year")
+
+
+def sql_profit_by_year_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Profit per order year and category, as SQL over the stored gold aggregate."""
+    return _sql_report(spark, source_dir, "year_category")
+
+
+def sql_profit_by_customer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Profit per customer name, as SQL over the stored gold aggregate."""
+    return _sql_report(spark, source_dir, "customer")
+
+
+def sql_profit_by_customer_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Profit per customer name and order year, as SQL over the stored gold aggregate."""
+    return _sql_report(spark, source_dir, "customer_year")

@@ -595,3 +595,26 @@ SELECT product_id, ingested_at, source_file, price_per_product,
 FROM loads""".replace("\n, loads AS", ", loads AS", 1)
 
 EXPECTED_SQL.update({"profit_by_state": PROFIT_BY_STATE_SQL, "product_price_history": PRODUCT_PRICE_HISTORY_SQL})
+
+STRIP_NON_LETTERS_SQL = """SELECT trim(customer_id, ' ') AS customer_id, customer_name,
+  regexp_replace(customer_name, '[^A-Za-z \\t\\n\\r\\f]', '', 'g') AS letters_only
+FROM customers_raw WHERE sheet = 'Worksheet'"""
+
+COLLAPSE_WHITESPACE_SQL = """SELECT trim(customer_id, ' ') AS customer_id, customer_name,
+  regexp_replace(customer_name, '[ \\t\\n\\r\\f]+', ' ', 'g') AS collapsed
+FROM customers_raw WHERE sheet = 'Worksheet'"""
+
+ORDER_YEARS_SQL = _gold("SELECT row_id, order_date, CAST(year(order_date) AS INTEGER) AS order_year FROM enriched")
+
+EXPECTED_SQL.update(
+    {
+        "strip_non_letters_step": STRIP_NON_LETTERS_SQL,
+        "collapse_whitespace_step": COLLAPSE_WHITESPACE_SQL,
+        "order_years": ORDER_YEARS_SQL,
+        "stored_aggregate_by_name": AGGREGATED_PROFIT_SQL,
+        "sql_profit_by_year": PROFIT_BY_YEAR_SQL,
+        "sql_profit_by_year_category": PROFIT_BY_YEAR_CATEGORY_SQL,
+        "sql_profit_by_customer": PROFIT_BY_CUSTOMER_SQL,
+        "sql_profit_by_customer_year": PROFIT_BY_CUSTOMER_YEAR_SQL,
+    }
+)

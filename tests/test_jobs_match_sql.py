@@ -18,7 +18,8 @@ STORING = {
     "bronze_ingest", "silver_refresh", "gold_refresh", "full_refresh_run", "profit_reports_sql",
     "preview_profit_reports", "profit_reconciliation", "rejected_rows_quarantine", "data_quality_summary",
     "order_lines_upsert", "product_dimension_upsert", "customer_dimension_upsert", "customer_history_scd2",
-    "gold_incremental_refresh",
+    "gold_incremental_refresh", "stored_aggregate_by_name", "sql_profit_by_year", "sql_profit_by_year_category",
+    "sql_profit_by_customer", "sql_profit_by_customer_year",
 }
 LIGHT = sorted(set(EXPECTED_SQL) - STORING)
 
