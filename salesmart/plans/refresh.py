@@ -93,7 +93,7 @@ def silver_refresh(spark: SparkSession, house: Lakehouse) -> DataFrame:
 
 
 def read_silver(spark: SparkSession, house: Lakehouse) -> dict[str, DataFrame]:
-    """The stored silver tables under their contract columns; a missing one fails naming it."""
+    """The stored silver tables under their table columns; a missing one fails naming it."""
     return {n: read_table(spark, house, "silver", n, cols) for n, cols in SILVER_TABLES.items()}
 
 
