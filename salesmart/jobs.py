@@ -296,7 +296,7 @@ def profit_outlier_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def profit_by_region_segment(spark: SparkSession, source_dir: str) -> DataFrame:
     s = _silver(spark, source_dir)
-    enriched = marts.enriched_orders(s["orders"], s["customers"], s["products"])
+    enriched = marts.enriched_orders(s["orders"], s["customers"], s["products"], ("region", "segment"))
     return analytics.profit_by_region_segment(enriched, s["customers"])
 
 
@@ -327,7 +327,7 @@ def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def loss_line_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
     s = _silver(spark, source_dir)
-    enriched = marts.enriched_orders(s["orders"], s["customers"], s["products"])
+    enriched = marts.enriched_orders(s["orders"], s["customers"], s["products"], ("segment",))
     return models.loss_line_classifier(enriched, s["customers"])
 
 
@@ -520,7 +520,7 @@ def gold_incremental_refresh(spark: SparkSession, source_dir: str, grain: str =
 def profit_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lines and exact profit per customer state and order year."""
     s = _silver(spark, source_dir)
-    enriched = marts.enriched_orders(s["orders"], s["customers"], s["products"])
+    enriched = marts.enriched_orders(s["orders"], s["customers"], s["products"], ("state",))
     return analytics.profit_by_state(enriched, s["customers"])
 
 

@@ -287,12 +287,17 @@ def profit_by_region_segment(enriched: DataFrame, customers: DataFrame) -> DataF
     """Lines and exact profit over the full cube of customer region and segment.
 
     ``grouping`` is 0 for (region, segment), 1 for region, 2 for segment and 3 for the total.
+    When the fact already carries region and segment (see ``enriched_orders``), it is not joined
+    again.
     """
-    dims = customers.select("customer_id", "region", "segment")
+    if {"region", "segment"} <= set(enriched.columns):
+        lines = enriched.select("region", "segment", "rounded_profit")
+    else:
+        lines = enriched.select("customer_id", "rounded_profit").join(
+            customers.select("customer_id", "region", "segment"), "customer_id"
+        )
     base = (
-        enriched.select("customer_id", "rounded_profit")
-        .join(dims, "customer_id")
-        .groupBy("region", "segment")
+        lines.groupBy("region", "segment")
         .agg(F.count(F.lit(1)).alias("n"), F.sum(cents(F.col("rounded_profit"))).alias("c"))
     )
     cubed = base.cube("region", "segment").agg(
@@ -345,10 +350,16 @@ def orphan_order_lines(orders: DataFrame, customers: DataFrame, products: DataFr
 
 
 def profit_by_state(enriched: DataFrame, customers: DataFrame) -> DataFrame:
-    """Lines and exact profit per customer state (as cleaned) and order year."""
-    states = customers.select("customer_id", "state")
+    """Lines and exact profit per customer state (as cleaned) and order year; the fact is joined
+    to the customers only when it does not already carry their state."""
+    if "state" in enriched.columns:
+        lines = enriched.select("state", "order_date", "rounded_profit")
+    else:
+        lines = enriched.select("customer_id", "order_date", "rounded_profit").join(
+            customers.select("customer_id", "state"), "customer_id"
+        )
     return (
-        with_order_year(enriched.select("customer_id", "order_date", "rounded_profit").join(states, "customer_id"))
+        with_order_year(lines)
         .groupBy("state", "order_year")
         .agg(F.count(F.lit(1)).alias("lines"), money_sum(F.col("rounded_profit")).alias("total_profit"))
     )

@@ -37,18 +37,21 @@ def join_products(orders: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def enriched_orders(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+def enriched_orders(
+    orders: DataFrame, customers: DataFrame, products: DataFrame, extra_customer_columns: tuple[str, ...] = ()
+) -> DataFrame:
     """Current order lines matching both a customer and a product, with rounded profit and labels.
 
     Both dimensions carry a ``state`` column, so each is narrowed to the columns the fact needs
-    before joining; the scan then reads only those columns.
+    before joining; the scan then reads only those columns. ``extra_customer_columns`` (such as
+    region and segment) ride along in the same join, so no analysis joins the fact twice.
     """
-    cust = customers.select("customer_id", "customer_name", "country")
+    cust = customers.select("customer_id", "customer_name", "country", *extra_customer_columns)
     prod = products.select("product_id", "category", "sub_category")
     order_cols = [c for c in ENRICHED_COLUMNS[:13] if c in orders.columns]
     joined = orders.select(*order_cols).join(cust, "customer_id", "inner").join(prod, "product_id", "inner")
     return joined.withColumn("rounded_profit", round_money(F.col("profit"))).select(
-        *order_cols, "rounded_profit", "customer_name", "country", "category", "sub_category"
+        *order_cols, "rounded_profit", "customer_name", "country", "category", "sub_category", *extra_customer_columns
     )
 
 
