@@ -52,11 +52,37 @@ def ensure_database(spark: SparkSession, house: Lakehouse, layer: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}` LOCATION '{location}'")
 
 
+def _same_place(a: str, b: str) -> bool:
+    def norm(p: str) -> str:
+        p = p[len("file:"):] if p.startswith("file:") else p
+        return "/" + p.lstrip("/").rstrip("/")
+
+    return norm(a) == norm(b)
+
+
+def _location(spark: SparkSession, name: str) -> str | None:
+    for row in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect():
+        if row["col_name"] == "Location":
+            return row["data_type"]
+    return None
+
+
 def register(spark: SparkSession, house: Lakehouse, layer: str, table: str, partitioned: bool = False) -> None:
-    """Point the catalog name at the stored folder and drop cached file listings."""
+    """Point the catalog name at the stored folder and drop cached file listings.
+
+    An external table of that name stored elsewhere is re-pointed (its files stay where they
+    are); a managed table of that name is never dropped, the call fails instead.
+    """
     ensure_database(spark, house, layer)
     name = house.name(layer, table)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION '{house.path(layer, table)}'")
+    path = house.path(layer, table)
+    if spark.catalog.tableExists(name):
+        current = _location(spark, name)
+        if current is not None and not _same_place(current, path):
+            if spark.catalog.getTable(name).tableType != "EXTERNAL":
+                raise ValueError(f"{name} is a managed table at {current}; not re-pointing it to {path}")
+            spark.sql(f"DROP TABLE {name}")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION '{path}'")
     if partitioned:
         spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
     spark.sql(f"REFRESH TABLE {name}")

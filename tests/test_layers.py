@@ -171,3 +171,15 @@ def test_quarantine_reconciles(spark):
     stored = refresh.quarantine(spark, house, raw(spark))
     reasons = sorted((r["dataset"], r["reason"]) for r in stored.collect())
     assert ("customers", "other_sheet") in reasons and ("orders", "missing_id") in reasons
+
+
+def test_catalog_name_follows_the_latest_location(spark):
+    first, second = fresh_house(spark), fresh_house(spark)
+    a = spark.createDataFrame([(1,)], "x int")
+    b = spark.createDataFrame([(2,), (3,)], "x int")
+    from salesmart.sources.tables import write_table
+
+    write_table(spark, first, "gold", "moving", a)
+    write_table(spark, second, "gold", "moving", b)
+    assert sorted(r["x"] for r in spark.table(second.name("gold", "moving")).collect()) == [2, 3]
+    assert sorted(r["x"] for r in spark.read.parquet(first.path("gold", "moving")).collect()) == [1]
