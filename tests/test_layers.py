@@ -183,3 +183,13 @@ def test_catalog_name_follows_the_latest_location(spark):
     write_table(spark, second, "gold", "moving", b)
     assert sorted(r["x"] for r in spark.table(second.name("gold", "moving")).collect()) == [2, 3]
     assert sorted(r["x"] for r in spark.read.parquet(first.path("gold", "moving")).collect()) == [1]
+
+
+def test_json_lines_read_like_arrays(spark, tmp_path):
+    (tmp_path / "a").mkdir()
+    (tmp_path / "b").mkdir()
+    (tmp_path / "a" / "o.json").write_text('[{"row_id": 1, "order_id": " O1", "discount": 0.5},\n {"row_id": 2, "profit": "n/a"}]')
+    (tmp_path / "b" / "o.jsonl").write_text('{"row_id": 1, "order_id": " O1", "discount": 0.5}\n{"row_id": 2, "profit": "n/a"}\n')
+    arrays = files.read_order_json(spark, str(tmp_path / "a"))
+    lines = files.read_order_json(spark, str(tmp_path / "b"), multi_line=False)
+    assert same(arrays, lines) and arrays.count() == 2
