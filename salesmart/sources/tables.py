@@ -71,7 +71,8 @@ def register(spark: SparkSession, house: Lakehouse, layer: str, table: str, part
     """Point the catalog name at the stored folder and drop cached file listings.
 
     An external table of that name stored elsewhere is re-pointed (its files stay where they
-    are); a managed table of that name is never dropped, the call fails instead.
+    are); a managed table of that name is never dropped, the call fails instead. A folder holding
+    no rows yet (an empty partitioned write) has no schema to register and is left unregistered.
     """
     ensure_database(spark, house, layer)
     name = house.name(layer, table)
@@ -82,6 +83,8 @@ def register(spark: SparkSession, house: Lakehouse, layer: str, table: str, part
             if spark.catalog.getTable(name).tableType != "EXTERNAL":
                 raise ValueError(f"{name} is a managed table at {current}; not re-pointing it to {path}")
             spark.sql(f"DROP TABLE {name}")
+    if not table_exists(spark, house, layer, table):
+        return
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION '{path}'")
     if partitioned:
         spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
