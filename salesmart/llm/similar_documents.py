@@ -5,8 +5,8 @@ two similar sets share one of the first few of each. The order is cut into fragm
 overlap is counted in each fragment on its own and summed.
 
 Only groups are asked for, so links within a group need not all be found. Among the sets that share
-an early n-gram, each is first compared with the most typical one. After that, only sets that are
-still in different groups are compared with each other.
+an early n-gram, each is first compared with the most typical one, the hub. After that, only sets that
+are not in their hub's group are compared with all others of that hub, in tiles of bounded size.
 """
 
 from __future__ import annotations
@@ -20,10 +20,12 @@ from pyspark.sql import functions as F
 
 from salesmart.llm import arrays
 from salesmart.llm.count_sketch import repeats
-from salesmart.llm.links import components
+from salesmart.llm.links import components, spanning_links
 from salesmart.session import cut_lineage
 
 FRAGMENTS = 8
+TILE = 1024
+COLUMNS = 2048
 SAMPLED = 0.35
 FREQUENT = 1e-6
 
@@ -116,6 +118,61 @@ def similar_pairs(pairs: DataFrame, fragments: DataFrame, percent: int) -> DataF
     return overlaps.filter(100 * F.col("shared") >= percent * (F.col("sizes") - F.col("shared"))).select("a", "b")
 
 
+def overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """Sizes of the intersections of each set on the left with each on the right.
+
+    The n-grams that both sides have are cut into fragments of ``COLUMNS``, whose counts are summed.
+    """
+    ends, own = [], []
+    for sets in (left, right):
+        own.append(np.concatenate(sets))
+        ends.append(np.repeat(np.arange(len(sets)), [len(x) for x in sets]))
+    common = np.intersect1d(*own)
+    at = [np.searchsorted(common, x) for x in own]
+    known = [common[np.minimum(i, len(common) - 1)] == x if len(common) else np.zeros(len(x), dtype=bool) for i, x in zip(at, own, strict=True)]
+    total = np.zeros((len(left), len(right)), dtype=np.float32)
+    for first in range(0, len(common), COLUMNS):
+        parts = []
+        for sets, i, k, row in zip((left, right), at, known, ends, strict=True):
+            k = k & (i >= first) & (i < first + COLUMNS)
+            part = np.zeros((len(sets), COLUMNS), dtype=np.float32)
+            part[row[k], i[k] - first] = 1
+            parts.append(part)
+        total += parts[0] @ parts[1].T
+    return total
+
+
+def links_beside_hubs(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links of sets outside their hub's group: ``a``, ``b``, one from each set to the least of its group in a tile.
+
+    ``members`` has ``hub``, ``rep`` and ``apart``, whether the set is outside. Those are dealt into rows of
+    tiles and all sets of the hub into columns, so no task holds more than two blocks.
+    """
+    sizes = members.groupBy("hub").agg(F.ceil(F.count_if("apart") / TILE).alias("rows"), F.ceil(F.count(F.lit(1)) / TILE).alias("columns")).filter("rows > 0")
+    dealt = members.join(sizes, "hub").join(sets.select("rep", "ngrams"), "rep")
+    own = lambda n: F.pmod(F.xxhash64("rep"), F.col(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n).cast("int") - 1))
+    asked = dealt.filter("apart").withColumn("row", own("rows")).withColumn("column", every("columns"))
+    others = dealt.withColumn("column", own("columns")).withColumn("row", every("rows"))
+    tiles = asked.withColumn("asked", F.lit(True)).unionByName(others.withColumn("asked", F.lit(False)))
+
+    def tile(table: pa.Table) -> pa.Table:
+        ids, asked = table["rep"].to_numpy(), table["asked"].to_numpy()
+        own = [np.frombuffer(x, np.int64) for x in table["ngrams"].to_pylist()]
+        left, right = np.flatnonzero(asked), np.flatnonzero(~asked)
+        if not (len(left) and len(right)):
+            return pa.table({"a": ids[:0], "b": ids[:0]})
+        shared = overlaps([own[i] for i in left], [own[i] for i in right])
+        n = np.array([len(x) for x in own])
+        i, j = np.nonzero((100 + percent) * shared >= percent * (n[left][:, None] + n[right]))
+        i, j = left[i], right[j]
+        other = ids[i] != ids[j]
+        node, root = spanning_links(i[other], j[other], ids)
+        return pa.table({"a": node, "b": root})
+
+    return tiles.select("hub", "row", "column", "asked", "rep", "ngrams").groupBy("hub", "row", "column").applyInArrow(tile, "a long, b long")
+
+
 def group_similar_documents(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Link documents whose sets of word n-grams have a Jaccard similarity of ``percent`` or more.
 
@@ -147,14 +204,12 @@ def group_similar_documents(documents: DataFrame, words: int = 5, percent: int =
     tried = early.join(hubs, "ngram").withColumn("other", -F.col("hub.id")).filter((F.col("rep") != F.col("other")) & near_size(F.col("n"), F.col("hub.n")))
     links = cut_lineage(similar_pairs(tried.select(F.col("rep").alias("a"), F.col("other").alias("b")).distinct(), fragments, percent))
 
-    groups = components(links)
-    placed = early.join(hubs.select("ngram"), "ngram").join(groups, F.col("rep") == groups["id"], "left").select("ngram", "rep", "n", F.coalesce("component", "rep").alias("component"))
-    open_ngrams = placed.groupBy("ngram").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("ngram")
-    apart = cut_lineage(placed.join(open_ngrams, "ngram"))
-    x = apart.select("ngram", F.col("rep").alias("a"), F.col("n").alias("n_a"), F.col("component").alias("c_a"))
-    y = apart.select("ngram", F.col("rep").alias("b"), F.col("n").alias("n_b"), F.col("component").alias("c_b"))
-    rest = x.join(y, "ngram").filter((F.col("c_a") < F.col("c_b")) & near_size(F.col("n_a"), F.col("n_b"))).select("a", "b").distinct()
-    groups = components(links.unionByName(similar_pairs(rest, fragments, percent)))
+    groups = cut_lineage(components(links))
+    group_of = lambda name: groups.select(F.col("id").alias(name), F.col("component").alias(f"{name}_group"))
+    members = early.join(hubs, "ngram").select((-F.col("hub.id")).alias("hub"), "rep").distinct().join(group_of("rep"), "rep", "left").join(group_of("hub"), "hub", "left")
+    apart = F.coalesce("rep_group", "rep") != F.coalesce("hub_group", "hub")
+    beside = links_beside_hubs(cut_lineage(members.select("hub", "rep", apart.alias("apart"))), sets, percent)
+    groups = components(links.unionByName(beside))
 
     named = classes.join(groups, F.col("rep") == groups["id"], "left").select(*kinds, F.coalesce("component", "rep").alias("component_id"))
     return described.join(named, kinds, "left").select("doc_id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.when(F.col("doc_id").isNotNull(), F.col("component_id"))).otherwise(F.col("doc_id")).alias("component_id"))
