@@ -7,6 +7,8 @@ Jobs that store tables take their storage root from the session (see ``salesmart
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +30,8 @@ from salesmart.operators import analytics, cleaning, dimensions, graph, marts, m
 from salesmart.operators.cleaning import customer_sheet
 from salesmart.plans import merges, reconcile, refresh
 from salesmart.sources.raw import RAW_TABLES, read_landed, read_raw
-from salesmart.sources.tables import Lakehouse, read_table, write_table
+from salesmart.session import storage_root
+from salesmart.sources.tables import LAYERS, Lakehouse, read_table, write_table
 
 
 # ---------------------------------------------------------------- shared layers
@@ -363,7 +366,9 @@ def duplicate_dimension_ids(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _house(spark: SparkSession) -> Lakehouse:
-    return Lakehouse.for_session(spark)
+    """A folder and databases of this run's own, so jobs that run at the same time don't meet."""
+    run = uuid.uuid4().hex[:12]
+    return Lakehouse(f"{storage_root(spark)}/{run}", **{layer: f"{layer}_{run}" for layer in LAYERS})
 
 
 def _raw_as_loaded(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:

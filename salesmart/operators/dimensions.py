@@ -1,17 +1,14 @@
 """Keep one current row per key: silver order lines and the curated product and customer dimensions.
 
-The choice is one grouped ``min`` over an ordering struct, not a window: partial aggregation
-runs map-side, so a hot key shrinks to one row per input partition before the shuffle and no
-task ever holds all rows of a key.
+Dimensions settle ties by all columns, with one grouped ``min`` over an ordering struct. Either way, a
+hot key shrinks to one row per input partition before the shuffle and no task holds all rows of a key.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.operators.cleaning import clean_customers, clean_orders, clean_products
-
 _PICK = "_pick"
 
 
@@ -56,15 +53,9 @@ def customer_dimension(clean_customers_df: DataFrame) -> DataFrame:
 def silver_orders(clean_orders_df: DataFrame) -> DataFrame:
     """One current version per row id: the cleaned line of the latest load.
 
-    Exact repeats collapse and a line re-sent in a later file replaces the earlier version.
+    Exact repeats collapse and a line re-sent in a later file replaces the earlier version. Lines of one
+    load with one row id are copies, so only these two columns decide and the scan reads no more than
+    what is asked for. Spark drops all but the first of each partition's versions before the shuffle.
     """
-    return latest_per_key(clean_orders_df, "row_id")
-
-
-def build_silver(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Three silver tables from the three normalized raw tables."""
-    return {
-        "products": product_dimension(clean_products(raw["products"])),
-        "customers": customer_dimension(clean_customers(raw["customers"])),
-        "orders": silver_orders(clean_orders(raw["orders"])),
-    }
+    newest = Window.partitionBy("row_id").orderBy(F.col("ingested_at").desc_nulls_last())
+    return clean_orders_df.withColumn(_PICK, F.row_number().over(newest)).filter(F.col(_PICK) == 1).drop(_PICK)

@@ -24,14 +24,14 @@ def star_edges(nodes: DataFrame, key: str, value: str) -> DataFrame:
     return edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
 
 
-def connected_components(ids: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(ids: DataFrame, edges: DataFrame) -> DataFrame:
     """``(id, label)`` where ``label`` is the smallest id of the id's component.
 
     ``ids`` has one column ``id``; ``edges`` has ``src`` and ``dst`` in both directions.
     """
     labels = cut_lineage(ids.select("id", F.col("id").alias("label")))
     edges = cut_lineage(edges.dropDuplicates())
-    for _ in range(max_rounds):
+    while True:
         neighbour = (
             edges.join(labels.select(F.col("id").alias("dst"), F.col("label").alias("nl")), "dst")
             .groupBy("src")
@@ -52,7 +52,6 @@ def connected_components(ids: DataFrame, edges: DataFrame, max_rounds: int = 100
         labels = jumped
         if changed == 0:
             return labels
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
 
 def customer_identity_links(customers: DataFrame) -> DataFrame:

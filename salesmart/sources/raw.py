@@ -15,25 +15,6 @@ RAW_TABLES = {
 }
 
 
-# Key each raw table is later grouped by (current version per line, one row per id).
-RAW_KEYS = {"products": "product_id", "customers": "customer_id", "orders": "row_id"}
-
-
-def spread(df: DataFrame, key: str) -> DataFrame:
-    """Hash-partition ``df`` on ``key`` when its scan has fewer splits than the cluster has cores.
-
-    Cleaning is CPU-heavy (patterns and parses on every value), and a small export stored as one
-    row group is one split. Spreading on the key the next aggregation groups by means that
-    aggregation reuses this partitioning instead of shuffling again. Large inputs already have
-    many splits and are left alone, so no shuffle is added at scale.
-    """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), key)
-
-
 def read_landed(spark: SparkSession, source_dir: str, dataset: str) -> DataFrame:
     """One landed raw table exactly as stored; a missing table fails naming dataset and path."""
     path = f"{source_dir}/{RAW_TABLES[dataset]}.parquet"
@@ -46,9 +27,8 @@ def read_landed(spark: SparkSession, source_dir: str, dataset: str) -> DataFrame
 
 
 def read_raw(spark: SparkSession, source_dir: str, dataset: str) -> DataFrame:
-    """One landed raw table under normalized headers, spread across cores when it is small."""
-    df = with_normalized_headers(read_landed(spark, source_dir, dataset), RAW_TABLES[dataset])
-    return spread(df, RAW_KEYS[dataset])
+    """One landed raw table under normalized headers."""
+    return with_normalized_headers(read_landed(spark, source_dir, dataset), RAW_TABLES[dataset])
 
 
 def read_raw_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -65,3 +66,14 @@ def test_year_filter_prunes_partitions(spark, tmp_path):
     refresh.write_silver(spark, house, refresh.silver_tables(read_raw_tables(spark, data_dir("sf0.001"))))
     df = read_table(spark, house, "silver", "orders").filter("order_year = 2022")
     assert "PartitionFilters: [isnotnull(order_year" in plan(df)
+
+
+def test_profit_by_year_reads_only_what_it_needs(spark):
+    reads = [x for x in plan(jobs.profit_by_year(spark, data_dir("sf0.001"))).splitlines() if "ReadSchema" in x and "row_id" in x]
+    assert reads and not any(c in x for x in reads for c in ("ship_mode", "quantity", "price", "discount"))
+
+
+def test_storing_jobs_can_run_together(spark):
+    with ThreadPoolExecutor(4) as pool:
+        found = list(pool.map(lambda job: job(spark, data_dir("sf0.001")).count(), [jobs.silver_refresh, jobs.full_refresh_run, jobs.gold_refresh, jobs.sql_profit_by_customer]))
+    assert found[0] == 3 and found[1] == found[2] > 0 and found[3] > 0

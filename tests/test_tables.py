@@ -5,14 +5,9 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import Row
-from pyspark.sql import functions as F
 
 from salesmart.operators import analytics, cleaning, dimensions, marts, reports
 
-T0 = dt.datetime(2024, 1, 1, 5, 0, 0)
-T1 = dt.datetime(2024, 2, 1, 5, 0, 0)
-
 PRODUCT_SCHEMA = (
     "product_id string, category string, sub_category string, product_name string, state string, "
     "price_per_product string, source_file string, ingested_at timestamp"
@@ -29,142 +24,121 @@ ORDER_SCHEMA = (
 )
 
 
-def products(spark):
-    return spark.createDataFrame(
-        [
-            (" 123 ", " Kitchen ", "Pans", " Pan ", " NY ", "99.99", "p1.csv", T0),
-            ("   ", "Kitchen", "Pans", "Pan", "NY", "bad", "p1.csv", T0),
-            (None, None, None, None, None, None, "p1.csv", T0),
-            ("456", "Toys", "Blocks", "Block", "CA", "100", "p1.csv", T0),
-            ("789", "Toys", "", "", "TX", "200.5", "p1.csv", T0),
-            ("790", "Toys", None, "Block", "TX", "1", "p1.csv", T0),
-            ("456", "Toys", "Blocks", "Block", "WA", "120", "p2.csv", T1),
-            ("456", "Toys", "Blocks", "Block", "AZ", "120", "p2.csv", T1),
-            ("kit-1", "Toys", "Blocks", "Block", "AZ", "1", "p2.csv", T1),
-            ("KIT-1", "Toys", "Blocks", "Block", "AZ", "2", "p2.csv", T1),
-        ],
-        PRODUCT_SCHEMA,
-    )
-
-
-def customers(spark):
-    base = ["a", "Consumer", "US", "NYC", "NY", "10001", "East", "Worksheet", "c.xlsx", T0]
-    return spark.createDataFrame(
-        [
-            (" C1 ", "John@#$ Doe", " John@X.COM ", "123.456.7890", *base),
-            ("C2", "   ", "x", "(999)-999-9999 x123", "a", "Consumer", "US", "NYC", "NY", "abc", "East", "Worksheet", "c.xlsx", T0),
-            (None, None, None, None, *base),
-            ("C3", "Ann Lee", "ann@x.com", "9876543210", "a", "Consumer", "US", "NYC", "NY", "02134", "East", "Worksheet", "c.xlsx", T0),
-            ("C4", None, "z@x.com", "1", *base),
-            ("Total", None, None, None, None, None, None, None, None, None, None, "Summary", "c.xlsx", T0),
-            ("C3", "Ann Lee", "ann@y.com", "9876543210", "b", "Consumer", "US", "NYC", "NY", "02134", "East", "Worksheet", "d.xlsx", T1),
-        ],
-        CUSTOMER_SCHEMA,
-    )
-
-
-def orders(spark):
-    return spark.createDataFrame(
-        [
-            (1, " O1", "1/1/2024", "3/1/2024", " Air ", "C1 ", "123", "2", "59.99", 0.15, "15.5", "o1.json", T0),
-            (2, "O1", "15/1/2024", "invalid", "Air", "C3", "456", None, "bad", 1.2, "12.345", "o1.json", T0),
-            (3, "O2", "31/2/2024", None, "Air", "C3", "456", "2.7", None, -0.1, None, "o1.json", T0),
-            (4, None, None, None, None, None, None, None, None, None, None, "o1.json", T0),
-            (5, "O3", "1/11/2024", "5/1/2024", "Rail", "C9", "123", "5", "100.0", 0.3, "-1.505", "o1.json", T0),
-            (2, "O1", "15/1/2024", "invalid", "Air", "C3", "456", None, "bad", 1.2, "12.345", "o1.json", T0),
-            (2, "O1", "15/1/2024", "20/1/2024", "Air", "C3", "456", "3", "10", 0.0, "20.004", "o2.json", T1),
-        ],
-        ORDER_SCHEMA,
-    )
-
-
-def test_clean_products(spark):
-    rows = {r["product_id"]: r for r in cleaning.clean_products(products(spark)).collect()}
-    assert set(rows) == {"123", "456", "789", "kit-1", "KIT-1"}
-    assert rows["123"]["category"] == "Kitchen" and rows["123"]["price_per_product"] == 99.99
-    assert rows["789"]["sub_category"] == "" and rows["789"]["price_per_product"] == 200.5
-    assert cleaning.clean_products(products(spark)).count() == 7
-
-
-def test_product_dimension_latest_then_smallest(spark):
-    dim = {r["product_id"]: r for r in dimensions.product_dimension(cleaning.clean_products(products(spark))).collect()}
-    assert dim["456"]["state"] == "AZ" and dim["456"]["price_per_product"] == 120.0
-    assert dim["kit-1"]["price_per_product"] == 1.0 and dim["KIT-1"]["price_per_product"] == 2.0
-    assert len(dim) == 5
-
-
-def test_clean_customers(spark):
-    rows = cleaning.clean_customers(customers(spark)).collect()
-    by = {(r["customer_id"], r["source_file"]): r for r in rows}
-    assert len(rows) == 4
-    c1 = by[("C1", "c.xlsx")]
-    assert (c1["customer_name"], c1["email"], c1["phone"], c1["postal_code"]) == ("John Doe", "john@x.com", "123-456-7890", 10001)
-    c2 = by[("C2", "c.xlsx")]
-    assert (c2["customer_name"], c2["phone"], c2["postal_code"]) == ("", "999-999-9999", None)
-    assert by[("C3", "c.xlsx")]["postal_code"] == 2134
-    dim = {r["customer_id"]: r for r in dimensions.customer_dimension(cleaning.clean_customers(customers(spark))).collect()}
-    assert dim["C3"]["email"] == "ann@y.com" and len(dim) == 3
-
-
-def test_clean_orders_and_silver(spark):
-    cleaned = cleaning.clean_orders(orders(spark))
-    assert cleaned.count() == 6
-    silver = {r["row_id"]: r for r in dimensions.silver_orders(cleaned).collect()}
-    assert set(silver) == {1, 2, 3, 5}
-    assert silver[2]["quantity"] == 3 and silver[2]["ship_date"] == dt.date(2024, 1, 20)
-    r3 = silver[3]
-    assert (r3["order_date"], r3["quantity"], r3["price"], r3["discount"], r3["profit"]) == (None, 2, 0.0, 0.0, 0.0)
-    r1 = silver[1]
-    assert (r1["order_id"], r1["customer_id"], r1["ship_mode"], r1["order_date"]) == ("O1", "C1", "Air", dt.date(2024, 1, 1))
-    dup = cleaning.drop_duplicate_rows(cleaned)
-    assert dup.count() == 5
+# One valid row of each raw table; tests change one value at a time. All rows here are made up.
+LAMP = dict(
+    product_id="LIG-DE-000000007", category="Lighting", sub_category="Desk Lamps", product_name="Lumo Arc, 40 cm", state="Oregon",
+    price_per_product="34.90", source_file="products/product_export_2022_03.csv", ingested_at=dt.datetime(2022, 4, 1, 6),
+)
+BUYER = dict(
+    customer_id="QR-0000000019", customer_name="Marta Quill", email="marta@mail.example", phone="503.555.0188", address="4 Pier Road", segment="Corporate",
+    country="United States", city="Salem", state="Oregon", postal_code="97301", region="West", sheet="Worksheet",
+    source_file="customers/2022/customer_export_2022_03.xlsx", ingested_at=dt.datetime(2022, 4, 2, 6),
+)
+LINE = dict(
+    row_id=70, order_id="SO-2022-000000031", order_date="9/5/2022", ship_date="12/05/2022", ship_mode="First Class", customer_id=BUYER["customer_id"],
+    product_id=LAMP["product_id"], quantity="4", price="139.60", discount=0.25, profit="18.115", source_file="orders/2022/05/orders_2022-05-09.json",
+    ingested_at=dt.datetime(2022, 5, 10, 3),
+)
+LATER = dt.datetime(2022, 9, 1, 6)
+
+
+def table(spark, valid, schema, *changes):
+    names = [field.split()[0] for field in schema.split(", ")]
+    return spark.createDataFrame([tuple((valid | change)[n] for n in names) for change in changes], schema)
+
+
+def cleaned_product(spark, **change):
+    return cleaning.clean_products(table(spark, LAMP, PRODUCT_SCHEMA, change)).collect()
+
+
+def cleaned_customer(spark, **change):
+    return cleaning.clean_customers(table(spark, BUYER, CUSTOMER_SCHEMA, change)).collect()
+
+
+def cleaned_line(spark, **change):
+    return cleaning.clean_orders(table(spark, LINE, ORDER_SCHEMA, change)).collect()
+
+
+@pytest.mark.parametrize("column, value", [("product_id", None), ("product_id", "    "), ("category", None), ("sub_category", None), ("product_name", None)])
+def test_product_without_a_required_value_goes(spark, column, value):
+    assert cleaned_product(spark, **{column: value}) == []
+
+
+@pytest.mark.parametrize(
+    "column, raw, clean",
+    [("product_id", "  lig-1 ", "lig-1"), ("category", "", ""), ("state", "\tUtah ", "\tUtah"), ("price_per_product", " 1299 ", 1299.0), ("price_per_product", "-5.00", 0.0), ("price_per_product", None, 0.0)],
+)
+def test_product_values(spark, column, raw, clean):
+    assert cleaned_product(spark, **{column: raw})[0][column] == clean
+
+
+def test_product_dimension_takes_the_latest_load_then_the_smallest_row(spark):
+    rows = table(spark, LAMP, PRODUCT_SCHEMA, {}, {"state": "Utah", "ingested_at": LATER}, {"state": "Idaho", "ingested_at": LATER}, {"product_id": "lig-de-000000007"})
+    found = {r["product_id"]: r["state"] for r in dimensions.product_dimension(cleaning.clean_products(rows)).collect()}
+    assert found == {LAMP["product_id"]: "Idaho", "lig-de-000000007": "Oregon"}
+
+
+@pytest.mark.parametrize("change", [{"customer_id": None}, {"customer_id": " "}, {"customer_name": None}, {"sheet": "Summary"}])
+def test_customer_rows_that_go(spark, change):
+    assert cleaned_customer(spark, **change) == []
+
+
+@pytest.mark.parametrize(
+    "column, raw, clean",
+    [("customer_name", "Zo\u00eb  O'Hara 2nd", "Zo OHara nd"), ("email", " Marta@Mail.Example ", "marta@mail.example"), ("phone", "+1-503-555-0188 x77", "503-555-0188"), ("phone", "555-0188", None), ("postal_code", "01930", 1930), ("postal_code", "none", None)],
+)
+def test_customer_values(spark, column, raw, clean):
+    assert cleaned_customer(spark, **{column: raw})[0][column] == clean
+
+
+@pytest.mark.parametrize("column", ["order_id", "customer_id", "product_id"])
+@pytest.mark.parametrize("value", [None, "", "  "])
+def test_line_without_an_id_goes(spark, column, value):
+    assert cleaned_line(spark, **{column: value}) == []
+
+
+@pytest.mark.parametrize(
+    "column, raw, clean",
+    [("order_date", "30/2/2021", None), ("order_date", "07/11/2023", dt.date(2023, 11, 7)), ("ship_date", "1/1/2020", dt.date(2020, 1, 1)), ("quantity", "many", 0), ("price", "n/a", 0.0), ("profit", "1.5e2", 150.0), ("discount", 1.01, 0.0), ("discount", 1.0, 1.0)],
+)
+def test_line_values(spark, column, raw, clean):
+    assert cleaned_line(spark, **{column: raw})[0][column] == clean
+
+
+def test_silver_keeps_the_line_loaded_last(spark):
+    rows = table(spark, LINE, ORDER_SCHEMA, {}, {}, {"quantity": "6", "ingested_at": LATER}, {"row_id": 71, "ingested_at": None}, {"row_id": 71, "quantity": "9"})
+    lines = cleaning.clean_orders(rows)
+    assert {r["row_id"]: r["quantity"] for r in dimensions.silver_orders(lines).collect()} == {70: 6, 71: 9}
+    assert cleaning.drop_duplicate_rows(lines).count() == 4
 
 
 def test_missing_columns_fail_naming_table(spark):
     with pytest.raises(ValueError, match="orders: missing required columns .*profit"):
-        cleaning.clean_orders(orders(spark).drop("profit"))
+        cleaning.clean_orders(table(spark, LINE, ORDER_SCHEMA, {}).drop("profit"))
     with pytest.raises(ValueError, match="products"):
-        cleaning.standardize({"products": products(spark).drop("state")})
-
-
-def test_star_join_and_aggregate(spark):
-    o = spark.createDataFrame(
-        [Row(row_id=1, order_id="1", customer_id="C1", product_id="P1", profit=100.1267, order_date="2023-01-15"),
-         Row(row_id=2, order_id="2", customer_id="C2", product_id="P2", profit=50.4589, order_date="2023-02-20")]
-    ).withColumn("order_date", F.to_date("order_date"))
-    c = spark.createDataFrame([Row(customer_id="C1", customer_name="Alice", country="USA"), Row(customer_id="C2", customer_name="Bob", country="USA")])
-    p = spark.createDataFrame([Row(product_id="P1", category="Electronics", sub_category="Phones"), Row(product_id="P2", category="Furniture", sub_category="Chairs")])
-    enriched = marts.enriched_orders(o, c, p)
-    assert sorted(r["rounded_profit"] for r in enriched.collect()) == [50.46, 100.13]
-    agg = {tuple(r[:4]): r["total_profit"] for r in marts.aggregated_profit(enriched).collect()}
-    assert agg == {(2023, "Electronics", "Phones", "Alice"): 100.13, (2023, "Furniture", "Chairs", "Bob"): 50.46}
+        cleaning.standardize({"products": table(spark, LAMP, PRODUCT_SCHEMA, {}).drop("state")})
 
 
 def _gold(spark):
-    silver = dimensions.silver_orders(cleaning.clean_orders(orders(spark)))
-    cust = dimensions.customer_dimension(cleaning.clean_customers(customers(spark)))
-    prod = dimensions.product_dimension(cleaning.clean_products(products(spark)))
+    """Three lines of the known buyer and lamp, one undated; one line of an unknown buyer."""
+    lines = table(spark, LINE, ORDER_SCHEMA, {}, {"row_id": 71, "profit": "-2.5"}, {"row_id": 72, "order_date": "soon", "profit": "0.005"}, {"row_id": 73, "customer_id": "ZZ-0000000001"})
+    silver = dimensions.silver_orders(cleaning.clean_orders(lines))
+    cust = dimensions.customer_dimension(cleaning.clean_customers(table(spark, BUYER, CUSTOMER_SCHEMA, {})))
+    prod = dimensions.product_dimension(cleaning.clean_products(table(spark, LAMP, PRODUCT_SCHEMA, {})))
     return silver, cust, prod, marts.enriched_orders(silver, cust, prod)
 
 
-def test_orphans_and_enriched_cover_silver(spark):
+def test_lines_are_enriched_or_orphans(spark):
     silver, cust, prod, enriched = _gold(spark)
-    orphans = analytics.orphan_order_lines(silver, cust, prod)
-    assert {r["row_id"] for r in orphans.collect()} == {5}
-    assert orphans.count() + enriched.count() == silver.count()
-
-
-def test_reports_sorted_nulls_first(spark):
-    _, _, _, enriched = _gold(spark)
-    agg = marts.aggregated_profit(enriched)
-    years = [r["order_year"] for r in reports.profit_by_year(agg).collect()]
-    assert years == [None, 2024]
-    by_year = {r["order_year"]: r["profit_by_year"] for r in reports.profit_by_year(agg).collect()}
-    assert by_year == {None: 0.0, 2024: 15.5 + 20.0}
-    totals = [sum(r[-1] for r in rep.collect()) for rep in (
-        reports.profit_by_year(agg), reports.profit_by_year_category(agg),
-        reports.profit_by_customer(agg), reports.profit_by_customer_year(agg))]
-    assert len({round(t, 2) for t in totals}) == 1
+    assert {r["row_id"]: r["rounded_profit"] for r in enriched.collect()} == {70: 18.12, 71: -2.5, 72: 0.01}
+    assert [r["row_id"] for r in analytics.orphan_order_lines(silver, cust, prod).collect()] == [73]
+
+
+def test_aggregate_and_reports_sum_rounded_profit(spark):
+    agg = marts.aggregated_profit(_gold(spark)[3])
+    assert {tuple(r[:4]): r["total_profit"] for r in agg.collect()} == {(y, "Lighting", "Desk Lamps", "Marta Quill"): t for y, t in ((None, 0.01), (2022, 15.62))}
+    assert [tuple(r) for r in reports.profit_by_year(agg).collect()] == [(None, 0.01), (2022, 15.62)]
+    assert [r[-1] for r in reports.profit_by_customer(agg).collect()] == [15.63]
 
 
 def test_preview_takes_first_ten_in_key_order(spark):
