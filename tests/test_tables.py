@@ -66,7 +66,7 @@ def test_product_without_a_required_value_goes(spark, column, value):
 
 @pytest.mark.parametrize(
     "column, raw, clean",
-    [("product_id", "  lig-1 ", "lig-1"), ("category", "", ""), ("state", "\tUtah ", "\tUtah"), ("price_per_product", " 1299 ", 1299.0), ("price_per_product", "-5.00", 0.0), ("price_per_product", None, 0.0)],
+    [("product_id", "  lig-1 ", "lig-1"), ("category", "", ""), ("state", "\tUtah ", "\tUtah"), ("price_per_product", "1299", 1299.0), ("price_per_product", " 12 ", 0.0), ("price_per_product", "-5.00", 0.0), ("price_per_product", None, 0.0)],
 )
 def test_product_values(spark, column, raw, clean):
     assert cleaned_product(spark, **{column: raw})[0][column] == clean
