@@ -31,7 +31,8 @@ def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 def _word_lists(column) -> list[np.ndarray]:
     data, bounds = arrays.text_bytes(column)
     starts, ends, bounds = arrays.words(data, bounds)
-    return np.split(arrays.word_hashes(data, starts, ends, lower=True), bounds[1:-1])
+    hashes = arrays.word_hashes(data, starts, ends, lower=True)
+    return [hashes[a:b] for a, b in zip(bounds, bounds[1:], strict=False)]
 
 
 class ItemIndex:
@@ -41,7 +42,7 @@ class ItemIndex:
         self.ids = ids
         self.halves = [[_grams(x) for x in _word_lists(pa.array(texts, pa.string()))] for texts in (questions, answers)]
         whole = _word_lists(pa.array([f"{q} {a}" for q, a in zip(questions, answers, strict=True)], pa.string()))
-        parts = [(i, x) for i, own in enumerate(whole) for x in np.array_split(own, -(-len(own) // PART)) if len(own)]
+        parts = [(i, x) for i, own in enumerate(whole) for x in np.array_split(own, max(1, -(-len(own) // PART))) if len(x)]
         self.items = np.array([i for i, _ in parts], dtype=np.int64)
         lengths = np.array([len(x) for _, x in parts], dtype=np.int64)
         term = np.concatenate([x for _, x in parts]) if parts else np.zeros(0, np.uint64)

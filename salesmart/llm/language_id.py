@@ -73,6 +73,8 @@ class ByteNetwork:
 
     def predict(self, windows: np.ndarray) -> np.ndarray:
         """Probabilities of the languages for each window."""
+        if not self.languages:
+            return np.zeros((len(windows), 0), np.float32)
         parts = [_softmax(self.pooled(windows[i : i + BATCH])[0] @ self.output) for i in range(0, len(windows), BATCH)]
         return np.concatenate(parts) if parts else np.zeros((0, len(self.languages)), np.float32)
 

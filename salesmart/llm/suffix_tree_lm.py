@@ -240,10 +240,18 @@ def score(documents: DataFrame, tree: SuffixTree, counts: DataFrame, buckets: in
             keys.append(key)
         keys, logs, seen = (np.concatenate(x) if x else np.zeros(0) for x in (keys, logs, seen))
         kept = seen > 0
-        return pa.table({"row_key": keys[kept].astype(np.int64), "logs": logs[kept], "known": seen[kept]})
+        keys = keys[kept].astype(np.int64)
+        # Each text's parts come from many buckets of words; they travel packed, by bucket of texts.
+        return pa.Table.from_batches([arrays.packed((keys.view(np.uint64) % np.uint64(buckets)).astype(np.int32), row_key=keys, logs=logs[kept], known=seen[kept])])
+
+    def add_up(table: pa.Table) -> pa.Table:
+        keys, at = np.unique(arrays.unpacked(table["row_key"], np.int64), return_inverse=True)
+        logs, known = (np.bincount(at, arrays.unpacked(table[c], np.float64), len(keys)) for c in ("logs", "known"))
+        return pa.table({"row_key": keys, "logs": logs, "known": known})
 
     sent = rows.select("row_key", "text").mapInArrow(others, "bucket int, word binary, texts binary, text binary, keys binary")
-    looked = sent.groupBy("bucket").cogroup(counts.groupBy("bucket")).applyInArrow(look_up, "row_key long, logs double, known double")
+    looked = sent.groupBy("bucket").cogroup(counts.groupBy("bucket")).applyInArrow(look_up, "bucket int, row_key binary, logs binary, known binary")
+    looked = looked.groupBy("bucket").applyInArrow(add_up, "row_key long, logs double, known double")
     first = rows.mapInArrow(local, "row_key long, doc_id long, held_out boolean, n_tokens long, tree double, logs double, known double")
     every = first.withColumn("own", F.lit(1)).unionByName(looked, allowMissingColumns=True)
     whole = every.groupBy("row_key").agg(F.max("doc_id").alias("doc_id"), F.max("held_out").alias("held_out"), F.max("n_tokens").alias("n_tokens"), F.max("tree").alias("tree"), F.sum("logs").alias("logs"), F.sum("known").alias("known"), F.sum("own").alias("copies"))
