@@ -13,6 +13,7 @@ import os
 import re
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import accumulate
@@ -25,7 +26,7 @@ from pyspark.sql import DataFrame
 
 from salesmart.llm import arrays
 
-REMEMBERED = 500_000
+REMEMBERED = 1_000_000
 BEFORE_WORD = re.compile(r"(?= \S)")
 SPACES = re.compile(r"\s \s| \s")
 
@@ -56,8 +57,9 @@ class WordTokenizer:
             self.encoded.clear()
         cut = [self.cut(text) for text in texts]
         new = list({x for own in cut for x in own}.difference(self.encoded))
+        code = "H" if self.dtype.itemsize == 2 else "I"
         for x, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False), strict=True):
-            self.encoded[x] = np.array(found.ids, dtype=self.dtype).tobytes()
+            self.encoded[x] = array(code, found.ids).tobytes()
         return [b"".join([self.encoded[x] for x in own]) for own in cut]
 
 
