@@ -14,7 +14,7 @@ from salesmart.plans import merges, refresh
 from salesmart.sources import files
 from salesmart.sources.tables import Lakehouse, read_table
 from tests.conftest import data_dir
-from tests.test_tables import customers, orders, products
+from tests.test_tables import BUYER, CUSTOMER_SCHEMA, LAMP, LATER, LINE, ORDER_SCHEMA, PRODUCT_SCHEMA, table
 
 
 def fresh_house(spark) -> Lakehouse:
@@ -25,6 +25,23 @@ def same(a, b) -> bool:
     return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
+def products(spark):
+    return table(spark, LAMP, PRODUCT_SCHEMA, {}, {"product_id": "LIG-FL-000000008", "sub_category": "Floor Lamps"})
+
+
+def customers(spark):
+    first, second = {"source_file": "c.xlsx"}, {"source_file": "d.xlsx", "ingested_at": LATER}
+    return table(spark, BUYER, CUSTOMER_SCHEMA, first, first | {"customer_id": "QR-0000000020"}, second | {"email": "quill@mail.example"})
+
+
+def orders(spark):
+    first, second = {"source_file": "o1.json"}, {"source_file": "o2.json", "ingested_at": LATER}
+    return table(
+        spark, LINE, ORDER_SCHEMA, first, first, first | {"row_id": 71, "order_date": "soon"}, first | {"row_id": 72, "order_date": "3/4/2021"},
+        second | {"profit": "7.25"}, second | {"row_id": 73, "product_id": "LIG-FL-000000008"},
+    )
+
+
 def raw(spark):
     return {"products": products(spark), "customers": customers(spark), "orders": orders(spark)}
 
