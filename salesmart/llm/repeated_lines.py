@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm import arrays
@@ -80,14 +80,15 @@ def twice_seen(documents: DataFrame, min_chars: int) -> TwiceSeen:
     return TwiceSeen([(r[0], bytes(r[1])) for r in merged.collect()])
 
 
-def remove_repeated_lines(documents: DataFrame, min_chars: int = 20, min_documents: int = 3) -> DataFrame:
+def remove_repeated_lines(documents: DataFrame, min_chars: int = 20, min_documents: int = 3, keep: tuple[str | Column, ...] = ()) -> DataFrame:
     """Each text without the lines that ``min_documents`` or more documents hold, but for the largest ``doc_id``.
 
     ``documents`` needs ``doc_id`` and ``text``. Texts are cut at line feeds; a null or empty text is
     one empty line. Lines are compared without outer white space (space, U+0009-U+000D) and without
     regard to the case of A-Z; those with fewer than ``min_chars`` characters always stay. Rows that
     share a ``doc_id`` count as one document; rows with a null id count for none and keep their lines.
-    Returns ``doc_id``, ``n_lines``, ``n_dropped`` and ``text``, the lines left, joined by line feeds.
+    Returns ``doc_id``, the columns of ``keep``, ``n_lines``, ``n_dropped`` and ``text``, the lines left,
+    joined by line feeds.
     """
     seen = documents.sparkSession.sparkContext.broadcast(twice_seen(documents, min_chars))
 
@@ -108,6 +109,10 @@ def remove_repeated_lines(documents: DataFrame, min_chars: int = 20, min_documen
     shared = lines.groupBy("key").agg(F.count_distinct("doc_id").alias("n"), F.max("doc_id").alias("holder")).filter(F.col("n") >= min_documents)
     dropped = lines.join(shared, "key").filter(F.col("doc_id") < F.col("holder")).groupBy("row_key").agg(F.collect_set("line").alias("lines"))
 
+    rows = row_keys(documents, keep)
+    schema = rows.drop("row_key", "text").schema
+    names = list(schema.names)
+
     def cut(batches) -> Iterator[pa.RecordBatch]:
         for piece in arrays.pieces(batches, 1 << 23):
             texts, counts, gone = [], [], []
@@ -116,6 +121,6 @@ def remove_repeated_lines(documents: DataFrame, min_chars: int = 20, min_documen
                 texts.append("\n".join(x for i, x in enumerate(own) if i not in drop) if drop else text or "")
                 counts.append(len(own))
                 gone.append(len(drop))
-            yield pa.RecordBatch.from_pydict({"doc_id": piece["doc_id"], "n_lines": counts, "n_dropped": gone, "text": texts})
+            yield pa.RecordBatch.from_pydict({**{c: piece[c] for c in names}, "n_lines": counts, "n_dropped": gone, "text": texts})
 
-    return row_keys(documents).join(dropped, "row_key", "left").mapInArrow(cut, "doc_id long, n_lines long, n_dropped long, text string")
+    return rows.join(dropped, "row_key", "left").mapInArrow(cut, schema.add("n_lines", "long").add("n_dropped", "long").add("text", "string"))

@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm import arrays
@@ -25,9 +25,9 @@ QUESTION, WITNESS, SETTLED = 0, 1, 2
 PACKED = "bucket int, first binary, second binary, doc binary, start binary, role binary"
 
 
-def row_keys(documents: DataFrame) -> DataFrame:
-    """``row_key``, ``doc_id`` and ``text``: the key stands for the row's id and text, so repeated rows share it."""
-    return documents.select(F.xxhash64("doc_id", "text").alias("row_key"), "doc_id", "text")
+def row_keys(documents: DataFrame, keep: tuple[str | Column, ...] = ()) -> DataFrame:
+    """``row_key``, ``doc_id``, the columns of ``keep`` and ``text``: the key stands for the row's id and text, so repeated rows share it."""
+    return documents.select(F.xxhash64("doc_id", "text").alias("row_key"), "doc_id", *keep, "text")
 
 
 def _windows(piece: pa.RecordBatch, length: int, gram: int):
