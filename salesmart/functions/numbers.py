@@ -31,18 +31,24 @@ def _as_text(c: Column) -> Column:
     return c.cast("string")
 
 
+def _is_number(c: Column) -> Column:
+    """Whether the column has a numeric type. Spark settles this when it plans, so no row is tested."""
+    return F.typeof(c).rlike("^(tinyint|smallint|int|bigint|float|double|decimal)")
+
+
 def _parsed_list_price(c: Column) -> Column:
-    t = _as_text(c)
-    return _finite_or_null(F.when(t.rlike(LIST_PRICE_PATTERN), t.try_cast("double")))
+    t, number = _as_text(c), c.try_cast("double")
+    stated = F.when(_is_number(c), F.when(number >= 0, number + F.lit(0.0)))
+    return _finite_or_null(stated.when(t.rlike(LIST_PRICE_PATTERN), t.try_cast("double")))
 
 
 def list_price_valid(c: Column) -> Column:
-    """True when the whole untrimmed text is a plain unsigned decimal with a finite value."""
+    """True for a plain unsigned decimal with a finite value, as untrimmed text or as a number."""
     return _parsed_list_price(c).isNotNull()
 
 
 def list_price_or_zero(c: Column) -> Column:
-    """Plain unsigned decimal text gives its value; everything else (NULL included) gives 0.0."""
+    """Plain unsigned decimal text, or a number of at least 0, gives its value; everything else (NULL included) gives 0.0."""
     return F.coalesce(_parsed_list_price(c), F.lit(0.0))
 
 
@@ -52,7 +58,8 @@ AMOUNT_SPACE = " \t\n\r\f\u000b"
 
 def _parsed_amount(c: Column) -> Column:
     t = _as_text(c)
-    return _finite_or_null(F.when(t.rlike(AMOUNT_PATTERN), F.trim(t, F.lit(AMOUNT_SPACE)).try_cast("double")))
+    number = F.when(_is_number(c), c.try_cast("double"))
+    return _finite_or_null(number.when(t.rlike(AMOUNT_PATTERN), F.trim(t, F.lit(AMOUNT_SPACE)).try_cast("double")))
 
 
 def amount_valid(c: Column) -> Column:
@@ -66,8 +73,8 @@ def amount_or_zero(c: Column) -> Column:
 
 
 def integer_part_or_null(c: Column) -> Column:
-    """Integer part of integer or plain decimal text, truncated toward zero, when it fits in 32 bits."""
-    return F.regexp_extract(_as_text(c), INTEGER_PART_PATTERN, 1).try_cast("int")
+    """Integer part of a number, or of integer or plain decimal text, truncated toward zero, when it fits in 32 bits."""
+    return F.when(_is_number(c), c.try_cast("int")).otherwise(F.regexp_extract(_as_text(c), INTEGER_PART_PATTERN, 1).try_cast("int"))
 
 
 def postal_code_or_null(c: Column) -> Column:
@@ -81,9 +88,9 @@ def quantity_or_zero(c: Column) -> Column:
 
 
 def discount_or_zero(c: Column, low: float = 0.0, high: float = 1.0) -> Column:
-    """Keep a discount within ``[low, high]``; otherwise, NULL or NaN, reset (not clamp) to 0.0."""
-    d = c.cast("double")
-    return F.when(d.between(low, high) & ~F.isnan(d), d + F.lit(0.0)).otherwise(F.lit(0.0))
+    """Keep a discount, a number or an amount as text, within ``[low, high]``; otherwise reset (not clamp) to 0.0."""
+    d = _parsed_amount(c)
+    return F.when(d.between(low, high), d + F.lit(0.0)).otherwise(F.lit(0.0))
 
 
 def round_money(c: Column, places: int = 2) -> Column:
@@ -91,9 +98,17 @@ def round_money(c: Column, places: int = 2) -> Column:
     return F.round(c, places) + F.lit(0.0)
 
 
+# Amounts from here on have no exact cents in a double.
+AMOUNT_LIMIT = 9e13
+
+
 def cents(c: Column) -> Column:
-    """Whole cents of an amount already rounded to two places, as an exact ``bigint``."""
-    return F.round(c * F.lit(100.0)).cast("bigint")
+    """Whole cents of an amount already rounded to two places, as an exact ``bigint``.
+
+    An amount of ``AMOUNT_LIMIT`` or more stops the job, in ANSI mode or not; a total would be wrong.
+    """
+    too_large = F.raise_error(F.concat(F.lit("amount too large for an exact total in cents: "), c.cast("string")))
+    return F.when(F.abs(c) >= F.lit(AMOUNT_LIMIT), too_large).otherwise(F.round(c * F.lit(100.0)).cast("bigint"))
 
 
 def from_cents(c: Column) -> Column:

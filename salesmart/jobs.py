@@ -26,7 +26,7 @@ from salesmart.functions import (
     round_money,
     trim_spaces,
 )
-from salesmart.operators import analytics, cleaning, dimensions, graph, marts, models, quality, reports, sketches
+from salesmart.operators import analytics, cleaning, dimensions, graph, history, marts, models, quality, reports, sketches
 from salesmart.operators.cleaning import customer_sheet
 from salesmart.plans import merges, reconcile, refresh
 from salesmart.sources.raw import RAW_TABLES, read_landed, read_raw
@@ -534,6 +534,39 @@ def product_price_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.product_price_history(clean_products(spark, source_dir))
 
 
+def profit_as_reported(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each order year's profit as it stood at the end of every load month, and its change since the month before."""
+    products, customers = (dimension(_clean(spark, source_dir, name)) for name, dimension in
+                           [("products", dimensions.product_dimension), ("customers", dimensions.customer_dimension)])
+    return history.profit_as_reported(clean_orders(spark, source_dir), read_raw(spark, source_dir, "orders"), customers, products)
+
+
+def charged_vs_list_price(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each line was charged beside the list price in force when it was ordered."""
+    return history.charged_vs_list_price(silver_orders(spark, source_dir), clean_products(spark, source_dir))
+
+
+def repeat_purchase_interval(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days between consecutive orders of each customer, summarized per segment."""
+    s = _silver(spark, source_dir)
+    return history.repeat_purchase_interval(marts.enriched_orders(s["orders"], s["customers"], s["products"], ("segment",)))
+
+
+def web_orders_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean the web shop's typed order lines, enrich them and store them as a gold table of their own."""
+    lines = cleaning.drop_duplicate_rows(cleaning.clean_orders(read_raw(spark, source_dir, "web_orders")))
+    customers = dimensions.customer_dimension(_clean(spark, source_dir, "customers"))
+    fact = marts.enriched_orders(lines, customers, dimensions.product_dimension(_clean(spark, source_dir, "products")))
+    house = _house(spark)
+    write_table(spark, house, "gold", "web_orders", fact)
+    return read_table(spark, house, "gold", "web_orders", fact.columns)
+
+
+def promotion_profit_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What promotional and negotiated discounts earn or lose in each channel of the web shop."""
+    return history.promotion_profit_by_channel(web_orders_refresh(spark, source_dir))
+
+
 # ---------------------------------------------------------------- single steps of the layers
 
 

@@ -618,3 +618,75 @@ EXPECTED_SQL.update(
         "sql_profit_by_customer_year": PROFIT_BY_CUSTOMER_YEAR_SQL,
     }
 )
+
+# Restated directly: for every load month, the newest version of each line loaded by its end.
+PROFIT_AS_REPORTED_SQL = _gold(f"""
+, months AS (SELECT DISTINCT CAST(date_trunc('month', timezone('UTC', ingested_at)) AS DATE) AS load_month FROM order_lines_raw),
+then_known AS (
+  SELECT m.load_month, o.* FROM months m JOIN clean_orders o ON timezone('UTC', o.ingested_at) < m.load_month + INTERVAL 1 MONTH
+  QUALIFY row_number() OVER (PARTITION BY m.load_month, o.row_id ORDER BY o.ingested_at DESC) = 1),
+totals AS (
+  SELECT load_month, CAST(year(order_date) AS INTEGER) AS order_year, count(*) AS lines, sum({_cents('profit')}) AS c
+  FROM then_known JOIN (SELECT customer_id FROM customer_dim) USING (customer_id) JOIN (SELECT product_id FROM product_dim) USING (product_id) GROUP BY ALL),
+ordered AS (SELECT load_month, lag(load_month) OVER (ORDER BY load_month) AS previous FROM months)
+SELECT t.load_month, t.order_year, t.lines, {_money('t.c')} AS profit, {_money('(t.c - coalesce(p.c, 0))')} AS change
+FROM totals t JOIN ordered USING (load_month)
+LEFT JOIN totals p ON p.load_month = ordered.previous AND p.order_year IS NOT DISTINCT FROM t.order_year""")
+
+CHARGED_VS_LIST_PRICE_SQL = _gold("""
+, loads AS (
+  SELECT product_id, ingested_at, CAST(timezone('UTC', ingested_at) AS DATE) AS day, price_per_product FROM clean_products
+  QUALIFY row_number() OVER (PARTITION BY product_id, ingested_at ORDER BY category NULLS LAST, sub_category NULLS LAST,
+    product_name NULLS LAST, state NULLS LAST, price_per_product NULLS LAST, source_file NULLS LAST) = 1),
+matched AS (
+  SELECT o.row_id, o.product_id, o.order_date, l.price_per_product AS list_price, o.quantity, o.discount, o.price
+  FROM silver_orders o JOIN loads l ON o.product_id = l.product_id AND l.price_per_product <> 0
+  WHERE o.order_date IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY o.row_id ORDER BY l.day <= o.order_date DESC,
+    CASE WHEN l.day <= o.order_date THEN -epoch_us(l.ingested_at) ELSE epoch_us(l.ingested_at) END) = 1)
+SELECT row_id, product_id, order_date, list_price, list_price * quantity * (1 - discount) AS expected_price, price,
+  CASE WHEN list_price * quantity * (1 - discount) <> 0 THEN price / (list_price * quantity * (1 - discount)) END AS realization
+FROM matched""")
+
+REPEAT_PURCHASE_INTERVAL_SQL = _gold("""
+, placed AS (
+  SELECT c.segment, e.customer_id, e.order_id, min(e.order_date) AS day FROM enriched e JOIN customer_dim c USING (customer_id)
+  WHERE e.order_date IS NOT NULL GROUP BY ALL),
+gaps AS (SELECT *, day - lag(day) OVER (PARTITION BY customer_id ORDER BY day) AS days FROM placed)
+SELECT segment, count(DISTINCT customer_id) AS customers,
+  count(DISTINCT CASE WHEN days IS NOT NULL THEN customer_id END) AS repeat_customers, count(days) AS intervals,
+  avg(days) AS avg_days, CAST(median(days) AS DOUBLE) AS median_days
+FROM gaps GROUP BY segment""")
+
+_WEB_CTE = f"""web AS (
+  SELECT DISTINCT trim(order_id, ' ') AS order_id, CAST(timezone('UTC', order_date::TIMESTAMPTZ) AS DATE) AS order_date, ship_date,
+    trim(ship_mode, ' ') AS ship_mode, trim(customer_id, ' ') AS customer_id, trim(product_id, ' ') AS product_id,
+    coalesce(CASE WHEN isfinite(quantity) THEN TRY_CAST(trunc(quantity) AS INTEGER) END, 0) AS quantity,
+    CASE WHEN isfinite(price) THEN price ELSE 0 END AS price,
+    CASE WHEN {_amount('discount')} BETWEEN 0 AND 1 THEN {_amount('discount')} + 0.0 ELSE 0.0 END AS discount,
+    CASE WHEN isfinite(profit) THEN profit ELSE 0 END AS profit, sales_channel, promotion_code, source_file, ingested_at
+  FROM web_orders_raw
+  WHERE {_PRESENT.format(c='order_id')} AND {_PRESENT.format(c='customer_id')} AND {_PRESENT.format(c='product_id')}),
+web_fact AS (
+  SELECT w.*, {_round2('w.profit')} AS rounded_profit, c.customer_name, c.country, p.category, p.sub_category
+  FROM web w JOIN customer_dim c USING (customer_id) JOIN product_dim p USING (product_id))"""
+
+WEB_ORDERS_REFRESH_SQL = "WITH " + _GOLD + ",\n" + _WEB_CTE + "\nSELECT * FROM web_fact"
+
+PROMOTION_PROFIT_BY_CHANNEL_SQL = "WITH " + _GOLD + ",\n" + _WEB_CTE + f"""
+SELECT lower(trim(sales_channel, ' ')) AS channel,
+  CASE WHEN discount = 0 THEN 'none' WHEN trim(promotion_code, ' ') <> '' THEN 'promotional' ELSE 'negotiated' END AS discount_kind,
+  count(*) AS lines, sum(price) AS total_price, {_money('sum(' + _cents('profit') + ')')} AS total_profit,
+  CASE WHEN sum(price) <> 0 THEN ({_money('sum(' + _cents('profit') + ')')}) / sum(price) END AS margin,
+  avg(CASE WHEN rounded_profit < 0 THEN 1.0 ELSE 0.0 END) AS loss_rate
+FROM web_fact GROUP BY 1, 2"""
+
+EXPECTED_SQL.update(
+    {
+        "profit_as_reported": PROFIT_AS_REPORTED_SQL,
+        "charged_vs_list_price": CHARGED_VS_LIST_PRICE_SQL,
+        "repeat_purchase_interval": REPEAT_PURCHASE_INTERVAL_SQL,
+        "web_orders_refresh": WEB_ORDERS_REFRESH_SQL,
+        "promotion_profit_by_channel": PROMOTION_PROFIT_BY_CHANNEL_SQL,
+    }
+)

@@ -11,17 +11,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions import cents, from_cents, round_money
+from salesmart.functions.dates import utc_date
 from salesmart.functions.numbers import money_sum
 from salesmart.operators.marts import with_order_year
 
 UTC_DAY_LAG = 7
 
 
-def utc_date(ts: Column) -> Column:
-    """Calendar date of a timestamp in UTC, whatever the session time zone."""
-    return F.to_date(F.to_utc_timestamp(ts, F.current_timezone()))
-
-
 def _dated(enriched: DataFrame) -> DataFrame:
     return with_order_year(enriched.filter(F.col("order_date").isNotNull()))
 

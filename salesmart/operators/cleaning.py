@@ -2,7 +2,8 @@
 
 Each cleaner is one projection (``withColumns``) plus one filter, so Catalyst collapses the whole
 chain into a single codegen stage over the scan. A table missing a column its cleaner needs
-fails naming the table and the columns; uncleaned data is never passed on.
+fails naming the table and the columns; uncleaned data is never passed on. Columns that a cleaner
+does not know pass through unchanged, before the loader's.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from salesmart.functions import (
     quantity_or_zero,
     trim_spaces,
 )
+from salesmart.functions.dates import utc_date
 from salesmart.functions.headers import with_normalized_headers
 
 # Sheet of the customer workbook that holds customer rows.
@@ -53,12 +55,17 @@ def present(c: Column) -> Column:
 
 
 def _passthrough(df: DataFrame, columns: list[str]) -> list[str]:
-    return [c for c in LOADER_COLUMNS if c in df.columns and c not in columns]
+    return [c for c in df.columns if c not in [*columns, *LOADER_COLUMNS]] + [c for c in LOADER_COLUMNS if c in df.columns]
 
 
 def _date_rule(df: DataFrame, name: str) -> Column:
-    if isinstance(df.schema[name].dataType, T.DateType):
+    dtype = df.schema[name].dataType
+    if isinstance(dtype, T.DateType):
         return F.col(name)
+    if isinstance(dtype, T.TimestampType):
+        return utc_date(F.col(name))
+    if isinstance(dtype, T.TimestampNTZType):
+        return F.to_date(name)
     return day_first_date(F.col(name))
 
 
@@ -104,7 +111,7 @@ def clean_customers(df: DataFrame, sheet: str = CUSTOMER_SHEET) -> DataFrame:
             "postal_code": postal_code_or_null(F.col("postal_code")),
         }
     )
-    return cleaned.select(*CUSTOMER_COLUMNS, *_passthrough(df, CUSTOMER_COLUMNS))
+    return cleaned.select(*CUSTOMER_COLUMNS, *_passthrough(df.drop("sheet"), CUSTOMER_COLUMNS))
 
 
 def drop_missing_required(df: DataFrame) -> DataFrame:
@@ -116,9 +123,10 @@ def drop_missing_required(df: DataFrame) -> DataFrame:
 def clean_orders(df: DataFrame) -> DataFrame:
     """Trim ids, parse dates and numbers with defaults, reset invalid discounts, require three ids.
 
-    There is no chronology check: ship dates before order dates and NULL dates stay.
+    There is no chronology check: ship dates before order dates and NULL dates stay. Exports without
+    a ``row_id`` are accepted and stay without one.
     """
-    require_columns(df, ORDER_COLUMNS, "orders")
+    require_columns(df, ORDER_COLUMNS[1:], "orders")
     rows = drop_missing_required(df)
     cleaned = rows.withColumns(
         {
@@ -129,10 +137,10 @@ def clean_orders(df: DataFrame) -> DataFrame:
             "price": amount_or_zero(F.col("price")),
             "discount": discount_or_zero(F.col("discount")),
             "profit": amount_or_zero(F.col("profit")),
-            "row_id": F.col("row_id").cast("bigint"),
+            **({"row_id": F.col("row_id").cast("bigint")} if "row_id" in df.columns else {}),
         }
     )
-    return cleaned.select(*ORDER_COLUMNS, *_passthrough(df, ORDER_COLUMNS))
+    return cleaned.select(*[c for c in ORDER_COLUMNS if c in df.columns], *_passthrough(df, ORDER_COLUMNS))
 
 
 def drop_duplicate_rows(df: DataFrame) -> DataFrame:

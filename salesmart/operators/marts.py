@@ -44,11 +44,13 @@ def enriched_orders(
 
     Both dimensions carry a ``state`` column, so each is narrowed to the columns the fact needs
     before joining; the scan then reads only those columns. ``extra_customer_columns`` (such as
-    region and segment) ride along in the same join, so no analysis joins the fact twice.
+    region and segment) ride along in the same join, so no analysis joins the fact twice. Order columns
+    beyond the usual ones are kept, unless they bear the name of a column that is added here.
     """
     cust = customers.select("customer_id", "customer_name", "country", *extra_customer_columns)
     prod = products.select("product_id", "category", "sub_category")
-    order_cols = [c for c in ENRICHED_COLUMNS[:13] if c in orders.columns]
+    others = [c for c in orders.columns if c not in [*ENRICHED_COLUMNS, "order_year", *extra_customer_columns]]
+    order_cols = [c for c in [*ENRICHED_COLUMNS[:11], *others, *ENRICHED_COLUMNS[11:13]] if c in orders.columns]
     joined = orders.select(*order_cols).join(cust, "customer_id", "inner").join(prod, "product_id", "inner")
     return joined.withColumn("rounded_profit", round_money(F.col("profit"))).select(
         *order_cols, "rounded_profit", "customer_name", "country", "category", "sub_category", *extra_customer_columns

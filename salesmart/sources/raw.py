@@ -15,9 +15,14 @@ RAW_TABLES = {
 }
 
 
+def _table(dataset: str) -> str:
+    """Datasets beyond the three exports, such as ``web_orders``, are stored as ``<dataset>_raw``."""
+    return RAW_TABLES.get(dataset, f"{dataset}_raw")
+
+
 def read_landed(spark: SparkSession, source_dir: str, dataset: str) -> DataFrame:
     """One landed raw table exactly as stored; a missing table fails naming dataset and path."""
-    path = f"{source_dir}/{RAW_TABLES[dataset]}.parquet"
+    path = f"{source_dir}/{_table(dataset)}.parquet"
     try:
         return spark.read.parquet(path)
     except AnalysisException as e:
@@ -28,7 +33,7 @@ def read_landed(spark: SparkSession, source_dir: str, dataset: str) -> DataFrame
 
 def read_raw(spark: SparkSession, source_dir: str, dataset: str) -> DataFrame:
     """One landed raw table under normalized headers."""
-    return with_normalized_headers(read_landed(spark, source_dir, dataset), RAW_TABLES[dataset])
+    return with_normalized_headers(read_landed(spark, source_dir, dataset), _table(dataset))
 
 
 def read_raw_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:

@@ -14,7 +14,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-RAW_TABLES = ["products_raw", "customers_raw", "order_lines_raw"]
+RAW_TABLES = ["products_raw", "customers_raw", "order_lines_raw", "web_orders_raw"]
 
 
 def data_dir(scale: str) -> str:
