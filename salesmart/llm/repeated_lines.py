@@ -43,12 +43,13 @@ class TwiceSeen:
     """The merged filter of hashes that perhaps occurred in two documents."""
 
     def __init__(self, rows: list[tuple[int, bytes]]):
-        self.bits = np.zeros(1 << BITS, dtype=bool)
+        self.bits = np.zeros((1 << BITS) // 8, dtype=np.uint8)  # packed, as each executor stores a copy
         for k, part in rows:
-            self.bits[k * SLICE : (k + 1) * SLICE] = np.unpackbits(np.frombuffer(part, np.uint8))
+            self.bits[k * SLICE // 8 : (k + 1) * SLICE // 8] = np.frombuffer(part, np.uint8)
 
     def __call__(self, hashes: np.ndarray) -> np.ndarray:
-        return self.bits[_bits(hashes)].all(axis=0)
+        at = _bits(hashes)
+        return (self.bits[at >> 3] >> (7 - (at & 7)).astype(np.uint8) & 1).astype(bool).all(axis=0)
 
 
 def twice_seen(documents: DataFrame, min_chars: int) -> TwiceSeen:
