@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,16 +23,29 @@ K1, B = 1.2, 0.75
 BLOCK = 16
 PART = 64
 INDEX_BYTES = 32 << 20
+STRONG = 0.85
+SPOKEN = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 
 
 def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
 
 
-def _word_lists(column) -> list[np.ndarray]:
-    data, bounds = arrays.text_bytes(column)
+def _words(column) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words in lower case, without the ASCII punctuation around them, and each text's bounds among them."""
+    data, bounds = arrays.text_bytes(pc.utf8_lower(column))
     starts, ends, bounds = arrays.words(data, bounds)
-    hashes = arrays.word_hashes(data, starts, ends, lower=True)
+    if len(starts):
+        spoken = np.flatnonzero(SPOKEN[data])
+        edged = np.flatnonzero(~(SPOKEN[data[starts]] & SPOKEN[data[ends - 1]]))
+        first, last = np.searchsorted(spoken, starts[edged]), np.searchsorted(spoken, ends[edged]) - 1
+        edged, first, last = (x[first <= last] for x in (edged, first, last))  # others are all punctuation and stay
+        starts[edged], ends[edged] = spoken[first], spoken[last] + 1
+    return arrays.word_hashes(data, starts, ends), bounds
+
+
+def _word_lists(column) -> list[np.ndarray]:
+    hashes, bounds = _words(column)
     return [hashes[a:b] for a, b in zip(bounds, bounds[1:], strict=False)]
 
 
@@ -40,8 +54,11 @@ class ItemIndex:
 
     def __init__(self, ids: list[int], questions: list[str], answers: list[str]):
         self.ids = ids
-        self.halves = [[_grams(x) for x in _word_lists(pa.array(texts, pa.string()))] for texts in (questions, answers)]
-        whole = _word_lists(pa.array([f"{q} {a}" for q, a in zip(questions, answers, strict=True)], pa.string()))
+        halves = [_word_lists(pa.array(texts, pa.string())) for texts in (questions, answers)]
+        self.halves = [[_grams(x) for x in half] for half in halves]
+        self.cuts = [len(x) for x in halves[0]]
+        self.texts = [_plain(f"{q} {a}") for q, a in zip(questions, answers, strict=True)]
+        self.words = whole = _word_lists(pa.array([f"{q} {a}" for q, a in zip(questions, answers, strict=True)], pa.string()))
         parts = [(i, x) for i, own in enumerate(whole) for x in np.array_split(own, max(1, -(-len(own) // PART))) if len(x)]
         self.items = np.array([i for i, _ in parts], dtype=np.int64)
         lengths = np.array([len(x) for _, x in parts], dtype=np.int64)
@@ -104,13 +121,39 @@ def _overlap(half: np.ndarray, words: np.ndarray, cache: dict) -> float:
     return max(np.isin(half, own).mean() for own in cache.values())
 
 
+def _plain(text: str) -> bytes:
+    return b" ".join(text.lower().encode().split())
+
+
+def _one_word_off(part: np.ndarray, words: np.ndarray) -> bool:
+    """Whether a text has these words in a row, or all but one of them in their places."""
+    if len(words) < len(part):
+        return False
+    return bool(((np.lib.stride_tricks.sliding_window_view(words, len(part)) == part).sum(axis=1) >= len(part) - 1).any())
+
+
+def _nearly_whole(index: ItemIndex, i: int, short: list[bool], words: np.ndarray, text: str, cache: dict) -> bool:
+    """Whether a text has nearly all of an item, of which the ``short`` halves lack too many word runs.
+
+    A changed word takes up to three runs with it, which can be all of a short half. So a half of two words or
+    more may differ in one, if it stands next to the other half. A single word must be there, but more
+    characters may be attached to the item's ends.
+    """
+    own, cut = index.words[i], index.cuts[i]
+    if _overlap(_grams(own), words, cache) < STRONG:
+        return False
+    parts = [(cut, own[: cut + 2]), (len(own) - cut, own[max(0, cut - 2) :])]
+    return all(size > 1 and _one_word_off(part, words) for (size, part), lacks in zip(parts, short, strict=True) if lacks) or index.texts[i] in _plain(text)
+
+
 def find_benchmark_items(documents: DataFrame, items: DataFrame, least_score: float = 0.6, least_overlap: float = 0.7) -> DataFrame:
     """Documents that hold benchmark items: ``doc_id``, ``item_id``, ``score``, ``question_overlap``, ``answer_overlap``.
 
     ``documents`` needs ``doc_id`` and ``text``; ``items`` needs ``item_id`` and ``text``. An item's last
     sentence is its answer and what stands before it its question; an item of one sentence is all
-    question. Both need ``least_overlap`` of their three-word runs in the document. White space and the
-    case of A-Z don't count. Null and empty texts match nothing.
+    question. Both need ``least_overlap`` of their three-word runs in the document; where nearly all of the
+    item is there, a short half may differ in a word (see :func:`_nearly_whole`). White space, case and ASCII
+    punctuation around words don't count. Null and empty texts match nothing.
 
     Items are indexed in groups of ``INDEX_BYTES`` of text at most (or one item), and each group's index goes
     over all documents once.
@@ -127,9 +170,7 @@ def find_benchmark_items(documents: DataFrame, items: DataFrame, least_score: fl
         def search(batches, index=index) -> Iterator[pa.RecordBatch]:
             own = index.value
             for piece in arrays.pieces(batches):
-                data, bounds = arrays.text_bytes(piece["text"])
-                starts, ends, bounds = arrays.words(data, bounds)
-                hashes = arrays.word_hashes(data, starts, ends, lower=True)
+                hashes, bounds = _words(piece["text"])
                 # Passages of two parts' length start at every part's length, so each holds some part whole.
                 counts = np.maximum(-(-np.diff(bounds) // PART) - 1, np.diff(bounds) > 0)
                 row = np.repeat(np.arange(len(piece)), counts)
@@ -141,8 +182,10 @@ def find_benchmark_items(documents: DataFrame, items: DataFrame, least_score: fl
                 out, caches = [], {}
                 for (r, i), s in best.items():
                     text = hashes[bounds[r] : bounds[r + 1]]
-                    overlaps = [_overlap(half[i], text, caches.setdefault(r, {})) for half in own.halves]
-                    if min(overlaps) >= least_overlap:
+                    cache = caches.setdefault(r, {})
+                    overlaps = [_overlap(half[i], text, cache) for half in own.halves]
+                    short = [x < least_overlap for x in overlaps]
+                    if not any(short) or _nearly_whole(own, i, short, text, piece["text"][r].as_py(), cache):
                         out.append((piece["doc_id"][r].as_py(), own.ids[i], s, *overlaps))
                 if out:
                     yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*out, strict=True), (pa.int64(), pa.int64(), *[pa.float64()] * 3), strict=True)], ["doc_id", "item_id", "score", "question_overlap", "answer_overlap"])

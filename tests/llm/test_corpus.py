@@ -162,6 +162,18 @@ def test_benchmark_items_are_found(spark):
     assert sorted((r["doc_id"], r["item_id"]) for r in found.collect()) == [*((i, i) for i in range(5)), (5, 32)]
 
 
+def test_benchmark_items_are_found_with_characters_attached(spark):
+    rng = random.Random(9)
+    text = lambda n, kind="q": " ".join(f"{kind}{rng.randrange(400)}" for _ in range(n))
+    items = [(i, f"{text(30)}. {text(n)}.") for i, n in enumerate([1, 2, 3, 5, 1, 4, 1, 2])] + [(8, text(30, "é"))]
+    around = [("***", "&&&"), ("(", "%%%"), ("", "$$$"), ("###", ")"), ("ab", "cd"), ("ab", "cd")]
+    docs = [(i, f"{text(70, 'own')} {a}{items[i][1]}{b} {text(90, 'own')}") for i, (a, b) in enumerate(around)]
+    docs += [(i, f"{text(70, 'own')} {items[i][1].split('.')[0]}. other words {text(90, 'own')}") for i in (6, 7)]  # questions without their answers
+    docs.append((8, items[8][1].upper()))
+    found = decontamination.find_benchmark_items(frame(spark, docs), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r["doc_id"], r["item_id"]) for r in found.collect()) == [(i, i) for i in (*range(6), 8)]
+
+
 def test_languages_are_learned(spark):
     rng, syllables = random.Random(7), {"one": ["tha", "ing", "wer"], "two": ["eau", "é", "que"]}
     docs = [(i, " ".join("".join(rng.choices(syllables[lang], k=3)) for _ in range(60)), lang) for i, lang in enumerate(["one", "two"] * 60)]
