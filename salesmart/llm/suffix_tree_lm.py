@@ -1,19 +1,21 @@
 """A language model that predicts each word from a probabilistic suffix tree.
 
-Symbols are words that make up at least ``LEAST_SHARE`` of the training tokens; all others are classed by their
-last three bytes, and classes below that share form one. The tree's contexts are runs of symbols with
-that share too. A context is kept if its next-symbol distribution diverges from that of the context
-without its oldest symbol, and is smoothed with it. A text is scored from the longest kept context
-before each token: the probability of the token's symbol, times the token's share of its symbol.
-
-Shares sum to one, so symbols and contexts of each length number ``1 / LEAST_SHARE`` at most, whatever
-the corpus: the tree is broadcast. Word counts grow with the corpus and stay distributed, by word.
+Symbols are words that occur ``LEAST`` times or more in training; all others are classed by their last three
+bytes. The tree's contexts are runs of up to ``DEPTH`` symbols that occur that often. A context is kept if
+it predicts what follows it better than the context without its oldest symbol does, each occurrence judged
+by the others, and is smoothed with that one. A text is scored from the longest kept context before each token.
+
+The tree grows with the corpus and stays distributed, as one table of log ratios. Each kept context has one for
+any next symbol, and a correction for each symbol seen after it; those of all kept contexts before a token add
+up to that of the longest one. So a text's score is a sum of look-ups, as are its word counts, and
+no task needs more of the tree than its bucket. Only entries that make up ``HOT_SHARE`` of all training tokens,
+whose number is bounded, are broadcast, so that no bucket gets a large share of all look-ups.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -23,12 +25,16 @@ from pyspark.sql import functions as F
 from salesmart.llm import arrays
 from salesmart.session import cut_lineage
 
-LEAST_SHARE = 5e-4
-DEPTH = 2
+LEAST = 20
+DEPTH = 4
 DIVERGENCE = 0.02
 SMOOTHING = 20.0
+HOT_SHARE = 5e-4
 PIECE = 1 << 22
 END = np.uint64(0xE4D0F7E87)
+CLASS, CONTEXT = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)
+MARK_BITS, SLICE_BITS = 26, 20
+ENTRIES = "bucket int, key binary, p binary, n binary, value binary"
 
 
 def tokens(piece: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -47,46 +53,6 @@ def tokens(piece: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return hashes, endings, bounds + np.arange(len(piece) + 1)
 
 
-@dataclass
-class SuffixTree:
-    """Symbols, contexts and their next-symbol distributions; everything here has a bounded size."""
-
-    total: int
-    distinct: int
-    words: np.ndarray  # hashes of frequent words, ascending; symbols 1, 2, ...
-    word_counts: np.ndarray
-    endings: np.ndarray  # frequent endings of other words, ascending; symbols after those; 0: all others
-    sizes: np.ndarray  # of each symbol: its tokens plus one for each of its words and one for an unknown word
-    contexts: list[np.ndarray] = None  # by length, codes of kept contexts, ascending
-    logs: np.ndarray = None  # log10 probability of each symbol, by state: none, then the contexts by length
-
-    @property
-    def symbols(self) -> int:
-        return 1 + len(self.words) + len(self.endings)
-
-    def symbols_of(self, hashes: np.ndarray, endings: np.ndarray) -> np.ndarray:
-        word, known = _find(self.words, hashes)
-        ending, classed = _find(self.endings, endings)
-        return np.where(known, 1 + word, np.where(classed, 1 + len(self.words) + ending, 0))
-
-    def codes(self, symbols: np.ndarray, bounds: np.ndarray, length: int) -> np.ndarray:
-        """The ``length`` symbols before each token as one number; -1 where the text has fewer."""
-        out = np.zeros(len(symbols), dtype=np.int64)
-        for k in range(length, 0, -1):
-            out[k:] = out[k:] * self.symbols + symbols[:-k]
-        place = np.arange(len(symbols)) - np.repeat(bounds[:-1], np.diff(bounds))
-        return np.where(place >= length, out, -1)
-
-    def score(self, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """log10 of each token's symbol after its longest kept context, and of one unit of that symbol's size."""
-        state, base = np.zeros(len(symbols), dtype=np.int64), 1
-        for length, kept in enumerate(self.contexts, 1):
-            at, known = _find(kept, self.codes(symbols, bounds, length))
-            state = np.where(known, base + at, state)
-            base += len(kept)
-        return self.logs[state, symbols] - np.log10(self.sizes)[symbols]
-
-
 def _find(table: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Places of values in an ascending table, and whether they are there."""
     if not len(table):
@@ -119,77 +85,164 @@ def word_counts(documents: DataFrame, buckets: int) -> DataFrame:
     return cut_lineage(counted.groupBy("bucket").applyInArrow(merge, "bucket int, word binary, ending binary, n binary"))
 
 
-def _symbols(counts: DataFrame) -> SuffixTree:
-    """Frequent words and endings, from the word counts."""
+def _marks(table: DataFrame, keys_of) -> np.ndarray:
+    """A bit for each cell that one of a table's keys falls in: what is not marked is not among them."""
 
-    def totals(batches) -> Iterator[pa.RecordBatch]:
+    def cells(batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            n = arrays.unpacked(batch["n"], np.int64)
-            yield pa.RecordBatch.from_pydict({"total": [int(n.sum())], "words": [len(n)]})
+            own = np.unique(keys_of(batch) >> np.uint64(64 - MARK_BITS)).astype(np.uint32)
+            yield arrays.packed((own >> SLICE_BITS).astype(np.int32), cell=own)
+
+    def merge(table: pa.Table) -> pa.Table:
+        bits = np.zeros(1 << SLICE_BITS, dtype=bool)
+        bits[arrays.unpacked(table["cell"], np.uint32) & ((1 << SLICE_BITS) - 1)] = True
+        return pa.table({"bucket": table["bucket"][:1], "bits": [np.packbits(bits).tobytes()]})
+
+    out = np.zeros((1 << (MARK_BITS - SLICE_BITS), 1 << (SLICE_BITS - 3)), dtype=np.uint8)
+    for row in table.mapInArrow(cells, "bucket int, cell binary").groupBy("bucket").applyInArrow(merge, "bucket int, bits binary").collect():
+        out[row["bucket"]] = np.frombuffer(row["bits"], np.uint8)
+    return out.ravel()
+
+
+def _marked(marks: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    at = (keys >> np.uint64(64 - MARK_BITS)).astype(np.int64)
+    return (marks[at >> 3] >> (7 - (at & 7)).astype(np.uint8) & 1).astype(bool)
+
+
+def _symbols(frequent: np.ndarray, hashes: np.ndarray, endings: np.ndarray) -> np.ndarray:
+    return np.where(_marked(frequent, hashes), hashes, arrays.mix(endings.astype(np.uint64) + CLASS))
+
+
+def _joined(older: np.ndarray, newer: np.ndarray) -> np.ndarray:
+    """Hashes of runs of symbols, from those of the runs without their last and without their first symbol."""
+    return arrays.mix(older * np.uint64(arrays.STEP) + newer)
+
+
+def _buckets(keys: np.ndarray, buckets: int) -> np.ndarray:
+    return (keys % np.uint64(buckets)).astype(np.int32)
+
+
+def _packed_entries(key: np.ndarray, p: np.ndarray, n: np.ndarray, value: np.ndarray, buckets: int) -> pa.Table:
+    p, n, value = (x.astype(np.float32) for x in (p, n, value))
+    return pa.Table.from_batches([arrays.packed(_buckets(key, buckets), key=key, p=p, n=n, value=value)])
+
+
+@dataclass
+class SuffixTree:
+    """Where the tree's entries are, and what every task needs of it; everything here has a bounded size."""
+
+    total: int
+    distinct: int
+    frequent: np.ndarray  # marks of words that are symbols
+    levels: list[DataFrame] = field(default_factory=list)  # entries by length of context
+    kept: list[np.ndarray] = field(default_factory=list)  # marks of kept contexts by length
 
-    total, distinct = counts.mapInArrow(totals, "total long, words long").agg(F.sum("total"), F.sum("words")).first()
-    total, distinct = total or 0, distinct or 0
-    least = max(1, LEAST_SHARE * total)
 
-    def shares(batches) -> Iterator[pa.RecordBatch]:
+def _first_level(counts: DataFrame, tree: SuffixTree, shared, buckets: int) -> DataFrame:
+    """Each symbol's share of all tokens, one more counted for each word."""
+
+    def classed(batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             word, ending, n = (arrays.unpacked(batch[c], kind) for c, kind in (("word", np.uint64), ("ending", np.uint32), ("n", np.int64)))
-            many = (n >= least) | (word == END)
-            own, tokens_, _ = _summed(ending[~many], n[~many])
-            words_ = np.bincount(np.searchsorted(own, ending[~many]), minlength=len(own))
-            kind = np.repeat([True, False], [many.sum(), len(own)])
-            key = np.concatenate([word[many].view(np.int64), own.astype(np.int64)])
-            yield pa.RecordBatch.from_arrays([pa.array(kind), pa.array(key), pa.array(np.concatenate([n[many], tokens_])), pa.array(np.concatenate([np.ones(many.sum(), np.int64), words_]))], ["word", "key", "n", "words"])
-
-    found = counts.mapInArrow(shares, "word boolean, key long, n long, words long").groupBy("word", "key").agg(F.sum("n").alias("n"), F.sum("words").alias("words"))
-    frequent = found.filter((F.col("n") >= least) | F.col("word")).collect()
-    words = sorted((np.int64(r["key"]).view(np.uint64), r["n"]) for r in frequent if r["word"])
-    endings = sorted((r["key"], r["n"] + r["words"] + 1) for r in frequent if not r["word"])
-    rest = total + distinct + 1 - sum(n + 1 for _, n in words) - sum(n - 1 for _, n in endings)
-    return SuffixTree(
-        total, distinct, np.array([w for w, _ in words], np.uint64), np.array([n for _, n in words], np.int64), np.array([e for e, _ in endings], np.uint32),
-        np.array([max(1, rest), *(n + 1 for _, n in words), *(n for _, n in endings)], float),
-    )
+            own, size, _ = _summed(_symbols(shared.value, word, ending), n + 1)
+            yield arrays.packed(_buckets(own, buckets), key=own, n=size)
+
+    def add_up(table: pa.Table) -> pa.Table:
+        own, size, _ = _summed(arrays.unpacked(table["key"], np.uint64), arrays.unpacked(table["n"], np.int64))
+        return _packed_entries(own, size / (total + distinct + 1.0), size, np.zeros(len(own)), buckets)
+
+    total, distinct = tree.total, tree.distinct
+    return cut_lineage(counts.mapInArrow(classed, "bucket int, key binary, n binary").groupBy("bucket").applyInArrow(add_up, ENTRIES))
+
+
+def _next_level(documents: DataFrame, shorter: DataFrame, shared, length: int, buckets: int) -> DataFrame:
+    """Contexts of ``length`` symbols with what follows them, from the entries of contexts one shorter.
+
+    An entry is a context with a next symbol, its probability ``p`` and count ``n``, or a kept context alone, without
+    ``p``. ``value`` is what it adds to the log10 probability of a token.
+    """
+    spark = documents.sparkSession
+
+    def often(batch) -> np.ndarray:
+        key, p, n = (arrays.unpacked(batch[c], kind) for c, kind in (("key", np.uint64), ("p", np.float32), ("n", np.float32)))
+        return key[(n >= LEAST) & ~np.isnan(p)]
 
+    contexts = spark.sparkContext.broadcast(_marks(shorter, often))
 
-def fit(documents: DataFrame, counts: DataFrame) -> SuffixTree:
+    def follow(batches) -> Iterator[pa.RecordBatch]:
+        for piece in arrays.pieces(batches, PIECE):
+            hashes, endings, bounds = tokens(piece)
+            runs = _symbols(shared.value, hashes, endings)
+            for _ in range(length - 1):
+                runs = _joined(runs[:-1], runs[1:])
+            at = np.flatnonzero(arrays.inside(bounds, length + 1))
+            at = at[_marked(contexts.value, runs[at])]
+            _, first, n = np.unique(_joined(runs[at], runs[at + 1]), return_index=True, return_counts=True)
+            order = np.argsort(runs[at[first]])  # equal values side by side take little room in a shuffle
+            at, n = at[first][order], n[order]
+            yield arrays.packed(_buckets(runs[at], buckets), context=runs[at], newer=runs[at + 1], n=n.astype(np.uint32))
+
+    def count(table: pa.Table) -> pa.Table:
+        context, newer = (arrays.unpacked(table[c], np.uint64) for c in ("context", "newer"))
+        _, n, first = _summed(_joined(context, newer), arrays.unpacked(table["n"], np.uint32))
+        order = np.argsort(newer[first])
+        context, newer, n = context[first][order], newer[first][order], n[order]
+        _, at = np.unique(context, return_inverse=True)
+        many = np.bincount(at, n)[at] >= LEAST if len(at) else np.zeros(0, dtype=bool)
+        return pa.Table.from_batches([arrays.packed(_buckets(newer[many], buckets), context=context[many], newer=newer[many], n=n[many])])
+
+    def ask(key, asked: pa.Table, known: pa.Table) -> pa.Table:
+        own, p = arrays.unpacked(known["key"], np.uint64), arrays.unpacked(known["p"], np.float32)
+        order = np.argsort(own)
+        context, newer, n = (arrays.unpacked(asked[c], kind) for c, kind in (("context", np.uint64), ("newer", np.uint64), ("n", np.int64)))
+        before = p[order][_find(own[order], newer)[0]] if len(newer) else np.zeros(0, np.float32)
+        order = np.argsort(context)
+        context, newer, n, before = context[order], newer[order], n[order], before[order]
+        return pa.Table.from_batches([arrays.packed(_buckets(context, buckets), context=context, newer=newer, n=n, before=before)])
+
+    def grow(table: pa.Table) -> pa.Table:
+        context, newer, n, before = (arrays.unpacked(table[c], kind) for c, kind in (("context", np.uint64), ("newer", np.uint64), ("n", np.int64), ("before", np.float32)))
+        before = before.astype(np.float64)
+        own, at, kinds = np.unique(context, return_inverse=True, return_counts=True)
+        size, unseen = np.bincount(at, n, len(own)), SMOOTHING + kinds  # the more kinds of symbols follow, the likelier is another
+        p = (n + unseen[at] * before) / (size + unseen)[at]
+        left = unseen[at] - (n == 1)
+        others = (n - 1 + left * before) / (size[at] - 1 + left)  # the probability by all other occurrences
+        kept = np.bincount(at, n * np.log2(others / before), len(own)) >= DIVERGENCE * size
+        any_next = np.log10(unseen / (size + unseen))
+        value = np.where(kept[at], np.log10(p / before) - any_next[at], 0.0)
+        key = np.concatenate([_joined(context, newer), arrays.mix(own[kept] + CONTEXT)])
+        p = np.concatenate([np.where(kept[at], p, before), np.full(kept.sum(), np.nan)])
+        return _packed_entries(key, p, np.concatenate([n, size[kept]]), np.concatenate([value, any_next[kept]]), buckets)
+
+    followed = documents.select("text").mapInArrow(follow, "bucket int, context binary, newer binary, n binary")
+    counted = followed.groupBy("bucket").applyInArrow(count, "bucket int, context binary, newer binary, n binary")
+    asked = counted.groupBy("bucket").cogroup(shorter.groupBy("bucket")).applyInArrow(ask, "bucket int, context binary, newer binary, n binary, before binary")
+    return cut_lineage(asked.groupBy("bucket").applyInArrow(grow, ENTRIES))
+
+
+def fit(documents: DataFrame, counts: DataFrame, buckets: int) -> SuffixTree:
     """Grow the tree, one length of contexts after the other, from the training texts and their word counts."""
-    tree, spark = _symbols(counts), documents.sparkSession
-    size, least = tree.symbols, max(1.0, LEAST_SHARE * tree.total)
-    base = tree.sizes / tree.sizes.sum()
-    tree.contexts, states, parents = [], [base], {0: base}
-    candidates = np.arange(size, dtype=np.int64)
+
+    def totals(batches) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n = arrays.unpacked(batch["n"], np.int64)
+            yield pa.RecordBatch.from_pydict({"total": [int(n.sum())], "words": [len(n)]})
+
+    def often(batch) -> np.ndarray:
+        return arrays.unpacked(batch["word"], np.uint64)[arrays.unpacked(batch["n"], np.int64) >= LEAST]
+
+    def alone(batch) -> np.ndarray:
+        return arrays.unpacked(batch["key"], np.uint64)[np.isnan(arrays.unpacked(batch["p"], np.float32))]
+
+    total, distinct = counts.mapInArrow(totals, "total long, words long").agg(F.sum("total"), F.sum("words")).first()
+    tree = SuffixTree(total or 0, distinct or 0, _marks(counts, often))
+    shared = documents.sparkSession.sparkContext.broadcast(tree.frequent)
+    level = _first_level(counts, tree, shared, buckets)
     for length in range(1, DEPTH + 1):
-        shared = spark.sparkContext.broadcast((tree, candidates))
-
-        def follow(batches, length=length, shared=shared) -> Iterator[pa.RecordBatch]:
-            tree, candidates = shared.value
-            for piece in arrays.pieces(batches, PIECE):
-                hashes, endings, bounds = tokens(piece)
-                symbols = tree.symbols_of(hashes, endings)
-                at, known = _find(candidates, tree.codes(symbols, bounds, length))
-                own, n = np.unique(at[known] * tree.symbols + symbols[known], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(own), pa.array(n)], ["code", "n"])
-
-        followed = documents.select("text").mapInArrow(follow, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
-        table = np.zeros((len(candidates), size))
-        followed = followed.toArrow()
-        table.flat[followed["code"].to_numpy()] = followed["n"].to_numpy()
-        kept, inner = [], {}
-        for at in np.flatnonzero(table.sum(axis=1) >= least):
-            context = int(candidates[at])
-            parent = parents.get(context % size ** (length - 1), base)
-            n = table[at].sum()
-            unseen = SMOOTHING + (table[at] > 0).sum()  # the more kinds of symbols follow, the likelier is another
-            smooth = (table[at] + unseen * parent) / (n + unseen)
-            inner[context] = smooth
-            if (smooth * np.log2(smooth / parent)).sum() >= DIVERGENCE:
-                kept.append(context)
-                states.append(smooth)
-        tree.contexts.append(np.array(kept, dtype=np.int64))
-        rows, nexts = np.nonzero(table >= least)
-        candidates, parents = np.sort(candidates[rows] * size + nexts), inner
-    tree.logs = np.log10(np.stack(states)).astype(np.float64)
+        level = _next_level(documents, level, shared, length, buckets)
+        tree.levels.append(level)
+        tree.kept.append(_marks(level, alone))
     return tree
 
 
@@ -200,69 +253,112 @@ def score(documents: DataFrame, tree: SuffixTree, counts: DataFrame, buckets: in
     ``n_known`` (tokens seen in training), ``train_tokens``, ``base_score`` (log10 probability by word
     counts alone, one added to each) and ``score`` (log10 probability by the suffix tree).
     """
-    model = documents.sparkSession.sparkContext.broadcast(tree)
+    spark, hot = documents.sparkSession, max(1.0, HOT_SHARE * tree.total)
     rows = documents.select(F.xxhash64("doc_id", "text").alias("row_key"), "doc_id", "held_out", "text")
 
+    def of_words(batches) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n = arrays.unpacked(batch["n"], np.int64)
+            yield pa.RecordBatch.from_arrays([batch["bucket"], batch["word"], *(pa.array([x.tobytes()], pa.binary()) for x in (n, np.log10(n + 1.0), np.ones(len(n), np.uint8)))], names)
+
+    def of_contexts(batches) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            key, n, value = (arrays.unpacked(batch[c], kind) for c, kind in (("key", np.uint64), ("n", np.float32), ("value", np.float32)))
+            some = value != 0
+            yield arrays.packed(_buckets(key[some], buckets), key=key[some], n=n[some].astype(np.int64), value=value[some].astype(np.float64), word=np.zeros(some.sum(), np.uint8))
+
+    def hottest(batches) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            key, n, value, word = _entries(batch)
+            many = n >= hot
+            yield pa.RecordBatch.from_arrays([pa.array(x[many]) for x in (key.view(np.int64), value, word.astype(bool))], ["key", "value", "word"])
+
+    names = ["bucket", "key", "n", "value", "word"]
+    schema = "bucket int, key binary, n binary, value binary, word binary"
+    single = counts.select("bucket", "word", "n").mapInArrow(lambda batches: of_words(b.slice(i, 1) for b in batches for i in range(len(b))), schema)
+    entries = single
+    for level in tree.levels:
+        entries = entries.unionByName(level.mapInArrow(of_contexts, schema))
+    found = entries.mapInArrow(hottest, "key long, value double, word boolean").toArrow()
+    key = found["key"].to_numpy().view(np.uint64)
+    order = np.argsort(key)
+    model = spark.sparkContext.broadcast((tree.frequent, tree.kept, key[order], found["value"].to_numpy()[order], found["word"].to_numpy()[order]))
+
+    def keys(piece: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All that is looked up for some texts, the text of each, and the texts' bounds among their tokens."""
+        frequent, kept, *_ = model.value
+        hashes, endings, bounds = tokens(piece)
+        row, runs = np.repeat(np.arange(len(piece), dtype=np.int64), np.diff(bounds)), _symbols(frequent, hashes, endings)
+        out, texts = [hashes], [row]
+        for length, marks in enumerate(kept, 1):
+            longer, context = _joined(runs[:-1], runs[1:]), arrays.mix(runs + CONTEXT)
+            at = np.flatnonzero(arrays.inside(bounds, length + 1))
+            at = at[_marked(marks, context[at])]
+            out += [context[at], longer[at]]
+            texts += [row[at]] * 2
+            runs = longer
+        return np.concatenate(out), np.concatenate(texts), bounds
+
     def local(batches) -> Iterator[pa.RecordBatch]:
-        """What the tree knows: symbols after contexts, and the counts of frequent words."""
-        tree = model.value
+        """Sums over the hottest entries."""
+        _, _, own, value, word = model.value
         for piece in arrays.pieces(batches, PIECE):
-            hashes, endings, bounds = tokens(piece)
-            at, known = _find(tree.words, hashes)
-            found = np.where(known, np.log10(tree.word_counts[at] + 1.0) if len(tree.words) else 0.0, 0.0)
-            parts = (tree.score(tree.symbols_of(hashes, endings), bounds), found, known)
-            sums = [np.add.reduceat(x.astype(float), bounds[:-1]) if len(piece) else np.zeros(0) for x in parts]
+            looked, row, bounds = keys(piece)
+            at, known = _find(own, looked)
+            at, row = at[known], row[known]
+            sums = [np.bincount(row, x, len(piece)).astype(float) for x in (value[at] * ~word[at], value[at] * word[at], word[at])]
             yield pa.RecordBatch.from_arrays([*[piece[c] for c in ("row_key", "doc_id", "held_out")], pa.array(np.diff(bounds)), *map(pa.array, sums)], ["row_key", "doc_id", "held_out", "n_tokens", "tree", "logs", "known"])
 
     def others(batches) -> Iterator[pa.RecordBatch]:
-        """All other words, by bucket: each distinct word once, with the texts that have it."""
-        tree = model.value
+        """All other entries, by bucket: each once, with the texts that have it."""
         for piece in arrays.pieces(batches, PIECE):
-            hashes, _, bounds = tokens(piece)
-            row = np.repeat(np.arange(len(piece), dtype=np.int64), np.diff(bounds))
-            rare = ~_find(tree.words, hashes)[1]
-            hashes, row = hashes[rare], row[rare]
-            order, first, size = arrays.groups(hashes)
-            own = hashes[order[first]]
+            looked, row, _ = keys(piece)
+            rare = ~_find(model.value[2], looked)[1]
+            looked, row = looked[rare], row[rare]
+            order, first, size = arrays.groups(looked)
+            own = looked[order[first]]
             yield arrays.packed(
-                (own % np.uint64(buckets)).astype(np.int32), word=own, texts=size.astype(np.uint32), runs={"text": _items(row[order].astype(np.uint32), first, size)},
+                _buckets(own, buckets), key=own, texts=size.astype(np.uint32), runs={"text": _items(row[order].astype(np.uint32), first, size)},
             ).append_column("keys", pa.array([piece["row_key"].to_numpy().tobytes()] * len(np.unique(own % np.uint64(buckets))), pa.binary()))
 
-    def look_up(table_key, words: pa.Table, known: pa.Table) -> pa.Table:
-        own, n = (arrays.unpacked(known[c], kind) for c, kind in (("word", np.uint64), ("n", np.int64)))
-        keys, logs, seen = [], [], []
-        for i in range(len(words)):
-            word, size, text, key = (np.frombuffer(words[c][i].as_py(), kind) for c, kind in (("word", np.uint64), ("texts", np.uint32), ("text", np.uint32), ("keys", np.int64)))
-            at, found = _find(own, word)
-            value = np.where(found, np.log10(n[at] + 1.0) if len(n) else 0.0, 0.0)
-            logs.append(np.bincount(text, np.repeat(value, size), len(key)))
-            seen.append(np.bincount(text, np.repeat(found, size), len(key)))
-            keys.append(key)
-        keys, logs, seen = (np.concatenate(x) if x else np.zeros(0) for x in (keys, logs, seen))
-        kept = seen > 0
-        keys = keys[kept].astype(np.int64)
-        # Each text's parts come from many buckets of words; they travel packed, by bucket of texts.
-        return pa.Table.from_batches([arrays.packed((keys.view(np.uint64) % np.uint64(buckets)).astype(np.int32), row_key=keys, logs=logs[kept], known=seen[kept])])
+    def look_up(table_key, asked: pa.Table, known: pa.Table) -> pa.Table:
+        own, _, values, words = _entries(known)
+        order = np.argsort(own)
+        own, values, words = own[order], values[order], words[order]
+        parts = []
+        for i in range(len(asked)):
+            looked, size, text, key = (np.frombuffer(asked[c][i].as_py(), kind) for c, kind in (("key", np.uint64), ("texts", np.uint32), ("text", np.uint32), ("keys", np.int64)))
+            at, found = _find(own, looked)
+            value, word = (np.where(found, x[at], 0) if len(own) else np.zeros(len(looked)) for x in (values, words))
+            sums = [np.bincount(text, np.repeat(x, size), len(key)) for x in (value * (word == 0), value * word, word)]
+            some = np.bincount(text, np.repeat(found, size), len(key)) > 0
+            parts.append([key[some], *(x[some] for x in sums)])
+        keys, *sums = (np.concatenate(x) for x in zip(*parts, strict=True)) if parts else [np.zeros(0, np.int64), *[np.zeros(0)] * 3]
+        # Each text's parts come from many buckets of entries; they travel packed, by bucket of texts.
+        return pa.Table.from_batches([arrays.packed(_buckets(keys.view(np.uint64), buckets), row_key=keys, **dict(zip(("tree", "logs", "known"), sums, strict=True)))])
 
     def add_up(table: pa.Table) -> pa.Table:
         keys, at = np.unique(arrays.unpacked(table["row_key"], np.int64), return_inverse=True)
-        logs, known = (np.bincount(at, arrays.unpacked(table[c], np.float64), len(keys)) for c in ("logs", "known"))
-        return pa.table({"row_key": keys, "logs": logs, "known": known})
+        return pa.table({"row_key": keys, **{c: np.bincount(at, arrays.unpacked(table[c], np.float64), len(keys)) for c in ("tree", "logs", "known")}})
 
-    sent = rows.select("row_key", "text").mapInArrow(others, "bucket int, word binary, texts binary, text binary, keys binary")
-    looked = sent.groupBy("bucket").cogroup(counts.groupBy("bucket")).applyInArrow(look_up, "bucket int, row_key binary, logs binary, known binary")
-    looked = looked.groupBy("bucket").applyInArrow(add_up, "row_key long, logs double, known double")
+    sent = rows.select("row_key", "text").mapInArrow(others, "bucket int, key binary, texts binary, text binary, keys binary")
+    looked = sent.groupBy("bucket").cogroup(entries.groupBy("bucket")).applyInArrow(look_up, "bucket int, row_key binary, tree binary, logs binary, known binary")
+    looked = looked.groupBy("bucket").applyInArrow(add_up, "row_key long, tree double, logs double, known double")
     first = rows.mapInArrow(local, "row_key long, doc_id long, held_out boolean, n_tokens long, tree double, logs double, known double")
     every = first.withColumn("own", F.lit(1)).unionByName(looked, allowMissingColumns=True)
-    whole = every.groupBy("row_key").agg(F.max("doc_id").alias("doc_id"), F.max("held_out").alias("held_out"), F.max("n_tokens").alias("n_tokens"), F.max("tree").alias("tree"), F.sum("logs").alias("logs"), F.sum("known").alias("known"), F.sum("own").alias("copies"))
+    whole = every.groupBy("row_key").agg(F.max("doc_id").alias("doc_id"), F.max("held_out").alias("held_out"), F.max("n_tokens").alias("n_tokens"), *[F.sum(c).alias(c) for c in ("tree", "logs", "known")], F.sum("own").alias("copies"))
     # Repeated rows share a key and have summed theirs.
-    logs, base = F.col("logs") / F.col("copies"), float(np.log10(tree.total + tree.distinct + 1.0))
+    base = F.col("logs") / F.col("copies") - F.col("n_tokens") * float(np.log10(tree.total + tree.distinct + 1.0))
     return whole.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(
         "doc_id", "held_out", "n_tokens", F.round(F.col("known") / F.col("copies")).cast("long").alias("n_known"), F.lit(tree.total).cast("long").alias("train_tokens"),
-        (logs - F.col("n_tokens") * base).alias("base_score"), (F.col("tree") + logs).alias("score"),
+        base.alias("base_score"), (base + F.col("tree") / F.col("copies")).alias("score"),
     )
 
 
+def _entries(batch) -> tuple[np.ndarray, ...]:
+    return tuple(arrays.unpacked(batch[c], kind) for c, kind in (("key", np.uint64), ("n", np.int64), ("value", np.float64), ("word", np.uint8)))
+
+
 def _items(values: np.ndarray, first: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Runs of 32-bit values as runs of bytes."""
     return values.view(np.uint8), first * 4, size * 4
@@ -273,4 +369,4 @@ def score_documents(documents: DataFrame) -> DataFrame:
     buckets = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     training = documents.filter(~F.col("held_out"))
     counts = word_counts(training, buckets)
-    return score(documents, fit(training, counts), counts, buckets)
+    return score(documents, fit(training, counts, buckets), counts, buckets)

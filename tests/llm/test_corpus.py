@@ -200,6 +200,20 @@ def test_suffix_tree_scores(spark):
     assert all(found[i]["score"] > found[i]["base_score"] for i in range(0, 80, 4))  # each text keeps to one of two sets of words
 
 
+def test_suffix_tree_learns_rare_and_long_contexts(spark):
+    """In made-up texts, the word after three others depends on all three, and each such run is rare."""
+    rng = random.Random(11)
+    runs = [(a, b, c) for a in range(3) for b in range(3) for c in range(3)]
+    after = {run: f"next{k}" for k, run in enumerate(rng.sample(runs, len(runs)))}
+    noise = lambda: " ".join(f"n{rng.randrange(3000)}" for _ in range(1500))
+    told = lambda run: " ".join(f"{kind}{x}" for kind, x in zip("abc", run, strict=True))
+    docs = [(i, f"{told(run)} {after[run]} {noise()}") for i, run in enumerate(runs * 30)]
+    tests = [(10_000 + i, f"{told(run)} {after[run]}") for i, run in enumerate(runs)] + [(20_000 + i, f"{told(run)} {after[runs[i - 1]]}") for i, run in enumerate(runs)]
+    df = frame(spark, docs + tests).withColumn("held_out", F.col("doc_id") >= 10_000)
+    found = {r["doc_id"]: r["score"] for r in suffix_tree_lm.score_documents(df).filter("held_out").collect()}
+    assert all(found[10_000 + i] > found[20_000 + i] + 1 for i in range(len(runs)))
+
+
 def test_empty_tables(spark):
     none = frame(spark, [])
     assert repeated_passages.remove_repeated_passages(none).count() == 0
