@@ -130,7 +130,7 @@ def overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     common = np.intersect1d(*own)
     at = [np.searchsorted(common, x) for x in own]
     known = [common[np.minimum(i, len(common) - 1)] == x if len(common) else np.zeros(len(x), dtype=bool) for i, x in zip(at, own, strict=True)]
-    total = np.zeros((len(left), len(right)), dtype=np.float32)
+    total = np.zeros((len(left), len(right)), dtype=np.int64)
     for first in range(0, len(common), COLUMNS):
         parts = []
         for sets, i, k, row in zip((left, right), at, known, ends, strict=True):
@@ -138,7 +138,7 @@ def overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
             part = np.zeros((len(sets), COLUMNS), dtype=np.float32)
             part[row[k], i[k] - first] = 1
             parts.append(part)
-        total += parts[0] @ parts[1].T
+        total += (parts[0] @ parts[1].T).astype(np.int64)
     return total
 
 

@@ -138,6 +138,12 @@ def test_overlaps_sum_over_fragments(monkeypatch):
     assert similar_documents.overlaps(sets, sets).tolist() == [[7, 3, 0], [3, 4, 0], [0, 0, 1]]
 
 
+def test_large_overlaps_compare_exactly():
+    shared = np.arange(90_729)  # 85 % of the union of both sets
+    left, right = (np.concatenate([shared, np.arange(n) + start]) for n, start in ((8_005, 100_000), (8_006, 200_000)))
+    assert (185 * similar_documents.overlaps([left], [right]) >= 85 * np.array([[len(left) + len(right)]])).all()
+
+
 def test_similar_vectors(spark):
     rng = np.random.default_rng(4)
     base = rng.normal(size=(12, 16))
