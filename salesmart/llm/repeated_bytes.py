@@ -3,8 +3,9 @@
 A string of ``length`` bytes that repeats has the same least-hashed run of bytes inside it wherever
 it occurs. Stretches of text whose run may repeat are shuffled by that run's hash, so all copies of
 a string meet in one bucket. There, a suffix array of the stretches, sorted to ``length`` bytes,
-puts equal strings side by side, and the previous smaller document in that order is the earlier
-match of each suffix: its longest previous factor reaches ``length`` exactly if the two are equal.
+puts equal strings side by side, and a string is removed if the first of its equals, in order of
+document, is in an earlier one. How much longer a match is need not be known: longer matches are
+covered by those of all their strings of ``length`` bytes.
 """
 
 from __future__ import annotations
