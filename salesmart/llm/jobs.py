@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import decontamination, language_id, piece_tokens, repeated_bytes, repeated_lines, repeated_passages, similar_documents, similar_vectors, suffix_tree_lm, token_files
+from salesmart.llm import decontamination, language_id, piece_tokens, repeated_bytes, repeated_lines, repeated_passages, sequence_packing, similar_documents, similar_vectors, suffix_tree_lm, token_files
 from salesmart.session import checkpoint_dir
 
 
@@ -78,3 +78,10 @@ def document_groups(spark: SparkSession, folder: str) -> DataFrame:
 def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark items that documents hold, with their scores."""
     return decontamination.find_benchmark_items(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def packed_sequences(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Every text's tokens in sequences of 2,048, each piece with its place and a checksum of its ids."""
+    path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = sequence_packing.pack_examples(documents(spark, folder), path, end_id=1)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
