@@ -17,15 +17,16 @@ import pyarrow.compute as pc
 
 from salesmart.llm import arrays
 
-REMEMBERED_BYTES = 1 << 27
+REMEMBERED_BYTES = 1 << 28
 ENTRY_BYTES = 150
 TEXT_BYTES = 1 << 22
+TOGETHER = 50
 
 
 class WordIds:
-    """Ids of words by ``encode``, which takes a list of words and returns a list of ids for each."""
+    """Ids of words by ``encode``, which takes a list of words and returns all ids, end to end, and how many each has."""
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], limit: int = REMEMBERED_BYTES):
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], limit: int = REMEMBERED_BYTES):
         self.encode, self.limit = encode, limit
         self.forget()
 
@@ -34,10 +35,8 @@ class WordIds:
         self.ids, self.bounds = np.zeros(1 << 16, dtype=np.uint32), np.zeros(1 << 12, dtype=np.int64)
 
     def _learn(self, words: list[str]) -> None:
-        coded = self.encode(words)
-        sizes = np.fromiter(map(len, coded), np.int64, len(coded))
+        ids, sizes = self.encode(words)
         known, used = len(self.places), int(self.bounds[len(self.places)])
-        ids = np.fromiter((x for own in coded for x in own), np.uint32, int(sizes.sum()))
         while used + len(ids) > len(self.ids):
             self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
         while known + len(words) >= len(self.bounds):
@@ -54,8 +53,9 @@ class WordIds:
         if self.bytes > self.limit:
             self.forget()
         new = [x for x in distinct if x not in self.places]
-        if new:
-            self._learn(new)
+        for own in ([x for x in new if x.isalnum()], [x for x in new if not x.isalnum()]):
+            if own:
+                self._learn(own)
         places = np.fromiter(map(self.places.__getitem__, distinct), np.int64, len(distinct))
         places = places[coded.indices.to_numpy(zero_copy_only=False)]
         starts = self.bounds[places]
@@ -63,6 +63,51 @@ class WordIds:
         return arrays.joined(self.ids, starts, sizes), sizes
 
 
+def _classes() -> np.ndarray:
+    """Each byte's class: 0 white space, 1 letter, 2 digit, 3 other ASCII, 4 apostrophe, 5 bar, 6 beyond ASCII."""
+    classes = np.full(256, 6, dtype=np.uint8)
+    classes[:128] = 3
+    for which, own in enumerate((b" \t\n\v\f\r", b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789")):
+        classes[list(own)] = which
+    classes[ord("'")], classes[ord("|")] = 4, 5
+    return classes
+
+
+CLASSES = _classes()
+# Whether a word ends between two classes. Marks beyond ASCII can change what stands before them, an
+# apostrophe can belong to the letters after it, and a bar to the name of a special token.
+ENDS = np.zeros((7, 7), dtype=bool)
+for before, after in [(1, 2), (1, 3), (1, 4), (2, 1), (2, 2), (2, 3), (2, 4), (3, 1), (3, 2)]:
+    ENDS[before, after] = True
+ENDS[0, 1:] = True
+SPECIAL = r"(?i)<\|(start|end)oftext\|>"
+
+
+def cut_texts(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All words of the texts, and the bounds of each text among them.
+
+    Letters, single digits and other characters stand apart, as in the tokenizer's own pattern. Letters are lower
+    case unless a mark follows, so that a word is looked up in few forms.
+    """
+    data, bounds = arrays.text_bytes(texts)
+    classes = np.take(CLASSES, data)
+    solid = classes > 0
+    begins = solid.copy()
+    begins[1:] &= np.take(ENDS.ravel(), classes[:-1] * np.uint8(7) + classes[1:])
+    inner = bounds[1:-1]
+    inner = inner[inner < len(data)]
+    begins[inner] = solid[inner]
+    if not pc.any(pc.match_substring_regex(texts, SPECIAL)).as_py():
+        upper = (data - np.uint8(65)) < 26
+        upper[:-1] &= data[1:] < 128
+        data = data | (upper.view(np.uint8) << np.uint8(5))
+    own = np.cumsum(solid)
+    starts = np.flatnonzero(begins)
+    offsets = np.append(own[starts] - 1, own[-1] if len(own) else 0).astype(np.int64)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data[solid])]
+    return pa.Array.from_buffers(pa.large_string(), len(starts), buffers), np.searchsorted(starts, bounds)
+
+
 def _parts(text: str, size: int) -> list[str]:
     """A long text cut at white space into parts of some ``size`` characters."""
     parts, at = [], 0
@@ -76,14 +121,39 @@ def _parts(text: str, size: int) -> list[str]:
 
 
 class TextIds:
-    """Ids of whole texts, for a tokenizer file of the ``tokenizers`` library that drops white space."""
+    """Ids of whole texts, for a tokenizer file of the ``tokenizers`` library that lowers case, drops white space
+    and splits texts into contractions, runs of letters, single digits and runs of other characters."""
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
-        tokenizer = Tokenizer.from_file(path)
-        self.words = WordIds(lambda words: [x.ids for x in tokenizer.encode_batch_fast(words, add_special_tokens=False)])
+        self.tokenizer = Tokenizer.from_file(path)
+        vocabulary = self.tokenizer.get_vocab()
+        self.last = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.last[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self.words = WordIds(self._encode)
+
+    def _encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Letters and digits go through the tokenizer many words at once, told apart by the tokens that end a word."""
+        if words[0].isalnum():
+            ids, sizes = [], []
+            parts = [words[i : i + TOGETHER] for i in range(0, len(words), TOGETHER)]
+            for part, found in zip(parts, self.tokenizer.encode_batch_fast([" ".join(x) for x in parts], add_special_tokens=False), strict=True):
+                own = np.array(found.ids, dtype=np.uint32)
+                ends = np.flatnonzero(self.last[own]) + 1
+                if len(ends) != len(part):  # Some letters turned out to be several words to the tokenizer.
+                    own, each = self._encode_each(part)
+                    ends = np.cumsum(each)
+                ids.append(own)
+                sizes.append(np.diff(ends, prepend=0))
+            return np.concatenate(ids), np.concatenate(sizes)
+        return self._encode_each(words)
+
+    def _encode_each(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = [x.ids for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        return np.fromiter((x for own in found for x in own), np.uint32, int(sizes.sum())), sizes
 
     def of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and the bounds of each text; null counts as empty."""
@@ -93,9 +163,9 @@ class TextIds:
         return self._of(texts)
 
     def _of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        cut = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
-        ids, sizes = self.words.of(cut.flatten())
-        return ids, np.concatenate([[0], np.cumsum(sizes)])[cut.offsets.to_numpy()]
+        words, bounds = cut_texts(texts)
+        ids, sizes = self.words.of(words)
+        return ids, np.concatenate([[0], np.cumsum(sizes)])[bounds]
 
 
 @lru_cache(maxsize=2)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections import defaultdict
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -16,13 +17,18 @@ from salesmart.llm.sequence_packing import Packer, pack_examples
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 # Made-up texts with special tokens, contractions, marks that compose, and white space of many kinds.
-ODD = ["", " ", "a", "Don't  STOP now", "é ́x", "<|endoftext|> x<|startoftext|>y", "ΑΣ ΟΔΟΣ.", "a b\u0085c", "漢字かな" * 30, "\x1c\x1d1234 5'll\n\n\tq", "İstanbul ퟿", "x" * 500]
+ODD = ["", " ", "a", "Don't  STOP now", "é ́x", "<|endoftext|> x<|startoftext|>y", "ΑΣ ΟΔΟΣ.", "a b\u0085c", "漢字かな" * 30, "\x1c\x1d1234 5'll\n\n\tq", "İstanbul ퟿", "x" * 500, "J\u030cj\u030c I\u0307 =\u0338x W\u030a", "it'S 4's!'s ''t a|b <|ENDOFTEXT|>", "B2b--c3,4;é5É6", "<|startoftext|>Ab"]
 
 
-def library_ids(texts: list[str]) -> list[list[int]]:
+@lru_cache
+def library():
     from tokenizers import Tokenizer
 
-    return [x.ids for x in Tokenizer.from_file(MODEL).encode_batch(texts, add_special_tokens=False)]
+    return Tokenizer.from_file(MODEL)
+
+
+def library_ids(texts: list[str]) -> list[list[int]]:
+    return [x.ids for x in library().encode_batch(texts, add_special_tokens=False)]
 
 
 def coded(texts, coder=None) -> list[list[int]]:
@@ -41,8 +47,8 @@ def test_ids_as_the_library_gives_them(monkeypatch):
     assert coded([long]) == library_ids([long])
 
 
-@settings(max_examples=60, deadline=None)
-@given(st.lists(st.text(alphabet=st.characters(exclude_categories=["Cs"]), max_size=40), min_size=1, max_size=5))
+@settings(max_examples=500, deadline=None)
+@given(st.lists(st.text(alphabet=st.one_of(st.characters(exclude_categories=["Cs"]), st.sampled_from("aBtS'|.,<>19 \n\u030c\u0307é")), max_size=40), min_size=1, max_size=5))
 def test_ids_of_any_text(texts):
     coder = word_ids.text_ids(MODEL)
     assert coded(texts, coder) == library_ids(texts)
