@@ -2,13 +2,12 @@
 
 Each job takes ``(spark, source_dir)``, where ``source_dir`` holds ``products_raw``,
 ``customers_raw`` and ``order_lines_raw`` as Parquet, and returns a lazy DataFrame.
-Jobs that store tables take their storage root from the session (see ``salesmart.sources.tables``).
+Jobs that store tables keep them in a folder and databases of their own beneath the session's storage root, unless
+the caller names others (``house``); a rerun replaces them.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,8 +29,7 @@ from salesmart.operators import analytics, cleaning, dimensions, graph, history,
 from salesmart.operators.cleaning import customer_sheet
 from salesmart.plans import merges, reconcile, refresh
 from salesmart.sources.raw import RAW_TABLES, read_landed, read_raw
-from salesmart.session import storage_root
-from salesmart.sources.tables import LAYERS, Lakehouse, read_table, write_table
+from salesmart.sources.tables import Lakehouse, read_table, write_table
 
 
 # ---------------------------------------------------------------- shared layers
@@ -365,51 +363,45 @@ def duplicate_dimension_ids(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- stored layers
 
 
-def _house(spark: SparkSession) -> Lakehouse:
-    """A folder and databases of this run's own, so jobs that run at the same time don't meet."""
-    run = uuid.uuid4().hex[:12]
-    return Lakehouse(f"{storage_root(spark)}/{run}", **{layer: f"{layer}_{run}" for layer in LAYERS})
-
-
 def _raw_as_loaded(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     """Raw tables exactly as landed, stored headers and all."""
     return {name: read_landed(spark, source_dir, name) for name in RAW_TABLES}
 
 
-def bronze_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+def bronze_ingest(spark: SparkSession, source_dir: str, house: Lakehouse | None = None) -> DataFrame:
     """Store each raw source unchanged as a bronze table; report stored rows and columns."""
-    return refresh.bronze_ingest(spark, _house(spark), _raw_as_loaded(spark, source_dir))
+    return refresh.bronze_ingest(spark, house or Lakehouse.for_job(spark, "bronze_ingest"), _raw_as_loaded(spark, source_dir))
 
 
-def silver_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+def silver_refresh(spark: SparkSession, source_dir: str, house: Lakehouse | None = None) -> DataFrame:
     """Store bronze, then build and store the three silver tables from it; report stored rows."""
-    house = _house(spark)
+    house = house or Lakehouse.for_job(spark, "silver_refresh")
     refresh.bronze_ingest(spark, house, _raw_as_loaded(spark, source_dir))
     return refresh.silver_refresh(spark, house)
 
 
-def gold_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+def gold_refresh(spark: SparkSession, source_dir: str, house: Lakehouse | None = None) -> DataFrame:
     """Store bronze and silver, then build and store gold from stored silver; return the stored aggregate."""
-    house = _house(spark)
+    house = house or Lakehouse.for_job(spark, "gold_refresh")
     refresh.bronze_ingest(spark, house, _raw_as_loaded(spark, source_dir))
     refresh.silver_refresh(spark, house)
     return refresh.gold_refresh(spark, house)
 
 
-def full_refresh_run(spark: SparkSession, source_dir: str) -> DataFrame:
+def full_refresh_run(spark: SparkSession, source_dir: str, house: Lakehouse | None = None) -> DataFrame:
     """Bronze, silver, gold and the stored reports in one run; returns the stored gold aggregate."""
-    return refresh.full_refresh(spark, _house(spark), _raw_as_loaded(spark, source_dir))
+    return refresh.full_refresh(spark, house or Lakehouse.for_job(spark, "full_refresh_run"), _raw_as_loaded(spark, source_dir))
 
 
-def _stored_aggregate(spark: SparkSession, source_dir: str) -> str:
-    house = _house(spark)
-    write_table(spark, house, "gold", "aggregated_profit", _aggregate(spark, source_dir), partition_by=["order_year"])
+def _stored_aggregate(spark: SparkSession, source_dir: str, job: str) -> str:
+    house = Lakehouse.for_job(spark, job)
+    write_table(spark, house, "gold", "aggregated_profit", _aggregate(spark, source_dir), "order_year")
     return house.name("gold", "aggregated_profit")
 
 
-def profit_reports_sql(spark: SparkSession, source_dir: str) -> DataFrame:
+def profit_reports_sql(spark: SparkSession, source_dir: str, job: str = "profit_reports_sql") -> DataFrame:
     """Store the gold aggregate, then answer the four reports in SQL over the stored table."""
-    return reports.profit_reports_sql(spark, _stored_aggregate(spark, source_dir))
+    return reports.profit_reports_sql(spark, _stored_aggregate(spark, source_dir, job))
 
 
 def preview_profit_reports(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -422,18 +414,18 @@ def profit_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     s = _silver(spark, source_dir)
     enriched = marts.enriched_orders(s["orders"], s["customers"], s["products"])
     orphans = analytics.orphan_order_lines(s["orders"], s["customers"], s["products"])
-    tagged = reports.profit_reports_sql(spark, _stored_aggregate(spark, source_dir))
+    tagged = reports.profit_reports_sql(spark, _stored_aggregate(spark, source_dir, "profit_reconciliation"))
     return reconcile.profit_reconciliation(s["orders"], enriched, marts.aggregated_profit(enriched), tagged, orphans)
 
 
-def rejected_rows_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+def rejected_rows_quarantine(spark: SparkSession, source_dir: str, house: Lakehouse | None = None) -> DataFrame:
     """Store every raw row the cleaners reject, with its reason; return the stored table."""
-    return refresh.quarantine(spark, _house(spark), _raw(spark, source_dir))
+    return refresh.quarantine(spark, house or Lakehouse.for_job(spark, "rejected_rows_quarantine"), _raw(spark, source_dir))
 
 
-def data_quality_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+def data_quality_summary(spark: SparkSession, source_dir: str, house: Lakehouse | None = None) -> DataFrame:
     """Store and return the per-check quality counts of this run."""
-    return refresh.quality_summary(spark, _house(spark), _raw(spark, source_dir))
+    return refresh.quality_summary(spark, house or Lakehouse.for_job(spark, "data_quality_summary"), _raw(spark, source_dir))
 
 
 # ---------------------------------------------------------------- merges
@@ -453,10 +445,10 @@ def _load_batches(df: DataFrame, grain: str) -> list[DataFrame]:
     return [tagged.filter(F.col("_batch") == n).drop("_batch") for n in names]
 
 
-def order_lines_upsert(spark: SparkSession, source_dir: str, grain: str = "year") -> DataFrame:
+def order_lines_upsert(spark: SparkSession, source_dir: str, house: Lakehouse | None = None, grain: str = "year") -> DataFrame:
     """Merge order files into the stored silver order table, newest batch first, then replay the
     oldest batch; the result equals the silver order lines whatever the order."""
-    house = _house(spark)
+    house = house or Lakehouse.for_job(spark, "order_lines_upsert")
     batches = _load_batches(clean_orders(spark, source_dir), grain)
     ordered = list(reversed(batches))
     merges.reset_table(spark, house, "silver", "orders")
@@ -465,9 +457,9 @@ def order_lines_upsert(spark: SparkSession, source_dir: str, grain: str = "year"
     return read_table(spark, house, "silver", "orders", refresh.SILVER_ORDER_COLUMNS)
 
 
-def _dimension_upsert(spark: SparkSession, source_dir: str, dataset: str, key: str, grain: str) -> DataFrame:
-    house = _house(spark)
-    batches = _load_batches(_clean(spark, source_dir, dataset), grain)
+def _dimension_upsert(spark: SparkSession, source_dir: str, dataset: str, key: str, house: Lakehouse | None) -> DataFrame:
+    house = house or Lakehouse.for_job(spark, f"{dataset}_upsert")
+    batches = _load_batches(_clean(spark, source_dir, dataset), "file")
     ordered = list(reversed(batches))
     merges.reset_table(spark, house, "silver", dataset)
     for b in ordered + ordered[-1:]:
@@ -475,14 +467,14 @@ def _dimension_upsert(spark: SparkSession, source_dir: str, dataset: str, key: s
     return read_table(spark, house, "silver", dataset, refresh.SILVER_TABLES[dataset])
 
 
-def product_dimension_upsert(spark: SparkSession, source_dir: str, grain: str = "year") -> DataFrame:
+def product_dimension_upsert(spark: SparkSession, source_dir: str, house: Lakehouse | None = None) -> DataFrame:
     """Merge product exports into the stored product dimension, latest load of each id winning."""
-    return _dimension_upsert(spark, source_dir, "products", "product_id", grain)
+    return _dimension_upsert(spark, source_dir, "products", "product_id", house)
 
 
-def customer_dimension_upsert(spark: SparkSession, source_dir: str, grain: str = "year") -> DataFrame:
+def customer_dimension_upsert(spark: SparkSession, source_dir: str, house: Lakehouse | None = None) -> DataFrame:
     """Merge customer workbooks into the stored customer dimension, latest load of each id winning."""
-    return _dimension_upsert(spark, source_dir, "customers", "customer_id", grain)
+    return _dimension_upsert(spark, source_dir, "customers", "customer_id", house)
 
 
 HISTORY_COLUMNS = [
@@ -491,20 +483,20 @@ HISTORY_COLUMNS = [
 ]
 
 
-def customer_history_scd2(spark: SparkSession, source_dir: str, grain: str = "year") -> DataFrame:
+def customer_history_scd2(spark: SparkSession, source_dir: str, house: Lakehouse | None = None) -> DataFrame:
     """Customer attribute history, built incrementally as workbooks arrive (in load order)."""
-    house = _house(spark)
+    house = house or Lakehouse.for_job(spark, "customer_history_scd2")
     merges.reset_table(spark, house, "silver", "customer_loads")
     merges.reset_table(spark, house, "silver", "customer_history")
-    for b in _load_batches(clean_customers(spark, source_dir), grain):
+    for b in _load_batches(clean_customers(spark, source_dir), "file"):
         merges.add_customer_workbooks(spark, house, b)
     return read_table(spark, house, "silver", "customer_history", HISTORY_COLUMNS)
 
 
-def gold_incremental_refresh(spark: SparkSession, source_dir: str, grain: str = "quarter", cutoff: str = "2023-01-01") -> DataFrame:
+def gold_incremental_refresh(spark: SparkSession, source_dir: str, house: Lakehouse | None = None, grain: str = "quarter", cutoff: str = "2023-01-01") -> DataFrame:
     """Load order files before ``cutoff`` as one batch, then each later group of files as a batch,
     rewriting only the gold aggregate years each batch touches; returns the stored aggregate."""
-    house = _house(spark)
+    house = house or Lakehouse.for_job(spark, "gold_incremental_refresh")
     s = _silver(spark, source_dir)
     write_table(spark, house, "silver", "products", s["products"])
     write_table(spark, house, "silver", "customers", s["customers"])
@@ -552,12 +544,12 @@ def repeat_purchase_interval(spark: SparkSession, source_dir: str) -> DataFrame:
     return history.repeat_purchase_interval(marts.enriched_orders(s["orders"], s["customers"], s["products"], ("segment",)))
 
 
-def web_orders_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+def web_orders_refresh(spark: SparkSession, source_dir: str, house: Lakehouse | None = None) -> DataFrame:
     """Clean the web shop's typed order lines, enrich them and store them as a gold table of their own."""
     lines = cleaning.drop_duplicate_rows(cleaning.clean_orders(read_raw(spark, source_dir, "web_orders")))
     customers = dimensions.customer_dimension(_clean(spark, source_dir, "customers"))
     fact = marts.enriched_orders(lines, customers, dimensions.product_dimension(_clean(spark, source_dir, "products")))
-    house = _house(spark)
+    house = house or Lakehouse.for_job(spark, "web_orders_refresh")
     write_table(spark, house, "gold", "web_orders", fact)
     return read_table(spark, house, "gold", "web_orders", fact.columns)
 
@@ -595,12 +587,12 @@ def order_years(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stored_aggregate_by_name(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the gold aggregate, then read it back through the catalog by its name."""
-    return spark.table(_stored_aggregate(spark, source_dir)).select(*refresh.AGGREGATE_COLUMNS)
+    return spark.table(_stored_aggregate(spark, source_dir, "stored_aggregate_by_name")).select(*refresh.AGGREGATE_COLUMNS)
 
 
 def _sql_report(spark: SparkSession, source_dir: str, report: str) -> DataFrame:
     r = reports.REPORT_BY_NAME[report]
-    df = reports.sql_report(spark, _stored_aggregate(spark, source_dir), report)
+    df = reports.sql_report(spark, _stored_aggregate(spark, source_dir, f"sql_{report}"), report)
     return df.withColumnRenamed("profit", r.measure)
 
 

@@ -3,7 +3,8 @@
 Each layer is built from the stored layer before it, so every layer is read back from Parquet
 (column-pruned, with pushed-down filters) rather than recomputed from the raw files. Silver
 order lines and both gold tables are partitioned by order year, which lets the incremental
-jobs rewrite only the years a batch touches.
+jobs rewrite only the years a batch touches. Tables change from version to version, so a run that stops
+leaves the last whole one of each, and a rerun replaces them all.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from salesmart.functions.headers import with_normalized_headers
 from salesmart.operators import marts, quality, reports
 from salesmart.operators.cleaning import clean_customers, clean_orders, clean_products
 from salesmart.operators.dimensions import customer_dimension, product_dimension, silver_orders
-from salesmart.sources.tables import Lakehouse, ensure_database, read_table, register, write_table
+from salesmart.sources.tables import Lakehouse, append_rows, current, read_table, write_table
 
 SILVER_ORDER_COLUMNS = [
     "row_id", "order_id", "order_date", "ship_date", "ship_mode", "customer_id", "product_id",
@@ -83,7 +84,7 @@ def silver_tables(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
 def write_silver(spark: SparkSession, house: Lakehouse, silver: dict[str, DataFrame]) -> None:
     write_table(spark, house, "silver", "products", silver["products"])
     write_table(spark, house, "silver", "customers", silver["customers"])
-    write_table(spark, house, "silver", "orders", with_year(silver["orders"]), partition_by=[YEAR])
+    write_table(spark, house, "silver", "orders", with_year(silver["orders"]), YEAR)
 
 
 def silver_refresh(spark: SparkSession, house: Lakehouse) -> DataFrame:
@@ -100,10 +101,19 @@ def read_silver(spark: SparkSession, house: Lakehouse) -> dict[str, DataFrame]:
 # ---------------------------------------------------------------- gold
 
 
-def write_gold(spark: SparkSession, house: Lakehouse, silver: dict[str, DataFrame]) -> None:
-    gold = marts.build_gold(silver)
-    write_table(spark, house, "gold", "enriched_orders", with_year(gold["enriched_orders"]), partition_by=[YEAR])
-    write_table(spark, house, "gold", "aggregated_profit", gold["aggregated_profit"], partition_by=[YEAR])
+def silver_versions(spark: SparkSession, house: Lakehouse) -> dict[str, int]:
+    """The current version of each silver table, which gold tables note as what they were built from."""
+    found = {n: current(spark, house, "silver", n) for n in SILVER_TABLES}
+    return {n: v.number for n, v in found.items() if v}
+
+
+def write_gold(spark: SparkSession, house: Lakehouse) -> None:
+    """Build both gold tables from the stored silver tables; the aggregate reads the stored fact."""
+    built_from = silver_versions(spark, house)
+    enriched = marts.build_gold(read_silver(spark, house))["enriched_orders"]
+    write_table(spark, house, "gold", "enriched_orders", with_year(enriched), YEAR)
+    aggregate = marts.aggregated_profit(read_table(spark, house, "gold", "enriched_orders"))
+    write_table(spark, house, "gold", "aggregated_profit", aggregate.select(*AGGREGATE_COLUMNS), YEAR, built_from)
 
 
 def read_aggregate(spark: SparkSession, house: Lakehouse) -> DataFrame:
@@ -112,7 +122,7 @@ def read_aggregate(spark: SparkSession, house: Lakehouse) -> DataFrame:
 
 def gold_refresh(spark: SparkSession, house: Lakehouse) -> DataFrame:
     """Build and store both gold tables from the stored silver tables; return the stored aggregate."""
-    write_gold(spark, house, read_silver(spark, house))
+    write_gold(spark, house)
     return read_aggregate(spark, house)
 
 
@@ -173,8 +183,6 @@ def quality_summary(spark: SparkSession, house: Lakehouse, raw: dict[str, DataFr
     silver = silver_orders(clean_orders(raw["orders"]))
     run_at = datetime.now(timezone.utc)
     counts = quality.quality_counts(raw, silver_rows=silver).withColumn("run_at", F.lit(run_at))
-    ensure_database(spark, house, "silver")
-    counts.write.mode("append").parquet(house.path("silver", "quality_summary"))
-    register(spark, house, "silver", "quality_summary")
+    append_rows(spark, house, "silver", "quality_summary", counts)
     stored = read_table(spark, house, "silver", "quality_summary")
     return stored.filter(F.col("run_at") == F.lit(run_at)).select("dataset", "check", "rows")

@@ -12,12 +12,15 @@ from pyspark.sql import functions as F
 from salesmart.operators import cleaning, dimensions
 from salesmart.plans import merges, refresh
 from salesmart.sources import files
-from salesmart.sources.tables import Lakehouse, read_table
+from salesmart.sources.tables import Lakehouse, read_table, write_table
 from tests.conftest import data_dir
 from tests.test_tables import BUYER, CUSTOMER_SCHEMA, LAMP, LATER, LINE, ORDER_SCHEMA, PRODUCT_SCHEMA, table
 
 
 def fresh_house(spark) -> Lakehouse:
+    """A store of its own; the databases of the one before are dropped, which leaves its files."""
+    for layer in ("bronze", "silver", "gold"):
+        spark.sql(f"DROP DATABASE IF EXISTS t_{layer} CASCADE")
     return Lakehouse(tempfile.mkdtemp(prefix="lake-"), bronze="t_bronze", silver="t_silver", gold="t_gold")
 
 
@@ -120,8 +123,6 @@ def test_incremental_gold_matches_full_rebuild(spark):
     house = fresh_house(spark)
     silver = refresh.silver_tables(raw(spark))
     refresh.write_silver(spark, house, {**silver, "orders": silver["orders"].limit(0)})
-    from salesmart.sources.tables import write_table
-
     write_table(spark, house, "silver", "products", silver["products"])
     write_table(spark, house, "silver", "customers", silver["customers"])
     merges.reset_table(spark, house, "silver", "orders")
@@ -184,22 +185,24 @@ def test_malformed_json_names_the_file(spark, tmp_path):
 
 
 def test_quarantine_reconciles(spark):
-    house = fresh_house(spark)
-    stored = refresh.quarantine(spark, house, raw(spark))
-    reasons = sorted((r["dataset"], r["reason"]) for r in stored.collect())
-    assert ("customers", "other_sheet") in reasons and ("orders", "missing_id") in reasons
-
-
-def test_catalog_name_follows_the_latest_location(spark):
-    first, second = fresh_house(spark), fresh_house(spark)
-    a = spark.createDataFrame([(1,)], "x int")
-    b = spark.createDataFrame([(2,), (3,)], "x int")
-    from salesmart.sources.tables import write_table
-
-    write_table(spark, first, "gold", "moving", a)
-    write_table(spark, second, "gold", "moving", b)
-    assert sorted(r["x"] for r in spark.table(second.name("gold", "moving")).collect()) == [2, 3]
-    assert sorted(r["x"] for r in spark.read.parquet(first.path("gold", "moving")).collect()) == [1]
+    house, rows = fresh_house(spark), raw(spark)
+    rows["customers"] = rows["customers"].unionByName(table(spark, BUYER, CUSTOMER_SCHEMA, {"customer_id": "Total", "sheet": "Summary"}))
+    rows["orders"] = rows["orders"].unionByName(table(spark, LINE, ORDER_SCHEMA, {"row_id": 79, "order_id": "  "}))
+    stored = refresh.quarantine(spark, house, rows)
+    assert sorted((r["dataset"], r["reason"]) for r in stored.collect()) == [("customers", "other_sheet"), ("orders", "missing_id")]
+
+
+def test_catalog_name_of_another_table_is_left_alone(spark):
+    first = fresh_house(spark)
+    second = Lakehouse(tempfile.mkdtemp(prefix="lake-"), gold="t_gold")
+    a, b = (spark.createDataFrame([(x,)], "x int") for x in (1, 2))
+    write_table(spark, first, "gold", "wanted", a)
+    with pytest.raises(ValueError, match="t_gold.wanted is in use"):
+        write_table(spark, second, "gold", "wanted", b)
+    a.write.mode("overwrite").saveAsTable("t_gold.managed")
+    with pytest.raises(ValueError, match="t_gold.managed is in use"):
+        write_table(spark, first, "gold", "managed", b)
+    assert [r["x"] for r in spark.table("t_gold.wanted").collect() + spark.table("t_gold.managed").collect()] == [1, 1]
 
 
 def test_json_lines_read_like_arrays(spark, tmp_path):
