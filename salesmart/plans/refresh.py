@@ -18,6 +18,7 @@ from salesmart.functions.headers import with_normalized_headers
 from salesmart.operators import marts, quality, reports
 from salesmart.operators.cleaning import clean_customers, clean_orders, clean_products
 from salesmart.operators.dimensions import customer_dimension, product_dimension, silver_orders
+from salesmart.sources.files import Source, extract_sources
 from salesmart.sources.tables import Lakehouse, append_rows, current, read_table, write_table
 
 SILVER_ORDER_COLUMNS = [
@@ -146,6 +147,17 @@ def full_refresh(spark: SparkSession, house: Lakehouse, raw: dict[str, DataFrame
     return read_aggregate(spark, house)
 
 
+def refresh_from_files(spark: SparkSession, house: Lakehouse, sources: dict[str, Source], base: str) -> DataFrame:
+    """Product CSV files, customer workbooks and order JSON files to all layers; returns the stored profit reports.
+
+    Rows take their ``source_file``, relative to the folder ``base``, and their load time from the files, so
+    the order in which files are read doesn't matter. A missing source fails before anything is stored, naming dataset
+    and path; a file that can't be read whole fails the run by name, and bronze keeps what it had.
+    """
+    full_refresh(spark, house, extract_sources(spark, sources, base))
+    return read_table(spark, house, "gold", "profit_reports")
+
+
 # ---------------------------------------------------------------- quality tables
 
 
