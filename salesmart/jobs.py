@@ -349,7 +349,7 @@ def normalize_column_names(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def standardize_tables(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.standardize_report(_raw(spark, source_dir))
+    return quality.standardize_report(_raw_as_loaded(spark, source_dir))
 
 
 def load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -399,23 +399,28 @@ def _stored_aggregate(spark: SparkSession, source_dir: str, job: str) -> str:
     return house.name("gold", "aggregated_profit")
 
 
-def profit_reports_sql(spark: SparkSession, source_dir: str, job: str = "profit_reports_sql") -> DataFrame:
+def profit_reports_sql(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the gold aggregate, then answer the four reports in SQL over the stored table."""
-    return reports.profit_reports_sql(spark, _stored_aggregate(spark, source_dir, job))
+    return reports.profit_reports_sql(spark, _stored_aggregate(spark, source_dir, "profit_reports_sql"))
 
 
 def preview_profit_reports(spark: SparkSession, source_dir: str) -> DataFrame:
     """First ten rows of each SQL report in its key order."""
-    return reports.preview_reports(profit_reports_sql(spark, source_dir))
+    table = _stored_aggregate(spark, source_dir, "preview_profit_reports")
+    return reports.preview_reports(reports.profit_reports_sql(spark, table, in_order=False))
 
 
-def profit_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Profit totals per stage from silver lines to each report; fails when a law does not hold."""
-    s = _silver(spark, source_dir)
-    enriched = marts.enriched_orders(s["orders"], s["customers"], s["products"])
-    orphans = analytics.orphan_order_lines(s["orders"], s["customers"], s["products"])
-    tagged = reports.profit_reports_sql(spark, _stored_aggregate(spark, source_dir, "profit_reconciliation"))
-    return reconcile.profit_reconciliation(s["orders"], enriched, marts.aggregated_profit(enriched), tagged, orphans)
+def profit_reconciliation(spark: SparkSession, source_dir: str, house: Lakehouse | None = None) -> DataFrame:
+    """Store silver and gold, then compare profit totals per stage from stored silver lines to each report; fails when a law does not hold."""
+    house = house or Lakehouse.for_job(spark, "profit_reconciliation")
+    refresh.write_silver(spark, house, _silver(spark, source_dir))
+    refresh.write_gold(spark, house)
+    return reconcile.reconcile_stored(spark, house)
+
+
+def refresh_without_dedupe(spark: SparkSession, source_dir: str, house: Lakehouse | None = None) -> DataFrame:
+    """Silver and gold with repeated and superseded records kept, to compare their profit with the usual refresh."""
+    return refresh.refresh_with_repeats(spark, house or Lakehouse.for_job(spark, "refresh_without_dedupe"), _raw(spark, source_dir))
 
 
 def rejected_rows_quarantine(spark: SparkSession, source_dir: str, house: Lakehouse | None = None) -> DataFrame:

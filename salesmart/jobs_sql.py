@@ -690,3 +690,11 @@ EXPECTED_SQL.update(
         "promotion_profit_by_channel": PROMOTION_PROFIT_BY_CHANNEL_SQL,
     }
 )
+
+# Every cleaned row takes part: lines, customers and products are joined with all their repeats.
+REFRESH_WITHOUT_DEDUPE_SQL = _with(CLEAN_PRODUCTS_CTE, CLEAN_CUSTOMERS_CTE, CLEAN_ORDERS_CTE) + f"""
+SELECT CAST(year(o.order_date) AS INTEGER) AS order_year, p.category, p.sub_category, c.customer_name,
+  {_money('sum(' + _cents(_round2('o.profit')) + ')')} AS total_profit
+FROM clean_orders o JOIN clean_customers c ON o.customer_id = c.customer_id JOIN clean_products p ON o.product_id = p.product_id
+GROUP BY ALL"""
+EXPECTED_SQL["refresh_without_dedupe"] = REFRESH_WITHOUT_DEDUPE_SQL

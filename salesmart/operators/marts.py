@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.functions import round_money
+from salesmart.functions import cents, from_cents, round_money
 from salesmart.functions.numbers import money_sum
 
 ENRICHED_COLUMNS = [
@@ -71,6 +71,29 @@ def aggregated_profit(enriched: DataFrame) -> DataFrame:
     )
 
 
+def _distinct_rows(dimension: DataFrame, columns: list[str], count: str) -> DataFrame:
+    return dimension.groupBy(*columns).agg(F.count(F.lit(1)).alias(count))
+
+
+def enriched_with_repeats(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Each order line with every customer row and every product row of its ids, however often an id is there.
+
+    Gold lines that would be equal are one row, with their number in ``copies``: a line of a product that was exported a
+    hundred times unchanged is still one row.
+    """
+    customers = _distinct_rows(customers, ["customer_id", "customer_name", "country"], "_customer_rows")
+    products = _distinct_rows(products, ["product_id", "category", "sub_category"], "_product_rows")
+    joined = orders.join(customers, "customer_id").join(products, "product_id")
+    copies = F.col("_customer_rows") * F.col("_product_rows")
+    return joined.withColumns({"rounded_profit": round_money(F.col("profit")), "copies": copies}).select(*ENRICHED_COLUMNS, "copies")
+
+
+def aggregated_profit_with_repeats(enriched: DataFrame) -> DataFrame:
+    """:func:`aggregated_profit` over lines that count ``copies`` times; totals beyond a ``bigint`` of cents are exact as well."""
+    total = F.sum(cents(F.col("rounded_profit")).cast("decimal(20,0)") * F.col("copies").cast("decimal(18,0)"))
+    return with_order_year(enriched).groupBy(*AGGREGATE_KEYS).agg(from_cents(total).alias("total_profit"))
+
+
 def build_gold(silver: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Both gold tables from the three silver tables; a missing input fails naming it."""
     for name in ("orders", "customers", "products"):

@@ -5,21 +5,14 @@ Every count is a grouped aggregate over the raw rows; nothing is collected to th
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.functions import day_first_date, normalize_phone, postal_code_or_null
 from salesmart.functions.headers import normalize_headers
 from salesmart.functions.numbers import amount_valid, integer_part_or_null, list_price_valid
 from salesmart.operators.analytics import utc_date
-from salesmart.operators.cleaning import (
-    CUSTOMER_COLUMNS,
-    CUSTOMER_SHEET,
-    ORDER_COLUMNS,
-    PRODUCT_COLUMNS,
-    present,
-    require_columns,
-)
+from salesmart.operators.cleaning import CUSTOMER_SHEET, present, standardize
 
 DATASETS = ("products", "customers", "orders")
 
@@ -218,27 +211,15 @@ def header_report(spark: SparkSession, raw_tables: dict[str, DataFrame]) -> Data
     )
 
 
-_REQUIRED = {"products": PRODUCT_COLUMNS, "customers": CUSTOMER_COLUMNS + ["sheet"], "orders": ORDER_COLUMNS}
+def standardize_report(landed: dict[str, DataFrame]) -> DataFrame:
+    """Rows in (all raw rows) and out (cleaned rows, repeats kept) per dataset.
 
-
-def standardize_report(raw: dict[str, DataFrame]) -> DataFrame:
-    """Rows in (all raw rows) and out (cleaned rows, repeats kept) per dataset, in one pass each.
-
-    Rows out are the raw rows without a rejection reason, which are exactly the rows the
-    cleaner returns; a table lacking a column its cleaner needs fails naming it.
+    Headers are normalized and the cleaners run over the tables; rows in are observed on the way, so each table is
+    read once. A table lacking a column its cleaner needs fails naming it.
     """
-    parts = []
-    for name in DATASETS:
-        df = raw[name]
-        require_columns(df, _REQUIRED[name], name)
-        reason = rejection_reason(name, df)
-        parts.append(
-            df.agg(
-                F.count(F.lit(1)).alias("rows_in"),
-                F.sum(F.when(reason.isNull(), 1).otherwise(0)).cast("bigint").alias("rows_out"),
-            ).select(F.lit(name).alias("dataset"), "rows_in", "rows_out")
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    seen = {name: Observation(f"{name} rows") for name in landed}
+    cleaned = standardize({name: df.observe(seen[name], F.count(F.lit(1)).alias("rows")) for name, df in landed.items()})
+    rows = [(name, seen[name], df.count()) for name, df in cleaned.items()]
+    return next(iter(landed.values())).sparkSession.createDataFrame(
+        [(name, observed.get["rows"], out) for name, observed, out in rows], "dataset string, rows_in bigint, rows_out bigint"
+    )

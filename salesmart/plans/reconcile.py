@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.functions import cents, round_money
+from salesmart.operators import analytics, reports
+from salesmart.plans.refresh import read_aggregate, read_silver
+from salesmart.sources.tables import Lakehouse, read_table
 
 STAGES = ["silver", "enriched", "aggregated", "year", "year_category", "customer", "customer_year"]
 RESULT_SCHEMA = "stage string, lines bigint, total_profit double"
@@ -65,3 +68,11 @@ def profit_reconciliation(
     result = [(r["stage"], r["lines"], int(r["c"]) / 100) for r in rows if r["stage"] in STAGES]
     result.sort(key=lambda r: STAGES.index(r[0]))
     return spark.createDataFrame(result, RESULT_SCHEMA)
+
+
+def reconcile_stored(spark: SparkSession, house: Lakehouse) -> DataFrame:
+    """Reconcile the stored tables with each other, as they are, up to the SQL reports over the stored aggregate."""
+    silver = read_silver(spark, house)
+    orphans = analytics.orphan_order_lines(silver["orders"], silver["customers"], silver["products"])
+    tagged = reports.profit_reports_sql(spark, house.name("gold", "aggregated_profit"))
+    return profit_reconciliation(silver["orders"], read_table(spark, house, "gold", "enriched_orders"), read_aggregate(spark, house), tagged, orphans)

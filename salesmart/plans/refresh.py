@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.headers import with_normalized_headers
 from salesmart.operators import marts, quality, reports
-from salesmart.operators.cleaning import clean_customers, clean_orders, clean_products
+from salesmart.operators.cleaning import CLEANERS, clean_customers, clean_orders, clean_products
 from salesmart.operators.dimensions import customer_dimension, product_dimension, silver_orders
 from salesmart.sources.files import Source, extract_sources
 from salesmart.sources.tables import Lakehouse, append_rows, current, read_table, write_table
@@ -158,6 +158,22 @@ def refresh_from_files(spark: SparkSession, house: Lakehouse, sources: dict[str,
     return read_table(spark, house, "gold", "profit_reports")
 
 
+def refresh_with_repeats(spark: SparkSession, house: Lakehouse, raw: dict[str, DataFrame]) -> DataFrame:
+    """Silver and gold tables that keep repeated and superseded records; returns the stored aggregate.
+
+    Each order row counts once for every pair of a customer row and a product row with its ids. Beside the usual
+    refresh this shows how much profit repeats add.
+    """
+    for name, clean in CLEANERS.items():
+        write_table(spark, house, "silver", name, clean(raw[name]))
+    silver = read_silver(spark, house)
+    enriched = marts.enriched_with_repeats(silver["orders"], silver["customers"], silver["products"])
+    write_table(spark, house, "gold", "enriched_orders", with_year(enriched), YEAR)
+    aggregate = marts.aggregated_profit_with_repeats(read_table(spark, house, "gold", "enriched_orders"))
+    write_table(spark, house, "gold", "aggregated_profit", aggregate.select(*AGGREGATE_COLUMNS), YEAR)
+    return read_aggregate(spark, house)
+
+
 # ---------------------------------------------------------------- quality tables
 
 
@@ -173,11 +189,10 @@ def quarantine(spark: SparkSession, house: Lakehouse, raw: dict[str, DataFrame])
     """
     write_table(spark, house, "silver", "quarantine", quality.rejected_rows(raw))
     stored = read_table(spark, house, "silver", "quarantine")
-    cleaners = {"products": clean_products, "customers": clean_customers, "orders": clean_orders}
     parts = []
     for name in DATASETS:
         q = stored.filter(F.col("dataset") == name).agg(F.count(F.lit(1)).alias("n"))
-        c = cleaners[name](raw[name]).agg(F.count(F.lit(1)).alias("n"))
+        c = CLEANERS[name](raw[name]).agg(F.count(F.lit(1)).alias("n"))
         r = raw[name].agg(F.count(F.lit(1)).alias("n"))
         parts.append(q.crossJoin(c.withColumnRenamed("n", "c")).crossJoin(r.withColumnRenamed("n", "r")).select(
             F.lit(name).alias("dataset"), "n", "c", "r"

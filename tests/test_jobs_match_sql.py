@@ -19,7 +19,7 @@ STORING = {
     "preview_profit_reports", "profit_reconciliation", "rejected_rows_quarantine", "data_quality_summary",
     "order_lines_upsert", "product_dimension_upsert", "customer_dimension_upsert", "customer_history_scd2",
     "gold_incremental_refresh", "stored_aggregate_by_name", "sql_profit_by_year", "sql_profit_by_year_category",
-    "sql_profit_by_customer", "sql_profit_by_customer_year",
+    "sql_profit_by_customer", "sql_profit_by_customer_year", "refresh_without_dedupe",
 }
 LIGHT = sorted(set(EXPECTED_SQL) - STORING)
 

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesmart.operators import cleaning, dimensions
-from salesmart.plans import merges, refresh
+from salesmart.plans import merges, reconcile, refresh
 from salesmart.sources import files
 from salesmart.sources.tables import Lakehouse, read_table, write_table
 from tests.conftest import data_dir
@@ -28,6 +28,10 @@ def same(a, b) -> bool:
     return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
+def rows_of(df) -> list:
+    return sorted(map(tuple, df.collect()), key=str)
+
+
 def products(spark):
     return table(spark, LAMP, PRODUCT_SCHEMA, {}, {"product_id": "LIG-FL-000000008", "sub_category": "Floor Lamps"})
 
@@ -213,3 +217,38 @@ def test_json_lines_read_like_arrays(spark, tmp_path):
     arrays = files.read_order_json(spark, str(tmp_path / "a"))
     lines = files.read_order_json(spark, str(tmp_path / "b"), multi_line=False)
     assert same(arrays, lines) and arrays.count() == 2
+
+
+def test_reconciliation_reads_what_is_stored(spark):
+    house = fresh_house(spark)
+    refresh.full_refresh(spark, house, raw(spark))
+    stages = {r["stage"]: r["total_profit"] for r in reconcile.reconcile_stored(spark, house).collect()}
+    assert stages["enriched"] == stages["customer_year"] == stages["aggregated"]
+    aggregate = refresh.read_aggregate(spark, house)
+    write_table(spark, house, "gold", "aggregated_profit", aggregate.withColumn("total_profit", F.col("total_profit") + 0.01), "order_year")
+    with pytest.raises(reconcile.ReconciliationError, match="disagree"):
+        reconcile.reconcile_stored(spark, house)
+
+
+def test_standardize_counts_what_the_cleaners_return(spark, monkeypatch):
+    from salesmart.operators import quality
+
+    counts = {r["dataset"]: (r["rows_in"], r["rows_out"]) for r in quality.standardize_report(raw(spark)).collect()}
+    assert counts == {"products": (2, 2), "customers": (3, 3), "orders": (6, 6)}
+    monkeypatch.setitem(cleaning.CLEANERS, "orders", lambda df: cleaning.clean_orders(df).filter("row_id = 73"))
+    counts = {r["dataset"]: (r["rows_in"], r["rows_out"]) for r in quality.standardize_report(raw(spark)).collect()}
+    assert counts["orders"] == (6, 1)
+
+
+def test_refresh_with_repeats_counts_every_pair(spark):
+    """One line of a customer with two rows and a product with three makes six gold lines."""
+    house = fresh_house(spark)
+    rows = {
+        "products": table(spark, LAMP, PRODUCT_SCHEMA, {}, {}, {"category": "Lamps"}),
+        "customers": table(spark, BUYER, CUSTOMER_SCHEMA, {}, {"ingested_at": LATER}),
+        "orders": table(spark, LINE, ORDER_SCHEMA, {"profit": "10.005"}, {"row_id": 71, "customer_id": "nobody"}),
+    }
+    found = refresh.refresh_with_repeats(spark, house, rows).collect()
+    assert {r["category"]: r["total_profit"] for r in found} == {"Lighting": 40.04, "Lamps": 20.02}
+    assert read_table(spark, house, "gold", "enriched_orders").agg(F.sum("copies")).first()[0] == 6
+    assert [read_table(spark, house, "silver", n).count() for n in ("products", "customers", "orders")] == [3, 2, 2]

@@ -77,3 +77,15 @@ def test_storing_jobs_can_run_together(spark):
     with ThreadPoolExecutor(4) as pool:
         found = list(pool.map(lambda job: job(spark, data_dir("sf0.001")).count(), [jobs.silver_refresh, jobs.full_refresh_run, jobs.gold_refresh, jobs.sql_profit_by_customer]))
     assert found[0] == 3 and found[1] == found[2] > 0 and found[3] > 0
+
+
+def test_previews_sort_no_whole_report(spark):
+    text = plan(jobs.preview_profit_reports(spark, data_dir("sf0.001")))
+    assert text.count("TakeOrderedAndProject (") == 4 and "rangepartitioning" not in text
+
+
+def test_workbook_content_is_not_shuffled(spark, tmp_path):
+    from salesmart.sources.workbooks import read_customer_workbooks
+
+    (tmp_path / "empty").mkdir()
+    assert "Exchange" not in plan(read_customer_workbooks(spark, str(tmp_path / "empty")))

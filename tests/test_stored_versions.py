@@ -10,6 +10,7 @@ from salesmart.plans import merges, refresh
 from salesmart.sources import storage, tables
 from salesmart.sources.tables import append_rows, current, read_table, replace_values, versions, write_table
 from tests.test_layers import fresh_house, orders, raw, same
+from tests.test_layers import rows_of as rows
 
 
 class Stopped(Exception):
@@ -35,10 +36,6 @@ def stop_at_commit(monkeypatch):
     return stop
 
 
-def rows(df) -> list:
-    return sorted(map(tuple, df.collect()), key=str)
-
-
 def numbers(spark, *pairs):
     return spark.createDataFrame(pairs, "year int, x int")
 
