@@ -259,17 +259,16 @@ def profit_outlier_lines(enriched: DataFrame, threshold: float = 5.0) -> DataFra
     """Lines whose rounded profit lies more than ``threshold`` median absolute deviations from
     their sub-category's median.
 
-    Medians are exact (``median`` keeps a count per distinct value and aggregates map-side), taken
-    over whole cents so the midpoint of two cents is exact too.
+    Medians are exact. Both are taken from the number of lines per sub-category and cent value, over whole cents
+    so the midpoint of two cents is exact too; only the few medians are joined to the lines.
     """
     lines = enriched.select("row_id", "sub_category", "rounded_profit", cents(F.col("rounded_profit")).alias("c"))
-    med = lines.groupBy(F.col("sub_category").alias("g")).agg(F.median("c").alias("m"))
-    dev = lines.join(med, F.col("sub_category").eqNullSafe(F.col("g"))).select(
-        "row_id", "sub_category", "rounded_profit", "c", "m", F.abs(F.col("c") - F.col("m")).alias("dev")
-    )
-    mad = dev.groupBy(F.col("sub_category").alias("g")).agg(F.median("dev").alias("d"))
-    scored = dev.join(mad, F.col("sub_category").eqNullSafe(F.col("g"))).drop("g")
-    return scored.filter((F.col("d") > 0) & (F.col("dev") > threshold * F.col("d"))).select(
+    values = lines.groupBy("sub_category", "c").agg(F.count(F.lit(1)).alias("n"))
+    median = values.groupBy(F.col("sub_category").alias("g")).agg(F.percentile("c", 0.5, F.col("n")).alias("m"))
+    deviations = values.join(median, F.col("sub_category").eqNullSafe(F.col("g")))
+    typical = deviations.groupBy("g").agg(F.first("m").alias("m"), F.percentile(F.abs(F.col("c") - F.col("m")), 0.5, F.col("n")).alias("d"))
+    scored = lines.join(typical.filter("d > 0"), F.col("sub_category").eqNullSafe(F.col("g")))
+    return scored.filter(F.abs(F.col("c") - F.col("m")) > threshold * F.col("d")).select(
         "row_id",
         "sub_category",
         "rounded_profit",

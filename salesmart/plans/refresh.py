@@ -19,7 +19,7 @@ from salesmart.operators import marts, quality, reports
 from salesmart.operators.cleaning import CLEANERS, clean_customers, clean_orders, clean_products
 from salesmart.operators.dimensions import customer_dimension, product_dimension, silver_orders
 from salesmart.sources.files import Source, extract_sources
-from salesmart.sources.tables import Lakehouse, append_rows, current, read_table, write_table
+from salesmart.sources.tables import Lakehouse, append_rows, current, read_table, replace_values, write_table
 
 SILVER_ORDER_COLUMNS = [
     "row_id", "order_id", "order_date", "ship_date", "ship_mode", "customer_id", "product_id",
@@ -66,6 +66,12 @@ def bronze_ingest(spark: SparkSession, house: Lakehouse, raw: dict[str, DataFram
     return stored_summary(spark, house, "bronze", list(DATASETS), with_columns=True)
 
 
+def add_bronze_files(spark: SparkSession, house: Lakehouse, dataset: str, rows: DataFrame) -> None:
+    """Store the rows of some export files; what bronze has of the same files is replaced, so files can come in any order, or twice."""
+    files = [r[0] for r in rows.select("source_file").distinct().collect()]
+    replace_values(spark, house, "bronze", dataset, rows, "source_file", files)
+
+
 def read_bronze(spark: SparkSession, house: Lakehouse) -> dict[str, DataFrame]:
     return {n: with_normalized_headers(read_table(spark, house, "bronze", n), n) for n in DATASETS}
 
