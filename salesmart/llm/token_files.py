@@ -9,13 +9,10 @@ into memory.
 
 from __future__ import annotations
 
-import os
 import re
 import uuid
 import zlib
-from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import accumulate
 
 import numpy as np
@@ -25,48 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from salesmart.llm import arrays
-
-REMEMBERED = 1_000_000
-BEFORE_WORD = re.compile(r"(?= \S)")
-SPACES = re.compile(r"\s \s| \s")
-
-
-class WordTokenizer:
-    """A byte-level BPE tokenizer of the ``tokenizers`` library that encodes each distinct word once.
-
-    The tokenizer never joins a space to what stands before it if a word follows, so texts are cut there.
-    """
-
-    def __init__(self, path: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.encoded: dict[str, bytes] = {}
-
-    def cut(self, text: str) -> list[str]:
-        if SPACES.search(text) or text[-1:] == " ":
-            return BEFORE_WORD.split(text)
-        first, *rest = text.split(" ")
-        return [first, *[" " + x for x in rest]]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text, as bytes."""
-        if len(self.encoded) > REMEMBERED:
-            self.encoded.clear()
-        cut = [self.cut(text) for text in texts]
-        new = list({x for own in cut for x in own}.difference(self.encoded))
-        code = "H" if self.dtype.itemsize == 2 else "I"
-        for x, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False), strict=True):
-            self.encoded[x] = array(code, found.ids).tobytes()
-        return [b"".join([self.encoded[x] for x in own]) for own in cut]
-
-
-@lru_cache(maxsize=2)
-def word_tokenizer(path: str) -> WordTokenizer:
-    return WordTokenizer(path)
-
+from salesmart.llm.word_ids import spaced_text_ids
 
 def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
     """The file system and path of a folder given as a URI (``file:``, ``hdfs:``, ``s3:``) or a plain path."""
@@ -84,20 +40,22 @@ def write_token_files(documents: DataFrame, tokenizer_path: str, folder: str, en
     def write(batches) -> Iterator[pa.RecordBatch]:
         store, root = open_folder(folder)
         store.create_dir(root)
-        tokenizer, part, own = word_tokenizer(tokenizer_path), TaskContext.get().partitionId(), uuid.uuid4().hex
-        end, offsets, ids = np.array([end_id], dtype=tokenizer.dtype).tobytes(), [0], []
+        coder, part, own = spaced_text_ids(tokenizer_path), TaskContext.get().partitionId(), uuid.uuid4().hex
+        kind = "<u2" if coder.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
+        offsets, ids = [np.zeros(1, dtype=np.int64)], []
         with store.open_output_stream(f"{root}/{own}.ids") as out:
             for piece in arrays.pieces(batches, 1 << 22):
-                for found in tokenizer.encode([x or "" for x in piece["text"].to_pylist()]):
-                    out.write(found + end)
-                    offsets.append(offsets[-1] + len(found) // tokenizer.dtype.itemsize + 1)
+                found, bounds = coder.of(piece["text"])
+                out.write(np.insert(found.astype(kind), bounds[1:], end_id).tobytes())
+                offsets.append(offsets[-1][-1] + bounds[1:] + np.arange(1, len(bounds)))
                 ids.append(piece["doc_id"])
-        for name, content in (("offsets", np.array(offsets, dtype="<u8").tobytes()), ("documents", _id_column(ids))):
+        offsets = np.concatenate(offsets)
+        for name, content in (("offsets", offsets.astype("<u8").tobytes()), ("documents", _id_column(ids))):
             with store.open_output_stream(f"{root}/{own}.{name}") as out:
                 out.write(content)
         for name in ("ids", "offsets", "documents"):
             store.move(f"{root}/{own}.{name}", f"{root}/{name}-{part:05d}.bin")
-        yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "documents": [len(offsets) - 1], "tokens": [offsets[-1]]})
+        yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "documents": [len(offsets) - 1], "tokens": [int(offsets[-1])]})
 
     parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = documents.select("doc_id", "text").repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id")
@@ -115,7 +73,7 @@ def _id_column(ids: list[pa.Array]) -> bytes:
     return sink.getvalue().to_pybytes()
 
 
-def read_token_files(spark, folder: str, parts: list[tuple[int, int, int]], id_bytes: int = 2) -> DataFrame:
+def read_token_files(spark, folder: str, parts: list[tuple[int, int, int]]) -> DataFrame:
     """Each document's ``doc_id``, ``start`` (ids before it in the whole), ``n_tokens`` and ``ids_crc32``.
 
     The checksum is of the ids as unsigned little-endian 32-bit integers.
@@ -127,7 +85,7 @@ def read_token_files(spark, folder: str, parts: list[tuple[int, int, int]], id_b
             for part, base in zip(batch["part"].to_pylist(), batch["base"].to_pylist(), strict=True):
                 mapped = {name: store.open_input_file(f"{root}/{name}-{part:05d}.bin") for name in ("ids", "offsets", "documents")}
                 offsets = np.frombuffer(mapped["offsets"].read_buffer(), dtype="<u8").astype(np.int64)
-                at = 0
+                at, id_bytes = 0, mapped["ids"].size() // max(1, int(offsets[-1]))
                 for own in pa.ipc.open_stream(mapped["documents"]):
                     sums = []
                     for i in range(at, at + len(own)):

@@ -1,7 +1,7 @@
-"""Token ids of whole texts from a tokenizer that never looks across white space.
+"""Token ids of whole texts from tokenizers that first split a text into words by a fixed pattern.
 
-Texts are cut at white space by Arrow, each distinct word is encoded once, and the ids of a text are
-gathered from those of its words. What is remembered is limited by its bytes, as one "word" may be
+Texts are cut where the pattern is sure to end a word, each distinct word is encoded once, and the ids of a
+text are gathered from those of its words. What is remembered is limited by its bytes, as one "word" may be
 a whole text in a language without spaces.
 """
 
@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -153,7 +154,7 @@ class TextIds:
     def _encode_each(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         found = [x.ids for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
         sizes = np.fromiter(map(len, found), np.int64, len(found))
-        return np.fromiter((x for own in found for x in own), np.uint32, int(sizes.sum())), sizes
+        return np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum())), sizes
 
     def of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and the bounds of each text; null counts as empty."""
@@ -168,6 +169,65 @@ class TextIds:
         return ids, np.concatenate([[0], np.cumsum(sizes)])[bounds]
 
 
+# Further classes for tokenizers that keep white space: a space, a line feed, ``<``, which may begin a
+# special token, and the first bytes of characters among which there is other white space.
+SPACE, LINE, OPENING, DOUBTFUL = 7, 8, 9, 10
+SPACED = CLASSES.copy()
+SPACED[[32, 10, ord("<"), 0xC2, 0xE1, 0xE2, 0xE3]] = [SPACE, LINE, OPENING, *[DOUBTFUL] * 4]
+SPACED_ENDS = np.zeros((11, 11), dtype=bool)
+for before, after in [(1, 2), (1, 3), (1, 4), (1, 9), (2, 1), (2, 3), (2, 4), (2, 9), (3, 1), (3, 2)]:
+    SPACED_ENDS[before, after] = True
+
+
+def cut_spaced_texts(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All words of the texts, with the space before each, and the bounds of each text among them.
+
+    A run of white space gives its last space to the word after it. A single line feed between other characters stands alone.
+    """
+    data, bounds = arrays.text_bytes(texts)
+    classes = np.take(SPACED, data)
+    begins = np.zeros(len(data) + 1, dtype=bool)
+    begins[1:-1] = np.take(SPACED_ENDS.ravel(), classes[:-1] * np.uint8(11) + classes[1:])
+    space = classes[:-1] == SPACE
+    space[bounds[1:-1][(bounds[1:-1] > 0) & (bounds[1:-1] < len(data))] - 1] = False
+    begins[:-2] |= space & (classes[1:] > 0) & (classes[1:] < SPACE)
+    plain = (classes > 0) & (classes < 6)
+    line = np.flatnonzero((classes[1:-1] == LINE) & plain[:-2] & plain[2:]) + 1
+    begins[line] = begins[line + 1] = True
+    begins[bounds] = True
+    starts = np.flatnonzero(begins[:-1])
+    buffers = [None, pa.py_buffer(np.append(starts, len(data)).astype(np.int64)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_string(), len(starts), buffers), np.searchsorted(starts, bounds)
+
+
+class SpacedTextIds:
+    """Ids of whole texts, for a byte-level tokenizer file of the ``tokenizers`` library that keeps white space
+    and splits texts into contractions and runs of letters, digits, other characters and white space."""
+
+    def __init__(self, path: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_file(path)
+        self.words = WordIds(self._encode)
+
+    def _encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = [x.ids for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        return np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum())), sizes
+
+    def of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, end to end, and the bounds of each text; null counts as empty."""
+        words, bounds = cut_spaced_texts(texts)
+        ids, sizes = self.words.of(words)
+        return ids, np.concatenate([[0], np.cumsum(sizes)])[bounds]
+
+
+@lru_cache(maxsize=2)
+def spaced_text_ids(path: str) -> SpacedTextIds:
+    return SpacedTextIds(path)
+
+
 @lru_cache(maxsize=2)
 def text_ids(path: str) -> TextIds:
     return TextIds(path)

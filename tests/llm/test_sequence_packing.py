@@ -21,14 +21,14 @@ ODD = ["", " ", "a", "Don't  STOP now", "é ́x", "<|endoftext|> x<|startofte
 
 
 @lru_cache
-def library():
+def library(path: str):
     from tokenizers import Tokenizer
 
-    return Tokenizer.from_file(MODEL)
+    return Tokenizer.from_file(path)
 
 
-def library_ids(texts: list[str]) -> list[list[int]]:
-    return [x.ids for x in library().encode_batch(texts, add_special_tokens=False)]
+def library_ids(texts: list[str], path: str = MODEL) -> list[list[int]]:
+    return [x.ids for x in library(path).encode_batch(texts, add_special_tokens=False)]
 
 
 def coded(texts, coder=None) -> list[list[int]]:
@@ -54,6 +54,15 @@ def test_ids_of_any_text(texts):
     assert coded(texts, coder) == library_ids(texts)
 
 
+SPACED = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.lists(st.one_of(st.characters(exclude_categories=["Cs"]), st.sampled_from([*"aBtS'|<>19   \n\n\t\r\u00a0\u3000éあ", "<|endoftext|>"])), max_size=25).map("".join), min_size=1, max_size=5))
+def test_ids_of_any_text_with_its_spaces(texts):
+    assert coded(texts, word_ids.spaced_text_ids(SPACED)) == library_ids(texts, SPACED)
+
+
 @settings(max_examples=100, deadline=None)
 @given(
     st.lists(st.tuples(st.integers(0, 90), st.integers(1, 90)), max_size=400),
