@@ -12,6 +12,8 @@ are not in their hub's group are compared with all others of that hub, in tiles
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import and_
 
 import numpy as np
 import pyarrow as pa
@@ -41,12 +43,13 @@ def _ngrams(piece: pa.RecordBatch, words: int) -> tuple[np.ndarray, np.ndarray]:
     return arrays.run_hashes(sums, at, at + np.repeat(np.minimum(n, words), counts)), np.append(own, counts.sum())
 
 
-def ngram_sets(documents: DataFrame, words: int, percent: int) -> DataFrame:
-    """Each row's ``doc_id``, set size ``n``, two sums that identify the set, and the set if it may have a partner.
+def ngram_sets(documents: DataFrame, words: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Each row's ``doc_id``, set size ``n`` and two sums that identify the set; and the sets that may have a partner.
 
     Of a similar pair's n-grams, few are in one set only. A count-min sketch of a fixed share of all
     n-grams shows which are surely in one document; with more of those than a pair allows, a document
-    has no partner.
+    has no partner. Sets are cut into fragments, ``parts``. They are made anew from the texts for the one document that stands for
+    all with its set, ``rep``, and dealt by it, so they are stored once and later joins leave them where they are.
     """
     limit = np.uint64(int(SAMPLED * 2**64))
 
@@ -57,60 +60,97 @@ def ngram_sets(documents: DataFrame, words: int, percent: int) -> DataFrame:
 
     sketch = documents.sparkSession.sparkContext.broadcast(repeats(documents.select("text"), sampled))
 
-    def describe(batches) -> Iterator[pa.RecordBatch]:
+    def described(batches) -> Iterator[tuple]:
         for piece in arrays.pieces(batches):
             hashes, bounds = _ngrams(piece, words)
             sets = [np.unique(hashes[a:b]) for a, b in zip(bounds, bounds[1:], strict=False)]
             hashes, sizes = np.concatenate(sets), np.array([len(x) for x in sets])
-            row = np.repeat(np.arange(len(sets)), sizes)
+            sums = [np.add.reduceat(np.append(arrays.mix(hashes ^ np.uint64(k)), np.uint64(0)), np.cumsum(sizes) - sizes).view(np.int64) for k in (1, 2)]
+            yield [piece["doc_id"], pa.array(sizes), *map(pa.array, sums)], hashes, sizes
+
+    def describe(batches) -> Iterator[pa.RecordBatch]:
+        for columns, _, _ in described(batches):
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n", "first", "second"])
+
+    def cut(batches) -> Iterator[pa.RecordBatch]:
+        for columns, hashes, sizes in described(batches):
+            row = np.repeat(np.arange(len(sizes)), sizes)
             tested = np.flatnonzero(hashes < limit)
-            alone = np.bincount(row[tested][~sketch.value(hashes[tested])], minlength=len(sets))
+            alone = np.bincount(row[tested][~sketch.value(hashes[tested])], minlength=len(sizes))
             maybe = (alone * percent <= (100 - percent) * sizes) & (sizes > 0)
-            sums = [np.add.reduceat(np.append(arrays.mix(hashes ^ np.uint64(k)), np.uint64(0)), np.cumsum(sizes) - sizes).view(np.int64) for k in (1, 2)]
-            kept = [x.tobytes() if ok else None for x, ok in zip(sets, maybe, strict=True)]
-            yield pa.RecordBatch.from_arrays([piece["doc_id"], pa.array(sizes), *map(pa.array, sums), pa.array(kept, pa.binary())], ["doc_id", "n", "first", "second", "ngrams"])
+            places = np.bincount(row * FRAGMENTS + (hashes // np.uint64(2**64 // FRAGMENTS)).astype(np.int64), minlength=len(sizes) * FRAGMENTS)
+            inner = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(places)), pa.int32()), pa.array(hashes.view(np.int64)))
+            parts = pa.ListArray.from_arrays(pa.array(np.arange(0, len(places) + 1, FRAGMENTS), pa.int32()), inner)
+            yield pa.RecordBatch.from_arrays([*columns, parts], ["doc_id", "n", "first", "second", "parts"]).filter(pa.array(maybe))
+
+    texts, kinds = documents.select("doc_id", "text"), ["n", "first", "second"]
+    found = cut_lineage(texts.mapInArrow(describe, "doc_id long, n long, first long, second long"))
+    classes = found.filter("n > 0").groupBy(*[F.col(c).alias(f"_{c}") for c in kinds]).agg(F.min("doc_id").alias("rep"))
+    same = reduce(and_, [F.col(c).bitwiseXOR(F.col(f"_{c}")) == 0 for c in kinds])
+    parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = texts.mapInArrow(cut, "doc_id long, n long, first long, second long, parts array<array<long>>").repartition(parts, "doc_id")
+    sets = dealt.join(classes.repartition(parts, "rep"), (F.col("doc_id") == F.col("rep")) & same).dropDuplicates(["rep", *kinds])
+    return found, cut_lineage(sets.select("rep", "n", "parts"))
+
+
+def _rows(column) -> list[np.ndarray]:
+    """The sets in a list column."""
+    column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+    values, bounds = column.values.to_numpy(), column.offsets.to_numpy()
+    return [values[a:b] for a, b in zip(bounds, bounds[1:], strict=False)]
+
 
-    return cut_lineage(documents.select("doc_id", "text").mapInArrow(describe, "doc_id long, n long, first long, second long, ngrams binary"))
+def frequent_ngrams(sets: DataFrame, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Leading 32 bits of n-grams that ``least`` or more sets have, in order, with their numbers.
+
+    Only those bits are counted, in buckets, sorted and in two halves, of which the first takes hardly any room.
+    """
+
+    def keys(batches) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own = np.sort((batch["ngrams"].flatten().to_numpy().view(np.uint64) >> np.uint64(32)).astype(np.uint32))
+            yield arrays.packed((own >> 24).astype(np.int64), high=(own >> 16).astype(np.uint16), low=own.astype(np.uint16))
+
+    def counted(table: pa.Table) -> pa.Table:
+        own = arrays.unpacked(table["high"], np.uint16).astype(np.int64) << 16 | arrays.unpacked(table["low"], np.uint16)
+        own, n = np.unique(own, return_counts=True)
+        return pa.table({"key": own[n >= least], "n": n[n >= least]})
+
+    packed = sets.select(F.flatten("parts").alias("ngrams")).mapInArrow(keys, "bucket int, high binary, low binary")
+    found = packed.groupBy("bucket").applyInArrow(counted, "key long, n long").toArrow().sort_by("key")
+    return found["key"].to_numpy(), found["n"].to_numpy()
 
 
 def early_ngrams(sets: DataFrame, percent: int) -> DataFrame:
     """The first n-grams of each set in the global order, one of which any partner shares.
 
     N-grams that make up ``FREQUENT`` of all or more come last, by frequency; there are ``1 / FREQUENT``
-    at most. Returns ``rep``, ``n``, ``ngram`` and ``typical``, the share of frequent n-grams in the set.
+    at most. Those with the same leading bits count as one, which keeps the order the same for all sets. Returns ``rep``, ``n``, ``ngram`` and ``typical``, the share of frequent n-grams in the set.
     """
     total = sets.agg(F.sum("n")).first()[0] or 0
 
-    def each(batches) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            own, n = np.unique(arrays.unpacked(batch["ngrams"], np.int64), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(own), pa.array(n)], ["ngram", "n"])
-
-    counts = sets.select("ngrams").mapInArrow(each, "ngram long, n long").groupBy("ngram").agg(F.sum("n").alias("n"))
-    found = counts.filter(F.col("n") >= max(2.0, FREQUENT * total)).toArrow()
-    ngrams = found["ngram"].to_numpy()
-    order = np.argsort(ngrams)
-    shared = sets.sparkSession.sparkContext.broadcast((ngrams[order], found["n"].to_numpy()[order]))
+    shared = sets.sparkSession.sparkContext.broadcast(frequent_ngrams(sets, max(2.0, FREQUENT * total)))
 
     def first(batches) -> Iterator[pa.RecordBatch]:
         frequent, counts = shared.value
         for batch in batches:
             out: list[tuple] = []
-            for rep, n, own in zip(*(batch[c].to_pylist() for c in ("rep", "n", "ngrams")), strict=True):
-                own = np.frombuffer(own, np.int64)
-                at = np.minimum(np.searchsorted(frequent, own), max(len(frequent) - 1, 0))
-                weight = np.where(frequent[at] == own, counts[at], 0) if len(frequent) else np.zeros(len(own), np.int64)
+            for rep, n, own in zip(batch["rep"].to_pylist(), batch["n"].to_pylist(), _rows(batch["ngrams"]), strict=True):
+                key = (own.view(np.uint64) >> np.uint64(32)).astype(np.int64)
+                at = np.minimum(np.searchsorted(frequent, key), max(len(frequent) - 1, 0))
+                weight = np.where(frequent[at] == key, counts[at], 0) if len(frequent) else np.zeros(len(own), np.int64)
                 least = -(-n * percent // 100)
                 early = own[np.lexsort((own, weight))[: n - least + 1]]
                 out.append((np.full(len(early), rep), np.full(len(early), n), early, np.full(len(early), (weight > 0).mean())))
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*out, strict=True)], ["rep", "n", "ngram", "typical"])
 
-    return sets.select("rep", "n", "ngrams").mapInArrow(first, "rep long, n long, ngram long, typical double")
+    return sets.select("rep", "n", F.flatten("parts").alias("ngrams")).mapInArrow(first, "rep long, n long, ngram long, typical double")
 
 
-def similar_pairs(pairs: DataFrame, fragments: DataFrame, percent: int) -> DataFrame:
-    """Those of the pairs ``a``, ``b`` whose sets overlap by ``percent`` or more of their union."""
+def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Those of the pairs ``a``, ``b`` whose sets overlap by ``percent`` or more of their union, counted by fragment."""
+    fragments = sets.select("rep", "n", F.posexplode("parts").alias("fragment", "part"))
     left = fragments.select(F.col("rep").alias("a"), "fragment", F.col("n").alias("n_a"), F.col("part").alias("part_a"))
     right = fragments.select(F.col("rep").alias("b"), "fragment", F.col("n").alias("n_b"), F.col("part").alias("part_b"))
     both = pairs.join(left, "a").join(right, ["b", "fragment"])
@@ -149,7 +189,7 @@ def links_beside_hubs(members: DataFrame, sets: DataFrame, percent: int) -> Data
     tiles and all sets of the hub into columns, so no task holds more than two blocks.
     """
     sizes = members.groupBy("hub").agg(F.ceil(F.count_if("apart") / TILE).alias("rows"), F.ceil(F.count(F.lit(1)) / TILE).alias("columns")).filter("rows > 0")
-    dealt = members.join(sizes, "hub").join(sets.select("rep", "ngrams"), "rep")
+    dealt = members.join(sizes, "hub").join(sets.select("rep", F.flatten("parts").alias("ngrams")), "rep")
     own = lambda n: F.pmod(F.xxhash64("rep"), F.col(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n).cast("int") - 1))
     asked = dealt.filter("apart").withColumn("row", own("rows")).withColumn("column", every("columns"))
@@ -158,7 +198,7 @@ def links_beside_hubs(members: DataFrame, sets: DataFrame, percent: int) -> Data
 
     def tile(table: pa.Table) -> pa.Table:
         ids, asked = table["rep"].to_numpy(), table["asked"].to_numpy()
-        own = [np.frombuffer(x, np.int64) for x in table["ngrams"].to_pylist()]
+        own = _rows(table["ngrams"])
         left, right = np.flatnonzero(asked), np.flatnonzero(~asked)
         if not (len(left) and len(right)):
             return pa.table({"a": ids[:0], "b": ids[:0]})
@@ -181,28 +221,14 @@ def group_similar_documents(documents: DataFrame, words: int = 5, percent: int =
     Returns ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id reachable by links. Null and
     empty texts have no n-grams and link with nothing, nor do rows with a null id.
     """
-    described = ngram_sets(documents, words, percent)
+    described, sets = ngram_sets(documents, words, percent)
     kinds = ["n", "first", "second"]
     classes = described.filter("n > 0 AND doc_id IS NOT NULL").groupBy(*kinds).agg(F.min("doc_id").alias("rep"))
-    sets = cut_lineage(described.filter("ngrams IS NOT NULL AND doc_id IS NOT NULL").groupBy(*kinds).agg(F.min("doc_id").alias("rep"), F.any_value("ngrams").alias("ngrams")))
-
-    def cut(batches) -> Iterator[pa.RecordBatch]:
-        edges = np.linspace(-(2.0**63), 2.0**63, FRAGMENTS + 1)[1:-1].astype(np.int64)
-        for batch in batches:
-            rows = []
-            for rep, n, own in zip(*(batch[c].to_pylist() for c in ("rep", "n", "ngrams")), strict=True):
-                own = np.sort(np.frombuffer(own, np.int64))
-                rows += [(rep, n, k, part) for k, part in enumerate(np.split(own, np.searchsorted(own, edges))) if len(part)]
-            if rows:
-                ids, sizes, places, parts = zip(*rows, strict=True)
-                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(sizes), pa.array(places, pa.int32()), pa.array(parts, pa.list_(pa.int64()))], ["rep", "n", "fragment", "part"])
-
-    fragments = sets.select("rep", "n", "ngrams").mapInArrow(cut, "rep long, n long, fragment int, part array<long>")
     early = cut_lineage(early_ngrams(sets, percent))
     near_size = lambda x, y: 100 * F.least(x, y) >= percent * F.greatest(x, y)
     hubs = early.groupBy("ngram").agg(F.max(F.struct("typical", "n", (-F.col("rep")).alias("id"))).alias("hub"), F.count(F.lit(1)).alias("members")).filter("members > 1")
     tried = early.join(hubs, "ngram").withColumn("other", -F.col("hub.id")).filter((F.col("rep") != F.col("other")) & near_size(F.col("n"), F.col("hub.n")))
-    links = cut_lineage(similar_pairs(tried.select(F.col("rep").alias("a"), F.col("other").alias("b")).distinct(), fragments, percent))
+    links = cut_lineage(similar_pairs(tried.select(F.col("rep").alias("a"), F.col("other").alias("b")).distinct(), sets, percent))
 
     groups = cut_lineage(components(links))
     group_of = lambda name: groups.select(F.col("id").alias(name), F.col("component").alias(f"{name}_group"))
