@@ -186,9 +186,11 @@ def links_beside_hubs(members: DataFrame, sets: DataFrame, percent: int) -> Data
     """Links of sets outside their hub's group: ``a``, ``b``, one from each set to the least of its group in a tile.
 
     ``members`` has ``hub``, ``rep`` and ``apart``, whether the set is outside. Those are dealt into rows of
-    tiles and all sets of the hub into columns, so no task holds more than two blocks.
+    tiles and all sets of the hub into columns, so no task holds more than two blocks. The hub itself has been
+    compared with each, so a hub with one more set has nothing left to compare.
     """
-    sizes = members.groupBy("hub").agg(F.ceil(F.count_if("apart") / TILE).alias("rows"), F.ceil(F.count(F.lit(1)) / TILE).alias("columns")).filter("rows > 0")
+    members = members.filter("hub != rep")
+    sizes = members.groupBy("hub").agg(F.ceil(F.count_if("apart") / TILE).alias("rows"), F.ceil(F.count(F.lit(1)) / TILE).alias("columns"), F.count(F.lit(1)).alias("others")).filter("rows > 0 AND others > 1").drop("others")
     dealt = members.join(sizes, "hub").join(sets.select("rep", F.flatten("parts").alias("ngrams")), "rep")
     own = lambda n: F.pmod(F.xxhash64("rep"), F.col(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n).cast("int") - 1))
