@@ -114,11 +114,12 @@ def frequent_ngrams(sets: DataFrame, least: float) -> tuple[np.ndarray, np.ndarr
     def counted(table: pa.Table) -> pa.Table:
         own = arrays.unpacked(table["high"], np.uint16).astype(np.int64) << 16 | arrays.unpacked(table["low"], np.uint16)
         own, n = np.unique(own, return_counts=True)
-        return pa.table({"key": own[n >= least], "n": n[n >= least]})
+        return pa.table({"keys": [own[n >= least].tobytes()], "counts": [n[n >= least].tobytes()]})
 
     packed = sets.select(F.flatten("parts").alias("ngrams")).mapInArrow(keys, "bucket int, high binary, low binary")
-    found = packed.groupBy("bucket").applyInArrow(counted, "key long, n long").toArrow().sort_by("key")
-    return found["key"].to_numpy(), found["n"].to_numpy()
+    found = packed.groupBy("bucket").applyInArrow(counted, "keys binary, counts binary").toArrow()
+    keys, counts = (arrays.unpacked(found[c], np.int64) for c in ("keys", "counts"))
+    return keys[order := np.argsort(keys)], counts[order]
 
 
 def early_ngrams(sets: DataFrame, percent: int) -> DataFrame:
@@ -185,34 +186,37 @@ def overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
 def links_beside_hubs(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links of sets outside their hub's group: ``a``, ``b``, one from each set to the least of its group in a tile.
 
-    ``members`` has ``hub``, ``rep`` and ``apart``, whether the set is outside. Those are dealt into rows of
-    tiles and all sets of the hub into columns, so no task holds more than two blocks. The hub itself has been
+    ``members`` has ``hub``, ``rep``, its size ``n`` and ``apart``, whether the set is outside. Those are dealt into rows of
+    tiles and all sets of the hub that are near in size into columns, so no task holds more than two blocks; a set that meets itself is sent there once. The hub itself has been
     compared with each, so a hub with one more set has nothing left to compare.
     """
     members = members.filter("hub != rep")
-    sizes = members.groupBy("hub").agg(F.ceil(F.count_if("apart") / TILE).alias("rows"), F.ceil(F.count(F.lit(1)) / TILE).alias("columns"), F.count(F.lit(1)).alias("others")).filter("rows > 0 AND others > 1").drop("others")
-    dealt = members.join(sizes, "hub").join(sets.select("rep", F.flatten("parts").alias("ngrams")), "rep")
+    count = lambda c: F.ceil(c / TILE)
+    asked_n = F.when(F.col("apart"), F.col("n"))
+    sizes = members.groupBy("hub").agg(count(F.count_if("apart")).alias("rows"), count(F.count(F.lit(1))).alias("columns"), F.count(F.lit(1)).alias("others"), F.min(asked_n).alias("low"), F.max(asked_n).alias("high"))
+    near = (100 * F.col("n") >= percent * F.col("low")) & (percent * F.col("n") <= 100 * F.col("high"))
+    dealt = members.join(sizes.filter("rows > 0 AND others > 1"), "hub").filter(near).join(sets.select("rep", F.flatten("parts").alias("ngrams")), "rep")
     own = lambda n: F.pmod(F.xxhash64("rep"), F.col(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n).cast("int") - 1))
-    asked = dealt.filter("apart").withColumn("row", own("rows")).withColumn("column", every("columns"))
-    others = dealt.withColumn("column", own("columns")).withColumn("row", every("rows"))
-    tiles = asked.withColumn("asked", F.lit(True)).unionByName(others.withColumn("asked", F.lit(False)))
+    asked = dealt.filter("apart").withColumn("row", own("rows")).withColumn("column", every("columns")).withColumn("other", F.col("column") == own("columns"))
+    others = dealt.withColumn("column", own("columns")).withColumn("row", every("rows")).filter(~F.col("apart") | (F.col("row") != own("rows")))
+    tiles = asked.withColumn("asked", F.lit(True)).unionByName(others.withColumns({"asked": F.lit(False), "other": F.lit(True)}))
 
     def tile(table: pa.Table) -> pa.Table:
-        ids, asked = table["rep"].to_numpy(), table["asked"].to_numpy()
+        ids, asked, other = (table[c].to_numpy() for c in ("rep", "asked", "other"))
         own = _rows(table["ngrams"])
-        left, right = np.flatnonzero(asked), np.flatnonzero(~asked)
+        left, right = np.flatnonzero(asked), np.flatnonzero(other)
         if not (len(left) and len(right)):
             return pa.table({"a": ids[:0], "b": ids[:0]})
         shared = overlaps([own[i] for i in left], [own[i] for i in right])
         n = np.array([len(x) for x in own])
         i, j = np.nonzero((100 + percent) * shared >= percent * (n[left][:, None] + n[right]))
         i, j = left[i], right[j]
-        other = ids[i] != ids[j]
-        node, root = spanning_links(i[other], j[other], ids)
+        apart = ids[i] != ids[j]
+        node, root = spanning_links(i[apart], j[apart], ids)
         return pa.table({"a": node, "b": root})
 
-    return tiles.select("hub", "row", "column", "asked", "rep", "ngrams").groupBy("hub", "row", "column").applyInArrow(tile, "a long, b long")
+    return tiles.select("hub", "row", "column", "asked", "other", "rep", "ngrams").groupBy("hub", "row", "column").applyInArrow(tile, "a long, b long")
 
 
 def group_similar_documents(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -234,9 +238,9 @@ def group_similar_documents(documents: DataFrame, words: int = 5, percent: int =
 
     groups = cut_lineage(components(links))
     group_of = lambda name: groups.select(F.col("id").alias(name), F.col("component").alias(f"{name}_group"))
-    members = early.join(hubs, "ngram").select((-F.col("hub.id")).alias("hub"), "rep").distinct().join(group_of("rep"), "rep", "left").join(group_of("hub"), "hub", "left")
+    members = early.join(hubs, "ngram").select((-F.col("hub.id")).alias("hub"), "rep", "n").distinct().join(group_of("rep"), "rep", "left").join(group_of("hub"), "hub", "left")
     apart = F.coalesce("rep_group", "rep") != F.coalesce("hub_group", "hub")
-    beside = links_beside_hubs(cut_lineage(members.select("hub", "rep", apart.alias("apart"))), sets, percent)
+    beside = links_beside_hubs(cut_lineage(members.select("hub", "rep", "n", apart.alias("apart"))), sets, percent)
     groups = components(links.unionByName(beside))
 
     named = classes.join(groups, F.col("rep") == groups["id"], "left").select(*kinds, F.coalesce("component", "rep").alias("component_id"))
