@@ -102,16 +102,17 @@ def cut_windows(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
 def train(labelled: DataFrame, per_language: int = 400, windows_each: int = 4) -> ByteNetwork:
     """Fit the network on ``text`` and ``lang`` of a bounded sample of the rows that have both.
 
-    At most ``per_language`` texts of each language are used, chosen by a hash of the text, with
-    ``windows_each`` windows of each, spread over the text. Only those windows reach the driver.
+    At most ``per_language`` different texts of each language are used, chosen by a hash of the text, with
+    ``windows_each`` windows of each, spread over the text. Only those windows reach the driver, once
+    each however often their text occurs.
     """
+    order = F.xxhash64("text")
     labelled = labelled.select("text", "lang").filter(F.col("text").rlike(r"\p{L}") & F.col("lang").isNotNull())
-    counts = {r["lang"]: r["n"] for r in labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
+    counts = {r["lang"]: r["n"] for r in labelled.groupBy("lang").agg(F.count_distinct(order).alias("n")).collect()}
     share = F.lit(0.0)
     for lang, n in counts.items():
         share = F.when(F.col("lang") == lang, F.lit(min(1.0, 1.3 * per_language / n))).otherwise(share)
-    order = F.xxhash64("text")
-    chosen = labelled.withColumn("order", order).filter(F.pmod(F.col("order"), F.lit(1_000_000)) < share * 1_000_000)
+    chosen = labelled.withColumn("order", order).filter(F.col("order") / 2.0**64 + 0.5 <= share)
 
     def excerpts(batches) -> Iterator[pa.RecordBatch]:
         for piece in arrays.pieces(batches):
@@ -121,7 +122,7 @@ def train(labelled: DataFrame, per_language: int = 400, windows_each: int = 4) -
             at = np.concatenate(at) if at else np.zeros(0, dtype=int)
             yield pa.RecordBatch.from_arrays([piece["order"].take(pa.array(row[at])), piece["lang"].take(pa.array(row[at])), pa.array([w.tobytes() for w in windows[at]], pa.binary())], ["order", "lang", "window"])
 
-    rows = sorted({(r[0], r[1], bytes(r[2])) for r in chosen.mapInArrow(excerpts, "order long, lang string, window binary").collect()})
+    rows = sorted((r[0], r[1], bytes(r[2])) for r in chosen.mapInArrow(excerpts, "order long, lang string, window binary").distinct().collect())
     languages, used, kept = sorted(counts), {}, []
     for order, lang, window in rows:
         own = used.setdefault(lang, set())

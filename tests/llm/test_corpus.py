@@ -191,6 +191,16 @@ def test_languages_are_learned(spark):
     assert language_id.identify_languages(df, language_id.train(df.limit(0))).filter("lang_pred = 'und'").count() == len(docs) + 3
 
 
+def test_languages_are_learned_from_texts_with_many_copies(spark):
+    rng, syllables = random.Random(9), {"one": ["tha", "ing", "wer"], "two": ["eau", "é", "que"]}
+    told = lambda lang: " ".join("".join(rng.choices(syllables[lang], k=3)) for _ in range(60))
+    few = spark.createDataFrame([(told(lang), lang) for lang in ["one", "two"] * 5], "text string, lang string")
+    network = language_id.train(few.crossJoin(spark.range(2000)))
+    new = spark.createDataFrame([(i, told(lang), lang) for i, lang in enumerate(["one", "two"] * 20)], "doc_id long, text string, lang string")
+    found = language_id.identify_languages(new, network, keep=("lang",)).collect()
+    assert np.mean([r["lang_pred"] == r["lang"] for r in found]) > 0.9
+
+
 def test_suffix_tree_scores(spark):
     rng = random.Random(8)
     docs = [(i, " ".join(f"{'ab'[i % 2]}{rng.randrange(12)}" for _ in range(80))) for i in range(80)] + [(80, None), (81, "unseen words")]
