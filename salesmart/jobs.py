@@ -25,9 +25,9 @@ from salesmart.functions import (
     round_money,
     trim_spaces,
 )
-from salesmart.operators import analytics, cleaning, dimensions, graph, history, marts, models, quality, reports, sketches
+from salesmart.operators import analytics, cleaning, dimensions, graph, history, marts, models, quality, recovery, reports, sketches
 from salesmart.operators.cleaning import customer_sheet
-from salesmart.plans import merges, reconcile, refresh
+from salesmart.plans import all_orders, erasure, merges, reconcile, refresh
 from salesmart.sources.raw import RAW_TABLES, read_landed, read_raw
 from salesmart.sources.tables import Lakehouse, read_table, write_table
 
@@ -549,11 +549,15 @@ def repeat_purchase_interval(spark: SparkSession, source_dir: str) -> DataFrame:
     return history.repeat_purchase_interval(marts.enriched_orders(s["orders"], s["customers"], s["products"], ("segment",)))
 
 
+def _web_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cleaning.drop_duplicate_rows(cleaning.clean_orders(read_raw(spark, source_dir, "web_orders")))
+
+
 def web_orders_refresh(spark: SparkSession, source_dir: str, house: Lakehouse | None = None) -> DataFrame:
     """Clean the web shop's typed order lines, enrich them and store them as a gold table of their own."""
-    lines = cleaning.drop_duplicate_rows(cleaning.clean_orders(read_raw(spark, source_dir, "web_orders")))
     customers = dimensions.customer_dimension(_clean(spark, source_dir, "customers"))
-    fact = marts.enriched_orders(lines, customers, dimensions.product_dimension(_clean(spark, source_dir, "products")))
+    products = dimensions.product_dimension(_clean(spark, source_dir, "products"))
+    fact = marts.enriched_orders(_web_lines(spark, source_dir), customers, products)
     house = house or Lakehouse.for_job(spark, "web_orders_refresh")
     write_table(spark, house, "gold", "web_orders", fact)
     return read_table(spark, house, "gold", "web_orders", fact.columns)
@@ -564,6 +568,28 @@ def promotion_profit_by_channel(spark: SparkSession, source_dir: str) -> DataFra
     return history.promotion_profit_by_channel(web_orders_refresh(spark, source_dir))
 
 
+def all_orders_refresh(spark: SparkSession, source_dir: str, house: Lakehouse | None = None) -> DataFrame:
+    """Store one gold fact over both order systems, its aggregate and the four reports; returns the stored aggregate."""
+    s = _silver(spark, source_dir)
+    facts = [marts.enriched_orders(lines, s["customers"], s["products"]) for lines in (s["orders"], _web_lines(spark, source_dir))]
+    return all_orders.refresh_all_orders(spark, house or Lakehouse.for_job(spark, "all_orders_refresh"), *facts)
+
+
+def recovered_order_lines(spark: SparkSession, source_dir: str, house: Lakehouse | None = None) -> DataFrame:
+    """Store the order lines that gold lacks only because an id differs from a known one in case or white space."""
+    s = _silver(spark, source_dir)
+    house = house or Lakehouse.for_job(spark, "recovered_order_lines")
+    write_table(spark, house, "gold", "recovered_orders", recovery.recovered_order_lines(s["orders"], s["customers"], s["products"]))
+    return read_table(spark, house, "gold", "recovered_orders")
+
+
+def inactive_customer_erasure(spark: SparkSession, source_dir: str, house: Lakehouse | None = None, cutoff: str = "2022-01-01") -> DataFrame:
+    """Build all layers, then erase the personal data of customers who ordered nothing since ``cutoff`` from each of them."""
+    house = house or Lakehouse.for_job(spark, "inactive_customer_erasure")
+    refresh.full_refresh(spark, house, _raw_as_loaded(spark, source_dir))
+    return erasure.erase_inactive_customers(spark, house, cutoff, (_web_lines(spark, source_dir),))
+
+
 # ---------------------------------------------------------------- single steps of the layers
 
 

@@ -698,3 +698,48 @@ SELECT CAST(year(o.order_date) AS INTEGER) AS order_year, p.category, p.sub_cate
 FROM clean_orders o JOIN clean_customers c ON o.customer_id = c.customer_id JOIN clean_products p ON o.product_id = p.product_id
 GROUP BY ALL"""
 EXPECTED_SQL["refresh_without_dedupe"] = REFRESH_WITHOUT_DEDUPE_SQL
+
+ALL_ORDERS_REFRESH_SQL = "WITH " + _GOLD + ",\n" + _WEB_CTE + f""",
+master AS (
+  SELECT order_date, category, sub_category, customer_name, {_cents('rounded_profit')} AS ordered, 0 AS web FROM enriched
+  UNION ALL SELECT order_date, category, sub_category, customer_name, 0, {_cents('rounded_profit')} FROM web_fact)
+SELECT CAST(year(order_date) AS INTEGER) AS order_year, category, sub_category, customer_name,
+  {_money('sum(ordered)')} AS order_profit, {_money('sum(web)')} AS web_profit, {_money('sum(ordered + web)')} AS total_profit
+FROM master GROUP BY ALL"""
+
+_FOLDED = "upper(regexp_replace({c}, '[\\x09-\\x0D\\x20\\x{{A0}}]', '', 'g'))"  # the tables' ids are ASCII
+
+
+def _repair(key: str, dimension: str) -> str:
+    """The known id that an order line means: its own, or the only one like it."""
+    own, like = f"o.{key}", f"{_FOLDED.format(c='d.' + key)} = {_FOLDED.format(c='o.' + key)}"
+    return f"""CASE WHEN {own} IN (SELECT {key} FROM {dimension}) THEN {own} WHEN {_FOLDED.format(c=own)} <> ''
+    THEN (SELECT CASE WHEN count(*) = 1 THEN min(d.{key}) END FROM {dimension} d WHERE {like}) END"""
+
+
+RECOVERED_ORDER_LINES_SQL = "WITH " + _GOLD + f""",
+repaired AS (
+  SELECT o.row_id, o.order_date, o.customer_id AS written_customer_id, o.product_id AS written_product_id,
+    {_repair('customer_id', 'customer_dim')} AS customer_id, {_repair('product_id', 'product_dim')} AS product_id,
+    {_round2('o.profit')} AS rounded_profit
+  FROM silver_orders o WHERE o.row_id NOT IN (SELECT row_id FROM enriched))
+SELECT r.*, c.customer_name, c.country, p.category, p.sub_category
+FROM repaired r JOIN customer_dim c ON r.customer_id = c.customer_id JOIN product_dim p ON r.product_id = p.product_id"""
+
+INACTIVE_CUSTOMER_ERASURE_SQL = "WITH " + _GOLD + ",\n" + _WEB_CTE + """,
+placed AS (SELECT customer_id, order_date FROM silver_orders UNION ALL SELECT customer_id, order_date FROM web),
+seen AS (SELECT customer_id, max(order_date) AS last_order FROM placed GROUP BY 1),
+active AS (
+  SELECT c.*, coalesce(last_order, CAST(timezone('UTC', ingested_at::TIMESTAMPTZ) AS DATE)) AS last_active, last_active < DATE '2022-01-01' AS erased
+  FROM customer_dim c LEFT JOIN seen ON c.customer_id = seen.customer_id)
+SELECT * REPLACE (CASE WHEN erased AND customer_name IS NOT NULL THEN '' ELSE customer_name END AS customer_name,
+  CASE WHEN NOT erased THEN email END AS email, CASE WHEN NOT erased THEN phone END AS phone, CASE WHEN NOT erased THEN address END AS address)
+FROM active"""
+
+EXPECTED_SQL.update(
+    {
+        "all_orders_refresh": ALL_ORDERS_REFRESH_SQL,
+        "recovered_order_lines": RECOVERED_ORDER_LINES_SQL,
+        "inactive_customer_erasure": INACTIVE_CUSTOMER_ERASURE_SQL,
+    }
+)

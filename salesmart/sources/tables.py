@@ -275,3 +275,10 @@ def append_rows(spark: SparkSession, house: Lakehouse, layer: str, table: str, d
         return write_table(spark, house, layer, table, read_version(spark, folder, base).unionByName(df), base.partition, base=base)
     number = _next(spark, house, layer, table, base)
     return _commit(spark, house, layer, table, number, df, base.partition, [*base.parts, _written(df, folder, base.partition)], None)
+
+
+def forget_replaced(spark: SparkSession, house: Lakehouse, layer: str, table: str) -> Version:
+    """Commit the current version once more, so that the one before it no longer holds other files, and those this process wrote go."""
+    now = current(spark, house, layer, table)
+    number = _next(spark, house, layer, table, now)
+    return _commit(spark, house, layer, table, number, read_table(spark, house, layer, table, version=now), now.partition, now.parts, now.notes)
