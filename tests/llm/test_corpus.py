@@ -93,6 +93,7 @@ def test_pieces_equal_the_library(spark, rows):
         assert model.encode(text) == ids and model.decode(ids) == library.decode(ids)
     found = {r["doc_id"]: r for r in piece_tokens.encode_documents(frame(spark, rows), path).collect()}
     assert (found[0]["n_tokens"], found[0]["text"]) == (1, "")
+    assert {i: r["ids"] for i, r in found.items()} == {i: [*library.encode(text or ""), 2] for i, text in rows}
     assert found[9]["ids_sha256"] == hashlib.sha256(" ".join(map(str, [*library.encode(dict(rows)[9]), 2])).encode()).hexdigest()
 
 
