@@ -71,6 +71,17 @@ def test_repeated_bytes(spark, rows, length):
     assert taken(repeated_bytes.remove_repeated_bytes(frame(spark, rows), length)) == sorted(expected, key=repr)
 
 
+def test_sets_leave_out_ngrams_of_one_document(spark):
+    # Made-up texts: near copies that differ in their last words.
+    text = " ".join(f"w{k}" for k in range(200))
+    docs = spark.createDataFrame([(i, f"{text} " + " ".join(f"own{i}x{k}" for k in range(10))) for i in range(4)], "doc_id long, text string")
+    _, sets = similar_documents.ngram_sets(docs, 4, 85)
+    sizes = sets.select("n", F.size(F.flatten("parts")).alias("stored")).collect()
+    assert len(sizes) == 4 and all(r["n"] == 207 and r["stored"] >= 197 for r in sizes)
+    assert sum(r["stored"] for r in sizes) < 4 * 207
+    assert {r["component_id"] for r in similar_documents.group_similar_documents(docs, 4, 85).collect()} == {0}
+
+
 def test_repeated_lines(spark):
     line = "A line that many documents share."
     docs = [(i, f"own {i}\n {line.upper() if i % 2 else line}\t\nshort") for i in range(5)] + [(9, None), (10, ""), (11, "only here, but long enough\n" * 4), (None, line)]
