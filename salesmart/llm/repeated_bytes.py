@@ -23,7 +23,8 @@ from salesmart.llm.repeated_passages import covered_runs, merged_runs, row_keys,
 
 GRAM = 20
 LAST = np.iinfo(np.int64).max
-PACKED = "bucket int, run binary, doc binary, key binary, start binary, windows binary, settled binary, text binary"
+PIECE = 1 << 21
+PACKED = ["doc", "key", "start", "windows", "run_at", "text", "settled", "begin", "end"]
 
 
 def suffix_ranks(text: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
@@ -77,8 +78,8 @@ def _stretches(piece: pa.RecordBatch, length: int, gram: int):
     return data, bounds, sums, runs, chosen[first], at[first], np.diff(np.append(first, len(at)))
 
 
-def repeated_byte_runs(documents: DataFrame, length: int = 50) -> DataFrame:
-    """Runs of bytes to remove: ``row_key``, ``begin``, ``end``, which may overlap."""
+def suspect_stretches(documents: DataFrame, length: int) -> DataFrame:
+    """Stretches whose run may repeat, packed by bucket of it, and runs ``settled`` within a piece of the documents."""
     spark, gram = documents.sparkSession, min(GRAM, length)
     buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
@@ -88,34 +89,56 @@ def repeated_byte_runs(documents: DataFrame, length: int = 50) -> DataFrame:
             yield runs[chosen]
 
     sketch = spark.sparkContext.broadcast(repeats(documents.select("text"), represented))
+    small = np.min_scalar_type(length)  # for places within a string and numbers of its windows
+
+    def columns(batch: pa.RecordBatch) -> pa.RecordBatch:
+        none = pa.array([b""] * len(batch), pa.binary())
+        return pa.RecordBatch.from_arrays([batch["bucket"], *[batch[c] if c in batch.schema.names else none for c in PACKED]], ["bucket", *PACKED])
 
     def suspects(batches) -> Iterator[pa.RecordBatch]:
-        for piece in arrays.pieces(batches):
+        for piece in arrays.pieces(batches, PIECE):
             data, bounds, sums, runs, chosen, starts, windows = _stretches(piece, length, gram)
             kept = sketch.value(runs[chosen])
-            run, starts, windows = runs[chosen[kept]], starts[kept], windows[kept]
+            chosen, starts, windows = chosen[kept], starts[kept], windows[kept]
             sizes = windows + length - 1
             row = np.searchsorted(bounds, starts, "right") - 1
-            docs = pc.fill_null(piece["doc_id"], LAST).to_numpy()[row]
-            # Of equal stretches in the piece, those after the first document are settled here.
+            docs, keys = pc.fill_null(piece["doc_id"], LAST).to_numpy()[row], piece["row_key"].to_numpy()
+            # Of equal stretches in the piece, those after the first document are settled here and need no text.
             settled = _after_first(arrays.run_hashes(sums, starts, starts + sizes), docs)
-            yield arrays.packed(
-                (run % np.uint64(buckets)).astype(np.int32), run=run, doc=docs, key=piece["row_key"].to_numpy()[row], start=(starts - bounds[row]).astype(np.int32),
-                windows=windows.astype(np.int32), settled=settled, runs={"text": (data, starts, np.where(settled, 0, sizes))},
+            begins, ends, rows = starts[settled], (starts + sizes)[settled], row[settled]
+            new = np.ones(len(begins), dtype=bool)
+            new[1:] = (rows[1:] != rows[:-1]) | (begins[1:] > ends[:-1])
+            begins, ends, rows = begins[new], ends[np.append(new[1:], True)[: len(new)]], rows[new]
+            own = keys[rows]
+            yield columns(arrays.packed((own.view(np.uint64) % np.uint64(buckets)).astype(np.int32), settled=own, begin=(begins - bounds[rows]).astype(np.int32), end=(ends - bounds[rows]).astype(np.int32)))
+
+            chosen, starts, windows, sizes, row, docs = (x[~settled] for x in (chosen, starts, windows, sizes, row, docs))
+            found = arrays.packed(
+                (runs[chosen] % np.uint64(buckets)).astype(np.int32), doc=docs, key=keys[row], start=(starts - bounds[row]).astype(np.int32),
+                windows=windows.astype(small), run_at=(chosen - starts).astype(small), runs={"text": (data, starts, sizes)},
             )
+            text = pa.array([pa.compress(x.as_buffer(), codec="zstd", asbytes=True) for x in found["text"]], pa.binary())
+            yield columns(found.set_column(found.schema.get_field_index("text"), "text", text))
+
+    return row_keys(documents).mapInArrow(suspects, ", ".join(["bucket int", *[f"{c} binary" for c in PACKED]]))
+
+
+def repeated_byte_runs(documents: DataFrame, length: int = 50) -> DataFrame:
+    """Runs of bytes to remove: ``row_key``, ``begin``, ``end``, which may overlap."""
+    gram, small = min(GRAM, length), np.min_scalar_type(length)
 
     def settle(table: pa.Table) -> pa.Table:
-        kinds = {"run": np.uint64, "doc": np.int64, "key": np.int64, "start": np.int32, "windows": np.int32, "settled": np.bool_, "text": np.uint8}
-        run, docs, keys, starts, windows, gone, text = (arrays.unpacked(table[c], kind) for c, kind in kinds.items())
+        kinds = {"doc": np.int64, "key": np.int64, "start": np.int32, "windows": small, "run_at": small}
+        docs, keys, starts, windows, run_at = (arrays.unpacked(table[c], kind) for c, kind in kinds.items())
         windows = windows.astype(np.int64)
-        sizes = np.where(gone, 0, windows + length - 1)
+        sizes = windows + length - 1
+        text = _unpacked_text(table, small, length)
         begins = np.cumsum(sizes) - sizes
-        asked = np.flatnonzero(~gone)
-        whole = arrays.run_hashes(arrays.totals(np.take(arrays.BYTE_CODES, text, mode="clip")), begins[asked], (begins + sizes)[asked])
-        gone[asked] = _after_first(whole, docs[asked])
+        sums = arrays.totals(np.take(arrays.BYTE_CODES, text, mode="clip"))
+        run = arrays.run_hashes(sums, begins + run_at, begins + run_at + gram)
+        gone = _after_first(arrays.run_hashes(sums, begins, begins + sizes), docs)
         # What is left differs within each run's group, or stands alone and has no other copy.
-        kept = ~gone[asked]
-        asked, whole = asked[kept], whole[kept]
+        asked = np.flatnonzero(~gone)
         order, _, size = arrays.groups(run[asked])
         several = np.sort(asked[order[np.repeat(size > 1, size)]])
         local = np.cumsum(sizes[several]) - sizes[several]
@@ -126,9 +149,22 @@ def repeated_byte_runs(documents: DataFrame, length: int = 50) -> DataFrame:
         parts = [(keys[several][entry][found], (starts[several][entry] + offsets)[found])]
         whole_rows = np.flatnonzero(gone)
         parts.append((np.repeat(keys[whole_rows], windows[whole_rows]), np.repeat(starts[whole_rows], windows[whole_rows]) + inner(windows[whole_rows])))
-        return pa.Table.from_batches([covered_runs(*(np.concatenate(x) for x in zip(*parts, strict=True)), length)])
-
-    return row_keys(documents).mapInArrow(suspects, PACKED).groupBy("bucket").applyInArrow(settle, "row_key long, begin int, end int")
+        settled = [arrays.unpacked(table[c], kind) for c, kind in (("settled", np.int64), ("begin", np.int32), ("end", np.int32))]
+        found = covered_runs(*(np.concatenate(x) for x in zip(*parts, strict=True)), length)
+        return pa.Table.from_batches([found, pa.RecordBatch.from_arrays([pa.array(x) for x in settled], found.schema.names)])
+
+    return suspect_stretches(documents, length).groupBy("bucket").applyInArrow(settle, "row_key long, begin int, end int")
+
+
+def _unpacked_text(table: pa.Table, small: np.dtype, length: int) -> np.ndarray:
+    """The stretches of all rows, end to end; each row's are compressed as one."""
+    parts = []
+    for windows, text in zip(table["windows"], table["text"], strict=True):
+        windows = np.frombuffer(windows.as_buffer(), small)
+        if len(windows):
+            size = int(windows.sum(dtype=np.int64)) + len(windows) * (length - 1)
+            parts.append(np.frombuffer(pa.decompress(text.as_buffer(), size, codec="zstd"), np.uint8))
+    return np.concatenate(parts) if parts else np.zeros(0, dtype=np.uint8)
 
 
 def _after_first(contents: np.ndarray, docs: np.ndarray) -> np.ndarray:

@@ -71,6 +71,23 @@ def test_repeated_bytes(spark, rows, length):
     assert taken(repeated_bytes.remove_repeated_bytes(frame(spark, rows), length)) == sorted(expected, key=repr)
 
 
+def test_byte_stretches_travel_compressed(spark):
+    # Made-up texts: later documents repeat parts of a passage, so some batches have copies to settle and some none.
+    rng = random.Random(4)
+    passage = " ".join(rng.choice(["river", "mill", "gate", "town"]) + str(rng.randrange(90)) for _ in range(3000))
+    docs = spark.createDataFrame([(i, f"own{i} {passage[i * 40 :]} end{i}") for i in range(40)], "doc_id long, text string").coalesce(1)
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 1)
+    try:
+        sent = repeated_bytes.suspect_stretches(docs, 50).agg(F.sum(F.length("text")), F.sum(F.length("windows"))).first()
+        found = {r["doc_id"]: bytes(r["kept"]).decode() for r in repeated_bytes.remove_repeated_bytes(docs).collect()}
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    assert 0 < sent[0] < 50 * sent[1]  # each stretch has 50 bytes or more
+    assert found.pop(0) == docs.first()["text"]
+    assert len(found) == 39 and max(map(len, found.values())) < 20
+
+
 def test_sets_leave_out_ngrams_of_one_document(spark):
     # Made-up texts: near copies that differ in their last words.
     text = " ".join(f"w{k}" for k in range(200))
