@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from salesmart import jobs
@@ -88,6 +89,18 @@ def test_classifier_beats_baseline_when_signal_exists(spark):
     assert m["auc"] > 0.8
 
 
+def test_classifier_works_in_a_session_that_observed_a_query(spark):
+    seen = Observation("rows")
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get == {"n": 3}
+    # Made-up lines: those with a discount lose money.
+    lines = [(i, "C1", "Toys", "Sub", "Air", i % 2 / 2, 1, 5.0 - 10 * (i % 2)) for i in range(200)]
+    enriched = spark.createDataFrame(lines, "row_id long, customer_id string, category string, sub_category string, ship_mode string, discount double, quantity int, rounded_profit double")
+    customers = spark.createDataFrame([("C1", "Consumer")], "customer_id string, segment string")
+    m = {r["metric"]: r["value"] for r in models.loss_line_classifier(enriched, customers).collect()}
+    assert m["auc"] == m["accuracy"] == 1.0 and m["train_lines"] + m["test_lines"] == 200
+
+
 def test_segments_cover_every_customer(spark):
     src = data_dir("sf0.001")
     seg = jobs.customer_segments(spark, src)
