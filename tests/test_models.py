@@ -101,6 +101,16 @@ def test_classifier_works_in_a_session_that_observed_a_query(spark):
     assert m["auc"] == m["accuracy"] == 1.0 and m["train_lines"] + m["test_lines"] == 200
 
 
+def test_customer_features_read_the_lines_once(spark):
+    day = dt.date(2024, 1, 1)
+    rows = [("C1", "O1", 5.0, 1.0, day), ("C1", "O2", 5.0, -2.5, day + dt.timedelta(9)), ("C2", "O3", 1.0, 0.5, day), ("C3", "O4", 1.0, 0.5, None)]
+    lines = spark.createDataFrame(rows, "customer_id string, order_id string, price double, rounded_profit double, order_date date")
+    features = models.customer_features(lines)
+    plan = features._jdf.queryExecution().executedPlan().toString()
+    assert "ExistingRDD" not in plan and "LocalTableScan" not in plan
+    assert sorted(map(tuple, features.collect())) == [("C1", 2, 2, 10.0, -1.5, 0), ("C2", 1, 1, 1.0, 0.5, 9), ("C3", 1, 1, 1.0, 0.5, 9)]
+
+
 def test_segments_cover_every_customer(spark):
     src = data_dir("sf0.001")
     seg = jobs.customer_segments(spark, src)
