@@ -89,3 +89,9 @@ def test_workbook_content_is_not_shuffled(spark, tmp_path):
 
     (tmp_path / "empty").mkdir()
     assert "Exchange" not in plan(read_customer_workbooks(spark, str(tmp_path / "empty")))
+
+
+@pytest.mark.parametrize("name", ["silver_orders", "drop_duplicate_rows", "load_audit"])
+def test_lines_are_held_in_partitions_sized_by_the_table(spark, name):
+    text = plan(getattr(jobs, name)(spark, data_dir("sf0.001")))
+    assert "REPARTITION_BY_NUM" in text
