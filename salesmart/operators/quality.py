@@ -13,6 +13,7 @@ from salesmart.functions.headers import normalize_headers
 from salesmart.functions.numbers import amount_valid, integer_part_or_null, list_price_valid
 from salesmart.operators.analytics import utc_date
 from salesmart.operators.cleaning import CUSTOMER_SHEET, present, standardize
+from salesmart.session import dealt
 
 DATASETS = ("products", "customers", "orders")
 
@@ -154,13 +155,13 @@ def _unpivot(one_row: DataFrame, dataset: str) -> DataFrame:
 def load_audit(raw: dict[str, DataFrame], late_days: int = 7) -> DataFrame:
     """Per dataset and source file: load time, rows, exact repeats and (orders only) late lines.
 
-    Repeats come from one grouping on all columns (map-side combined), then a second grouping
+    Repeats come from one grouping on all columns (in partitions of bounded size), then a second grouping
     per file over the much smaller distinct-row counts.
     """
     parts = []
     for name in DATASETS:
         df = raw[name]
-        distinct_rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+        distinct_rows = dealt(df, *df.columns).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
         if name == "orders":
             late = F.datediff(utc_date(F.col("ingested_at")), day_first_date(F.col("order_date"))) > late_days
             late_sum = F.sum(F.when(late, F.col("_n")).otherwise(0)).cast("bigint")
