@@ -5,12 +5,14 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from salesmart import jobs
 from salesmart.operators import cleaning, dimensions, marts
 from salesmart.plans import merges, refresh
 from salesmart.sources import storage, tables
-from salesmart.sources.tables import append_rows, current, read_table, replace_values, versions, write_table
+from salesmart.sources.tables import Lakehouse, append_rows, current, read_table, replace_values, versions, write_table
 from tests.test_layers import fresh_house, orders, raw, same
 from tests.test_layers import rows_of as rows
+from tests.conftest import data_dir
 
 
 class Stopped(Exception):
@@ -126,3 +128,13 @@ def test_gold_catches_up_after_a_stop(spark, stop_at_commit, commits, following)
     lines = dimensions.silver_orders(cleaned if commits or following == "o2.json" else files["o1.json"])
     want = marts.aggregated_profit(marts.enriched_orders(lines, silver["customers"], silver["products"]))
     assert same(refresh.read_aggregate(spark, house), want.select(*refresh.AGGREGATE_COLUMNS))
+
+
+def test_new_order_lines_leave_stored_years_in_place(spark, tmp_path):
+    house = Lakehouse(str(tmp_path), silver="added_silver")
+    lines = jobs.clean_orders(spark, data_dir("sf0.001"))
+    merges.merge_order_lines(spark, house, lines.filter("row_id % 2 = 0"))
+    first = current(spark, house, "silver", "orders").parts
+    merges.merge_order_lines(spark, house, lines.filter("row_id % 2 = 1"))
+    assert current(spark, house, "silver", "orders").parts[:1] == first
+    assert read_table(spark, house, "silver", "orders").count() == lines.select("row_id").distinct().count()
