@@ -20,10 +20,14 @@ from pyspark.sql import DataFrame
 from salesmart.llm import arrays
 from salesmart.llm.count_sketch import repeats
 from salesmart.llm.repeated_passages import covered_runs, merged_runs, row_keys, without_runs
+from salesmart.session import release_shuffles, stored
 
 GRAM = 20
 LAST = np.iinfo(np.int64).max
 PIECE = 1 << 21
+# Ranks and hashes take some hundred bytes for each byte of text, so a bucket's text is worked on in slices.
+SLICE = 1 << 20
+RUNS = ["row_key", "begin", "end"]
 PACKED = ["doc", "key", "start", "windows", "run_at", "text", "settled", "begin", "end"]
 
 
@@ -89,6 +93,7 @@ def suspect_stretches(documents: DataFrame, length: int) -> DataFrame:
             yield runs[chosen]
 
     sketch = spark.sparkContext.broadcast(repeats(documents.select("text"), represented))
+    release_shuffles(spark)
     small = np.min_scalar_type(length)  # for places within a string and numbers of its windows
 
     def columns(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -123,37 +128,52 @@ def suspect_stretches(documents: DataFrame, length: int) -> DataFrame:
     return row_keys(documents).mapInArrow(suspects, ", ".join(["bucket int", *[f"{c} binary" for c in PACKED]]))
 
 
+def bucket_runs(table: pa.Table, length: int) -> pa.Table:
+    """Runs to remove that one bucket of :func:`suspect_stretches` settles: ``row_key``, ``begin``, ``end``."""
+    gram, small = min(GRAM, length), np.min_scalar_type(length)
+    kinds = {"doc": np.int64, "key": np.int64, "start": np.int32, "windows": small, "run_at": small}
+    docs, keys, starts, windows, run_at = (arrays.unpacked(table[c], kind) for c, kind in kinds.items())
+    windows = windows.astype(np.int64)
+    sizes = windows + length - 1
+    text = _unpacked_text(table, small, length)
+    begins = np.cumsum(sizes) - sizes
+    run, whole = np.zeros(len(sizes), dtype=np.uint64), np.zeros(len(sizes), dtype=np.uint64)
+    for at, to in _slices(sizes):
+        low = begins[at]
+        sums = arrays.totals(np.take(arrays.BYTE_CODES, text[low : begins[to - 1] + sizes[to - 1]], mode="clip"))
+        first = begins[at:to] - low
+        run[at:to] = arrays.run_hashes(sums, first + run_at[at:to], first + run_at[at:to] + gram)
+        whole[at:to] = arrays.run_hashes(sums, first, first + sizes[at:to])
+    gone = _after_first(whole, docs)
+    # What is left differs within each run's group, or stands alone and has no other copy.
+    asked = np.flatnonzero(~gone)
+    order, _, size = arrays.groups(run[asked])
+    several, size = asked[order[np.repeat(size > 1, size)]], size[size > 1]
+    ends = np.cumsum(size)
+    found = [pa.RecordBatch.from_arrays([pa.array(x) for x in (keys[gone], starts[gone], starts[gone] + sizes[gone].astype(np.int32))], RUNS)]
+    for at, to in _slices(np.add.reduceat(sizes[several], ends - size) if len(size) else size):
+        some = several[ends[at] - size[at] : ends[to - 1]]
+        n, local = windows[some], np.cumsum(sizes[some]) - sizes[some]
+        entry = np.repeat(np.arange(len(some)), n)
+        offsets = np.arange(len(entry)) - np.repeat(np.cumsum(n) - n, n)
+        earlier = has_earlier(arrays.joined(text, begins[some], sizes[some]), local[entry] + offsets, docs[some][entry], length)
+        found.append(covered_runs(keys[some][entry][earlier], (starts[some][entry] + offsets)[earlier], length))
+    settled = [arrays.unpacked(table[c], kind) for c, kind in (("settled", np.int64), ("begin", np.int32), ("end", np.int32))]
+    return pa.Table.from_batches([*found, pa.RecordBatch.from_arrays([pa.array(x) for x in settled], RUNS)])
+
+
 def repeated_byte_runs(documents: DataFrame, length: int = 50) -> DataFrame:
     """Runs of bytes to remove: ``row_key``, ``begin``, ``end``, which may overlap."""
-    gram, small = min(GRAM, length), np.min_scalar_type(length)
+    return suspect_stretches(documents, length).groupBy("bucket").applyInArrow(lambda table: bucket_runs(table, length), "row_key long, begin int, end int")
+
 
-    def settle(table: pa.Table) -> pa.Table:
-        kinds = {"doc": np.int64, "key": np.int64, "start": np.int32, "windows": small, "run_at": small}
-        docs, keys, starts, windows, run_at = (arrays.unpacked(table[c], kind) for c, kind in kinds.items())
-        windows = windows.astype(np.int64)
-        sizes = windows + length - 1
-        text = _unpacked_text(table, small, length)
-        begins = np.cumsum(sizes) - sizes
-        sums = arrays.totals(np.take(arrays.BYTE_CODES, text, mode="clip"))
-        run = arrays.run_hashes(sums, begins + run_at, begins + run_at + gram)
-        gone = _after_first(arrays.run_hashes(sums, begins, begins + sizes), docs)
-        # What is left differs within each run's group, or stands alone and has no other copy.
-        asked = np.flatnonzero(~gone)
-        order, _, size = arrays.groups(run[asked])
-        several = np.sort(asked[order[np.repeat(size > 1, size)]])
-        local = np.cumsum(sizes[several]) - sizes[several]
-        inner = lambda n: np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-        offsets = inner(windows[several])
-        entry = np.repeat(np.arange(len(several)), windows[several])
-        found = has_earlier(arrays.joined(text, begins[several], sizes[several]), local[entry] + offsets, docs[several][entry], length)
-        parts = [(keys[several][entry][found], (starts[several][entry] + offsets)[found])]
-        whole_rows = np.flatnonzero(gone)
-        parts.append((np.repeat(keys[whole_rows], windows[whole_rows]), np.repeat(starts[whole_rows], windows[whole_rows]) + inner(windows[whole_rows])))
-        settled = [arrays.unpacked(table[c], kind) for c, kind in (("settled", np.int64), ("begin", np.int32), ("end", np.int32))]
-        found = covered_runs(*(np.concatenate(x) for x in zip(*parts, strict=True)), length)
-        return pa.Table.from_batches([found, pa.RecordBatch.from_arrays([pa.array(x) for x in settled], found.schema.names)])
-
-    return suspect_stretches(documents, length).groupBy("bucket").applyInArrow(settle, "row_key long, begin int, end int")
+def _slices(sizes: np.ndarray, most: int = SLICE) -> Iterator[tuple[int, int]]:
+    """Bounds of consecutive items that hold ``most`` bytes together at most, or are one item."""
+    ends, at = np.cumsum(sizes), 0
+    while at < len(sizes):
+        to = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + most, "right")))
+        yield at, to
+        at = to
 
 
 def _unpacked_text(table: pa.Table, small: np.dtype, length: int) -> np.ndarray:
@@ -200,4 +220,5 @@ def remove_repeated_bytes(documents: DataFrame, length: int = 50) -> DataFrame:
                     out[name].append(value)
             yield pa.RecordBatch.from_pydict(out)
 
-    return without_runs(documents, repeated_byte_runs(documents, length), cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    # With the runs stored, the stretches' shuffle files go before whole texts are shuffled.
+    return without_runs(documents, stored(repeated_byte_runs(documents, length)), cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")

@@ -6,6 +6,7 @@ import hashlib
 import math
 import os
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -88,6 +89,26 @@ def test_byte_stretches_travel_compressed(spark):
     assert len(found) == 39 and max(map(len, found.values())) < 20
 
 
+def test_memory_of_a_bucket_stays_near_its_text(spark):
+    # Made-up texts: a passage with another word changed in each copy.
+    rng = random.Random(6)
+    passage = [rng.choice(["river", "mill", "gate", "town"]) + str(rng.randrange(900)) for _ in range(5000)]
+    docs = spark.createDataFrame([(i, " ".join("own" + w if k % 97 == i else w for k, w in enumerate(passage))) for i in range(60)], "doc_id long, text string")
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 1)
+    try:
+        table = repeated_bytes.suspect_stretches(docs, 50).toArrow()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    size = int((arrays.unpacked(table["windows"], np.uint8).astype(int) + 49).sum())
+    tracemalloc.start()
+    found = repeated_bytes.bucket_runs(table, 50)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found.num_rows and size > 5 << 20
+    assert peak < 15 * size
+
+
 def test_sets_leave_out_ngrams_of_one_document(spark):
     # Made-up texts: near copies that differ in their last words.
     text = " ".join(f"w{k}" for k in range(200))
