@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from salesmart.functions import cents, from_cents, round_money
 from salesmart.functions.dates import utc_date
 from salesmart.functions.numbers import money_sum
-from salesmart.operators.marts import with_order_year
+from salesmart.operators.marts import dealt_by_order, with_order_year
 
 UTC_DAY_LAG = 7
 
@@ -214,7 +214,7 @@ def order_totals(orders: DataFrame) -> DataFrame:
 def first_purchase_cohorts(enriched: DataFrame) -> DataFrame:
     """Active customers, retention and profit per (cohort year of first purchase, order year)."""
     per_year = (
-        _dated(enriched)
+        _dated(dealt_by_order(enriched, "order_date", "rounded_profit"))
         .groupBy("customer_id", "order_year")
         .agg(F.sum(cents(F.col("rounded_profit"))).alias("c"))
     )
