@@ -166,7 +166,8 @@ def ship_delay_by_mode(orders: DataFrame) -> DataFrame:
 
 def customer_order_summary(enriched: DataFrame) -> DataFrame:
     """Lifetime orders, lines, first and last order dates, sales and exact profit per customer."""
-    return enriched.groupBy("customer_id").agg(
+    lines = dealt_by_order(enriched, "customer_name", "order_date", "price", "rounded_profit")
+    return lines.groupBy("customer_id").agg(
         F.min("customer_name").alias("customer_name"),
         F.countDistinct("order_id").alias("orders"),
         F.count(F.lit(1)).alias("lines"),

@@ -98,7 +98,7 @@ def test_lines_are_held_in_partitions_sized_by_the_table(spark, name):
     assert "REPARTITION_BY_NUM" in text
 
 
-@pytest.mark.parametrize("name", ["first_purchase_cohorts"])
+@pytest.mark.parametrize("name", ["customer_order_summary", "first_purchase_cohorts"])
 def test_lines_of_one_account_are_added_up_in_many_tasks(spark, name):
     text = plan(getattr(jobs, name)(spark, data_dir("sf0.001")))
     assert re.search(r"hashpartitioning\(customer_id#\d+, order_id#\d+, \d+\), REPARTITION_BY_COL", text)
